@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import count_by, top_k, top_n_per_group
+from quarry.operators import count_by, lag_delta, top_k, top_n_per_group
+from quarry.sources.files import read_positional
 from quarry.tables import table
 
 # Output column -> field name in the export's metadata.
@@ -28,20 +29,6 @@ REGISTRATION_FIELDS = {
 }
 
 
-def read_positional(exports: DataFrame, fields: dict[str, str], names_col: str = "field_names",
-                    rows_col: str = "rows", id_col: str = "snapshot_id") -> DataFrame:
-    """One row per record of each export, with each wanted field projected by its position.
-
-    Positions are resolved once per export (``array_position`` on the names), then the records
-    are exploded; each task handles whole exports, so the work scales with their number.
-    """
-    idx = {out: F.array_position(F.col(names_col), name).cast("int") for out, name in fields.items()}
-    located = exports.select(F.col(id_col), *[v.alias(f"_i_{k}") for k, v in idx.items()],
-                             F.posexplode(F.col(rows_col)).alias("position", "_rec"))
-    values = [F.when(F.col(f"_i_{k}") > 0, F.get(F.col("_rec"), F.col(f"_i_{k}") - 1)).alias(k) for k in fields]
-    return located.select(F.col(id_col), F.col("position").cast("int"), *values)
-
-
 def registrations(exports: DataFrame) -> DataFrame:
     return read_positional(exports, REGISTRATION_FIELDS)
 
@@ -69,8 +56,6 @@ def top_models(regs: DataFrame, since: int = 2018, n: int = 3) -> DataFrame:
 def fastest_growing(regs: DataFrame, years: Sequence[str] = ("2021", "2022")) -> DataFrame:
     """The (model, model year) with the largest rise in distinct vehicles over the model's
     previous observed year (years ordered as text, nulls first), among target ``years``."""
-    from quarry.operators import lag_delta
-
     counts = regs.groupBy("model", "model_year").agg(F.count_distinct("vin").alias("vehicles"))
     deltas = lag_delta(counts, ["model"], [F.col("model_year").asc_nulls_first()], "vehicles", "growth")
     kept = deltas.where(F.col("model_year").isin(*years) & F.col("growth").isNotNull())
