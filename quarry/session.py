@@ -62,3 +62,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     local = root[len("file:"):] if root.startswith("file:") else root
     os.makedirs(local, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{purpose}-", dir=local)
+
+
+def ship_by_value(*modules) -> None:
+    """Serialize functions and classes of ``modules`` by value when Spark sends them to Python
+    workers, so executors run them without having this package installed."""
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

@@ -13,12 +13,14 @@ replaying stored responses.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import json
 import urllib.request
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from quarry.session import ship_by_value
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 PAGE_SCHEMA = StructType([
@@ -95,6 +97,7 @@ class PagedApiDataSource(DataSource):
 def read_paged_api(spark: SparkSession, url: str, first_page: int = 0, partitions: int = 4,
                    timeout: float = 30.0) -> DataFrame:
     """Every page of a paged API, one row per page response."""
+    ship_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedApiDataSource)
     return (spark.read.format("paged_api").option("url", url).option("first_page", first_page)
             .option("partitions", partitions).option("timeout", timeout).load())

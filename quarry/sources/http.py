@@ -8,11 +8,14 @@ repeatable step. A non-200 answer fails the task (and so the job) when ``fail_on
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ship_by_value
+from quarry.sources import api as api_module
 from quarry.sources.api import PageFetchError, fetch
 
 Transport = Callable[[str, float], tuple[int, str]]
@@ -25,6 +28,7 @@ def fetch_json(requests_df: DataFrame, url: str, parallelism: int = 8, timeout:
     ``transport`` replaces the HTTP call (``file://`` URLs are read directly by the default),
     which lets the job replay stored responses.
     """
+    ship_by_value(api_module, sys.modules[__name__])
     get = transport or fetch
     cols = requests_df.columns
     schema = requests_df.schema.add("url", "string").add("status", "int").add("body", "string")

@@ -2,9 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def table_stream(spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a file stream with an explicit schema.
+
+    A table stored as a folder of Parquet files is streamed file by file; a table stored as the
+    single file ``<root>/<name>.parquet`` is picked out of ``root`` with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder = f"{root.rstrip('/')}/{name}"
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" not in local and os.path.isdir(local):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
