@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarry.session import ship_by_value
 from quarry.sources import api as api_module
@@ -31,7 +32,8 @@ def fetch_json(requests_df: DataFrame, url: str, parallelism: int = 8, timeout:
     ship_by_value(api_module, sys.modules[__name__])
     get = transport or fetch
     cols = requests_df.columns
-    schema = requests_df.schema.add("url", "string").add("status", "int").add("body", "string")
+    schema = StructType(list(requests_df.schema.fields) + [
+        StructField("url", StringType()), StructField("status", IntegerType()), StructField("body", StringType())])
 
     def run(batches: Iterator) -> Iterator:
         for pdf in batches:
