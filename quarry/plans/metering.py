@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import is_hex_id, wall_clock_time
 from quarry.operators import reject_summary, top_k, validate
-from quarry.tables import table
+from quarry.tables import spread, table
 
 # The explicit all-string schema of a usage record; ``_corrupt`` flags lines that do not have
 # exactly four fields.
@@ -34,25 +34,23 @@ HOUR_TEXT = "yyyy-MM-dd HH:00:00"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse each line as one CSV record and attach ``outcome`` and the wall-clock ``event_time``."""
-    rec = lines.withColumn("_r", F.from_csv(F.col(line_col), RECORD_SCHEMA, CSV_OPTIONS))
-    fields = rec.select(
-        "*",
-        F.col("_r.customer_id").alias("customer_id"),
-        F.col("_r.event_type").alias("event_type"),
-        F.col("_r.transaction_id").alias("transaction_id"),
-        F.col("_r.timestamp").alias("event_text"),
-        (F.col("_r").isNotNull() & F.col("_r._corrupt").isNull()).alias("_width_ok"),
-    ).drop("_r")
-    fields = fields.withColumn("event_time", wall_clock_time("event_text"))
+    """Parse each line as one CSV record and attach ``outcome`` and the wall-clock ``event_time``.
+
+    The parsed record and the parsed time are produced by generators (``inline`` of a
+    one-element array). A filter on ``outcome`` then stays above them, so the CSV parser and the
+    time parser run once per line instead of once per reference in the pushed-down condition.
+    """
+    rec = lines.select("*", F.inline(F.array(F.from_csv(F.col(line_col), RECORD_SCHEMA, CSV_OPTIONS))))
+    rec = rec.withColumnRenamed("timestamp", "event_text")
+    rec = rec.select("*", F.inline(F.array(F.struct(wall_clock_time("event_text").alias("event_time")))))
     rules: list[tuple[str, Column]] = [
-        ("bad_width", F.col("_width_ok")),
+        ("bad_width", F.col(line_col).isNotNull() & F.col("_corrupt").isNull()),
         ("bad_event_type", F.length(F.coalesce("event_type", F.lit(""))) == EVENT_TYPE_LENGTH),
         ("test_transaction", F.coalesce(F.col("transaction_id"), F.lit("")) != TEST_TRANSACTION),
         ("bad_customer_id", is_hex_id(F.coalesce("customer_id", F.lit("")))),
         ("bad_time", F.col("event_time").isNotNull()),
     ]
-    return validate(fields, rules, reason_col="outcome").drop("_width_ok")
+    return validate(rec, rules, reason_col="outcome").drop("_corrupt")
 
 
 def hourly_counts(lines: DataFrame) -> DataFrame:
@@ -137,19 +135,19 @@ LOOKUP_END = "2021-03-05 09:00:00"
 
 
 def usage_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_counts(table(spark, root, "usage_lines"))
+    return hourly_counts(spread(table(spark, root, "usage_lines")))
 
 
 def usage_reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    return rejects(table(spark, root, "usage_lines"))
+    return rejects(spread(table(spark, root, "usage_lines")))
 
 
 def usage_window_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return lookup_busiest(hourly_counts(table(spark, root, "usage_lines")), LOOKUP_START, LOOKUP_END)
+    return lookup_busiest(hourly_counts(spread(table(spark, root, "usage_lines"))), LOOKUP_START, LOOKUP_END)
 
 
 def usage_customer_documents(spark: SparkSession, root: str) -> DataFrame:
-    return customer_documents(hourly_counts(table(spark, root, "usage_lines")))
+    return customer_documents(hourly_counts(spread(table(spark, root, "usage_lines"))))
 
 
 def hour_floor(text: str) -> dt.datetime:

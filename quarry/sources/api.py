@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import sys
 import json
+import os
 import urllib.request
 from collections.abc import Iterator
 
@@ -36,8 +37,17 @@ class PageFetchError(RuntimeError):
 
 
 def fetch(url: str, timeout: float = 30.0) -> tuple[int, str]:
-    """GET one URL and return (status, body text). ``file://`` URLs read a stored response."""
+    """GET one URL and return (status, body text).
+
+    ``file://`` URLs read a stored response: a file, or a folder written by Spark whose data
+    files together hold the response text.
+    """
     if url.startswith("file://"):
+        path = urllib.request.url2pathname(url[len("file://"):])
+        if os.path.isdir(path):
+            parts = sorted(p for p in os.listdir(path) if not p.startswith((".", "_")))
+            text = "".join(open(os.path.join(path, p), encoding="utf-8").read() for p in parts)
+            return 200, text.rstrip("\n")
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return 200, resp.read().decode("utf-8")
     import requests

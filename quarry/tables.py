@@ -26,3 +26,16 @@ def table_stream(spark: SparkSession, root: str, name: str, schema, max_files_pe
     if "://" not in local and os.path.isdir(local):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism) when the scan yields fewer splits, as a few large unsplittable files do.
+
+    Meant for inputs with heavy per-row work (parsing raw text). On input that already has
+    enough splits, as large tables on a cluster do, it changes nothing and adds no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
