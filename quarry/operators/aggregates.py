@@ -45,6 +45,20 @@ def conditional_counts(df: DataFrame, keys: Keys, conditions: Mapping[str, Colum
                                    for n, c in conditions.items()])
 
 
+def share_of_total(df: DataFrame, category: Column | str, id_col: str, target: str, scale: int = 0) -> DataFrame:
+    """One row: 100 x (distinct ``id_col`` in the ``target`` category) / (sum over categories of
+    their distinct counts), rounded half up to ``scale`` decimals in exact decimal arithmetic;
+    0 when the target category is absent. An id in several categories counts in each."""
+    cat = F.col(category) if isinstance(category, str) else category
+    per_cat = df.groupBy(cat.alias("_cat")).agg(F.count_distinct(id_col).alias("_n"))
+    totals = per_cat.agg(
+        F.sum(F.when(F.col("_cat") == target, F.col("_n")).otherwise(0)).cast("decimal(38,0)").alias("_hit"),
+        F.sum("_n").cast("decimal(38,0)").alias("_all"),
+    )
+    pct = F.round(F.try_divide(F.col("_hit") * 100, F.col("_all")), scale)
+    return totals.select(F.coalesce(pct, F.lit(0)).alias("share"))
+
+
 def weighted_percentiles(values: DataFrame, col: str, ps: Sequence[float]) -> DataFrame:
     """Exact percentiles with linear interpolation, over a histogram of ``col``.
 

@@ -31,10 +31,16 @@ def top_n_per_group(df: DataFrame, keys: Keys, order: Sequence[Column], n: int,
     return df.withColumn(rank_col, fn().over(w)).where(F.col(rank_col) <= n)
 
 
-def leaders(df: DataFrame, order: Sequence[Column], rank_col: str = "_rank") -> DataFrame:
-    """Rows tied for first place overall (unpartitioned rank 1)."""
-    w = Window.orderBy(*order)
-    return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
+def leaders(df: DataFrame, cols: Sequence[str], descending: bool = True) -> DataFrame:
+    """Rows tied for first place overall on ``cols`` (rank 1 of an unpartitioned ranking).
+
+    The leading key comes from a top-1 (each task keeps its own best row before one small
+    merge) and is broadcast into a null-safe semi join, so no step sorts all rows in one task.
+    """
+    best = df.select(*[F.col(c).alias(f"_l{i}") for i, c in enumerate(cols)]).orderBy(
+        *[F.col(f"_l{i}").desc() if descending else F.col(f"_l{i}").asc() for i in range(len(cols))]).limit(1)
+    cond = [df[c].eqNullSafe(best[f"_l{i}"]) for i, c in enumerate(cols)]
+    return df.join(F.broadcast(best), cond, "left_semi")
 
 
 def lag_delta(df: DataFrame, keys: Keys, order: Sequence[Column], value: str, name: str = "delta") -> DataFrame:
@@ -117,3 +123,25 @@ def consecutive_pairs(df: DataFrame, keys: Keys, period: str, flag: str, name: s
             .groupBy(*k)
             .agg(F.count(F.lit(1)).cast("bigint").alias("flagged"),
                  F.count_if(F.col("_step") == 1).cast("bigint").alias(name)))
+
+
+def series_delta(df: DataFrame, order: str, value: str, bucket: Column, name: str = "change",
+                 absolute: bool = True) -> DataFrame:
+    """Change of ``value`` from the previous row of one unpartitioned series ordered by ``order``
+    (null for the first row and next to nulls), without sorting the whole series in one task.
+
+    Rows are partitioned by ``bucket`` (a coarse, order-preserving key such as the year) and
+    lagged within it; each bucket's first row takes the last value of the previous non-empty
+    bucket from a table with one row per bucket. ``order`` must be unique.
+    """
+    staged = df.withColumn("_b", bucket)
+    w = Window.partitionBy("_b").orderBy(order)
+    lagged = staged.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    lasts = staged.groupBy("_b").agg(F.max_by(F.col(value), F.col(order)).alias("_last"))
+    prev_bucket = lasts.select(F.col("_b").alias("_pb"),
+                               F.lag("_last").over(Window.orderBy("_b")).alias("_carry"))
+    joined = lagged.join(prev_bucket, lagged["_b"] == prev_bucket["_pb"], "left")
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    delta = F.col(value) - prev
+    return (joined.withColumn(name, F.abs(delta) if absolute else delta)
+            .drop("_b", "_prev", "_first", "_pb", "_carry"))

@@ -3,16 +3,16 @@ month over all years, then find the largest month-to-month change, the hottest m
 mean per year.
 
 Input: a series with one row per month, ``dt`` (first day of the month, a date) and ``temp``
-(double, null when missing). The series has one row per month, so the windows over it are
-bounded by the number of months, not by the size of the data the series was derived from.
+(double, null when missing). Month-to-month changes are computed per year with the previous
+year's last month carried over, so no step sorts the whole series in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators import impute_group_mean, rows_at_max, top_k
+from quarry.operators import impute_group_mean, rows_at_max, series_delta, top_k
 
 
 def imputed(series: DataFrame) -> DataFrame:
@@ -25,9 +25,7 @@ def imputed(series: DataFrame) -> DataFrame:
 def largest_change(series: DataFrame) -> DataFrame:
     """The month with the largest absolute change from the previous month present in the series
     (ties: earliest); rows touching a null temp have no change."""
-    filled = imputed(series)
-    w = Window.orderBy("dt")
-    changes = filled.select("dt", F.abs(F.col("temp") - F.lag("temp").over(w)).alias("change"))
+    changes = series_delta(imputed(series), "dt", "temp", F.year("dt"), "change").select("dt", "change")
     return top_k(changes.where(F.col("change").isNotNull()), [F.col("change").desc()], 1, [F.col("dt")])
 
 

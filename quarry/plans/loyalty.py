@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import (approx_percentiles, deduplicate, drop_null_columns, duplicate_summary, null_profile,
-                              rows_to_threshold, weighted_percentiles)
+                              rows_to_threshold, share_of_total, weighted_percentiles)
 from quarry.tables import table
 
 ELITE_MILES = 75000
@@ -25,14 +25,8 @@ def elite_share(members: DataFrame, tier: str = "elite") -> DataFrame:
     Each tier group counts its distinct users; a user under several tiers counts in each. The
     ratio is computed in decimal so the rounding is exact; 0 when no member has the tier.
     """
-    per_tier = (members.groupBy(F.lower("membership_tier").alias("tier"))
-                .agg(F.count_distinct("user_id").alias("users")))
-    totals = per_tier.agg(
-        F.sum(F.when(F.col("tier") == tier, F.col("users")).otherwise(0)).cast("decimal(38,0)").alias("elite"),
-        F.sum("users").cast("decimal(38,0)").alias("total"),
-    )
-    pct = F.round(F.try_divide(F.col("elite") * 100, F.col("total")), 0)
-    return totals.select(F.coalesce(pct, F.lit(0)).cast("int").alias("elite_percent"))
+    share = share_of_total(members, F.lower("membership_tier"), "user_id", tier)
+    return share.select(F.col("share").cast("int").alias("elite_percent"))
 
 
 def member_miles(tickets: DataFrame, flights: DataFrame) -> DataFrame:

@@ -193,3 +193,20 @@ def test_union_all_labels(spark):
     a = spark.createDataFrame([(1,)], "x int")
     b = spark.createDataFrame([(2,)], "x int")
     assert rows(ops.union_all(a, b, labels=["first", "second"])) == [("first", 1), ("second", 2)]
+
+
+def test_leaders_keep_ties(spark):
+    df = spark.createDataFrame([("a", 5), ("b", 9), ("c", 9), ("d", None)], "k string, n int")
+    assert rows(ops.leaders(df, ["n"]), "k") == [("b",), ("c",)]
+    assert rows(ops.leaders(df, ["n"], descending=False), "k") == [("d",)]
+
+
+def test_series_delta_matches_global_lag(spark):
+    import datetime as dt
+
+    data = [(dt.date(2000 + i // 12, i % 12 + 1, 1), None if i % 7 == 6 else float((i * 37) % 11)) for i in range(40)]
+    df = spark.createDataFrame(data, "dt date, v double")
+    got = {r["dt"]: r["change"] for r in ops.series_delta(df, "dt", "v", F.year("dt")).collect()}
+    for (d0, v0), (d1, v1) in zip(data, data[1:]):
+        assert got[d1] == (None if v0 is None or v1 is None else abs(v1 - v0))
+    assert got[data[0][0]] is None
