@@ -38,3 +38,12 @@ def hottest_month(series: DataFrame) -> DataFrame:
 def yearly_means(series: DataFrame) -> DataFrame:
     return (imputed(series).groupBy(F.year("dt").cast("int").alias("year"))
             .agg(F.avg("temp").cast("double").alias("mean_temp")))
+
+
+def largest_yearly_rise(series: DataFrame) -> DataFrame:
+    """The year whose mean filled temperature rose most over the previous year with data
+    (ties: earliest year): year, mean_temp and rise. Empty when fewer than two years have data."""
+    means = yearly_means(series).where(F.col("mean_temp").isNotNull())
+    rises = series_delta(means, "year", "mean_temp", F.floor(F.col("year") / 10), "rise", absolute=False)
+    return top_k(rises.where(F.col("rise").isNotNull()).select("year", "mean_temp", "rise"),
+                 [F.col("rise").desc()], 1, [F.col("year")])
