@@ -56,15 +56,14 @@ def wall_clock_time(c: Column | str) -> Column:
     """Parse metering time text as a wall-clock ``timestamp_ntz``.
 
     The shape must match ``is_timestamp_text`` and the date-time must exist (``25:61:00`` or
-    ``2021-02-30`` give null). Any offset is ignored, not applied; fractions are kept.
+    ``2021-02-30`` give null). Any offset is ignored, not applied; fractions are kept. The
+    result does not depend on the session time zone.
     """
     text = _col(c)
-    base = F.regexp_replace(F.substring(text, 1, 19), "T", " ")
-    frac = F.regexp_extract(text, r"^.{19}\.([0-9]{1,6})", 1)
-    seconds = F.try_to_timestamp(base, F.lit("yyyy-MM-dd HH:mm:ss"))
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast("long"))
-    parsed = F.timestamp_micros(F.unix_micros(seconds) + micros).cast("timestamp_ntz")
-    return F.when(is_timestamp_text(text), parsed)
+    local = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)", 1)
+    clock = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)", 2)
+    normalized = F.concat(local, F.lit(" "), clock)
+    return F.when(is_timestamp_text(text), parse_timestamp(normalized, ["yyyy-MM-dd HH:mm:ss[.SSSSSS]"]))
 
 
 def parse_money(c: Column | str) -> Column:
@@ -79,24 +78,88 @@ def parse_money(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str, formats: Sequence[str]) -> Column:
-    """Text to timestamp: the first of ``formats`` that parses; null when none does."""
+    """Text to a wall-clock ``timestamp_ntz``: the first of ``formats`` that parses to a real
+    date-time; null when none does.
+
+    Parsing straight to ``timestamp_ntz`` keeps the written clock time whatever the session time
+    zone (a session-zone timestamp would move times that fall in a daylight-saving gap).
+    """
     text = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
+    parsed = [F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))
+              for fmt in formats]
+    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
+
+
+_MICROS_PER_SECOND = 1_000_000
+_EPOCH_WALL_CLOCK = "1970-01-01 00:00:00"
+
+
+def _micros_into_day(ts: Column) -> Column:
+    return (F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60) * _MICROS_PER_SECOND + (
+        F.date_part(F.lit("SECOND"), ts) * _MICROS_PER_SECOND).cast("long")
+
+
+def hour_floor(c: Column | str) -> Column:
+    """A ``timestamp_ntz`` floored to its hour, independent of the session time zone."""
+    ts = _col(c)
+    within = (F.minute(ts).cast("long") * 60) * _MICROS_PER_SECOND + (
+        F.date_part(F.lit("SECOND"), ts) * _MICROS_PER_SECOND).cast("long")
+    return F.timestamp_add("MICROSECOND", -within, ts)
 
 
 def floor_time(c: Column | str, unit: str) -> Column:
-    """Floor a timestamp to ``hour``, ``day`` or ``week`` (Monday), keeping its type."""
-    return F.date_trunc(unit, _col(c))
+    """Floor a ``timestamp_ntz`` to ``hour``, ``day`` or ``week`` (Monday) on the wall clock."""
+    if unit == "hour":
+        return hour_floor(c)
+    if unit == "day":
+        return F.to_date(_col(c)).cast("timestamp_ntz")
+    if unit == "week":
+        return week_start(c).cast("timestamp_ntz")
+    raise ValueError(f"unsupported unit {unit!r}")
 
 
 def week_start(c: Column | str) -> Column:
-    """The Monday on or before the calendar date of a timestamp or date."""
-    return F.date_trunc("week", F.to_date(_col(c))).cast("date")
+    """The Monday on or before the calendar date of a timestamp or date (date arithmetic only)."""
+    d = F.to_date(_col(c))
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
+
+
+def wall_clock_to_instant(c: Column | str) -> Column:
+    """A ``timestamp_ntz`` read as UTC wall-clock time, as an instant (``timestamp``).
+
+    Event-time operators (watermarks, windows) need instants; reading the wall clock as UTC
+    makes hour windows line up with wall-clock hours in any session time zone.
+    """
+    ts = _col(c)
+    micros = F.unix_date(F.to_date(ts)).cast("long") * 86_400 * _MICROS_PER_SECOND + _micros_into_day(ts)
+    return F.timestamp_micros(micros)
+
+
+def instant_to_wall_clock(c: Column | str) -> Column:
+    """Inverse of ``wall_clock_to_instant``: the instant's UTC clock time as ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit(_EPOCH_WALL_CLOCK).cast("timestamp_ntz"))
+
+
+# English three-letter weekday names, Sunday first (the order of ``dayofweek``).
+WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
 
 
 def weekday_abbrev(c: Column | str) -> Column:
-    """English three-letter weekday (``Mon`` .. ``Sun``)."""
-    return F.date_format(_col(c), "EEE")
+    """English three-letter weekday (``Mon`` .. ``Sun``) of the calendar date."""
+    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(F.to_date(_col(c))))
+
+
+def clock_text(c: Column | str) -> Column:
+    """``HH:mm:ss`` of a ``timestamp_ntz``, built from its fields so no time zone is involved."""
+    ts = _col(c)
+    return F.when(ts.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts)))
+
+
+def hour_text(c: Column | str) -> Column:
+    """``yyyy-MM-dd HH:00:00`` of a ``timestamp_ntz``, built from its fields."""
+    ts = _col(c)
+    text = F.format_string("%04d-%02d-%02d %02d:00:00", F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts))
+    return F.when(ts.isNotNull(), text)
 
 
 def explode_delimited(c: Column | str, sep: str) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import floor_time
+
 Keys = Sequence[Column | str]
 
 
@@ -98,7 +100,7 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def time_bucket_counts(df: DataFrame, keys: Keys, ts: str, unit: str, distinct: str | None = None,
                        bucket: str = "bucket", name: str = "count") -> DataFrame:
     """Counts per key and time bucket (``hour``, ``day``, or ``week`` starting Monday)."""
-    b = F.date_trunc(unit, F.col(ts))
+    b = floor_time(F.col(ts), unit)
     if unit in ("day", "week"):
         b = b.cast("date")
     counted = F.count(F.lit(1)) if distinct is None else F.count_distinct(distinct)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import token_int
+from quarry.functions import parse_timestamp, token_int
 from quarry.operators import count_distinct_by, top_k, top_n_per_group
 from quarry.operators.quality import q
 from quarry.tables import table
@@ -35,7 +35,7 @@ def top_borough(crashes: DataFrame) -> DataFrame:
 
 def peak_hours(crashes: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` hours of day with the most distinct collisions; ties to the smaller hour, null first."""
-    hours = crashes.withColumn("hour", F.hour(F.try_to_timestamp(F.col("crash_time"), F.lit("H:mm"))).cast("int"))
+    hours = crashes.withColumn("hour", F.hour(parse_timestamp("crash_time", ["H:mm"])).cast("int"))
     counts = count_distinct_by(hours, ["hour"], "collision_id", "collisions")
     return top_k(counts, [F.col("collisions").desc()], k, [F.col("hour").asc_nulls_first()])
 

@@ -13,12 +13,10 @@ deduplicated: a repeated line counts each time.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import is_hex_id, wall_clock_time
+from quarry.functions import hour_floor, hour_text, is_hex_id, wall_clock_time
 from quarry.operators import reject_summary, top_k, validate
 from quarry.tables import spread, table
 
@@ -30,7 +28,6 @@ CSV_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "s
 
 TEST_TRANSACTION = "%test%"
 EVENT_TYPE_LENGTH = 6
-HOUR_TEXT = "yyyy-MM-dd HH:00:00"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -60,7 +57,7 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
     large share of the log sends at most one row per hour per task.
     """
     valid = parse_lines(lines).where(F.col("outcome") == "valid")
-    return (valid.groupBy("customer_id", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"))
+    return (valid.groupBy("customer_id", hour_floor("event_time").alias("hour"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("events")))
 
 
@@ -72,8 +69,8 @@ def rejects(lines: DataFrame) -> DataFrame:
 def window_lookup(hourly: DataFrame, customer: Column | str, start: str, end: str) -> DataFrame:
     """One customer's hours between ``start`` and ``end``, both floored to the hour, inclusive."""
     cust = F.lit(customer) if isinstance(customer, str) else customer
-    lo = F.date_trunc("hour", F.lit(start).cast("timestamp_ntz")).cast("timestamp_ntz")
-    hi = F.date_trunc("hour", F.lit(end).cast("timestamp_ntz")).cast("timestamp_ntz")
+    lo = hour_floor(F.lit(start).cast("timestamp_ntz"))
+    hi = hour_floor(F.lit(end).cast("timestamp_ntz"))
     return (hourly.where((F.col("customer_id") == cust) & F.col("hour").between(lo, hi))
             .select("hour", "events"))
 
@@ -87,8 +84,8 @@ def busiest_customer(hourly: DataFrame) -> DataFrame:
 def lookup_busiest(hourly: DataFrame, start: str, end: str) -> DataFrame:
     """``window_lookup`` for the busiest customer, found and applied inside one plan (the
     one-row customer table is broadcast)."""
-    lo = F.date_trunc("hour", F.lit(start).cast("timestamp_ntz")).cast("timestamp_ntz")
-    hi = F.date_trunc("hour", F.lit(end).cast("timestamp_ntz")).cast("timestamp_ntz")
+    lo = hour_floor(F.lit(start).cast("timestamp_ntz"))
+    hi = hour_floor(F.lit(end).cast("timestamp_ntz"))
     chosen = F.broadcast(busiest_customer(hourly))
     return (hourly.where(F.col("hour").between(lo, hi)).join(chosen, "customer_id", "left_semi")
             .select("hour", "events"))
@@ -101,7 +98,7 @@ def customer_documents(hourly: DataFrame) -> DataFrame:
     Each customer's document holds one entry per hour, so its size is bounded by the time span,
     not by the customer's number of events.
     """
-    entries = hourly.select("customer_id", F.struct(F.date_format("hour", HOUR_TEXT).alias("k"),
+    entries = hourly.select("customer_id", F.struct(hour_text("hour").alias("k"),
                                                     F.col("events").alias("v")).alias("e"))
     per_customer = entries.groupBy("customer_id").agg(F.array_sort(F.collect_list("e")).alias("es"))
     doc = F.to_json(F.create_map(F.col("customer_id"), F.map_from_entries("es")))
@@ -120,7 +117,7 @@ def run_job(lines: DataFrame, out: str) -> None:
      .write.mode("errorifexists").parquet(parsed_path))
     parsed = lines.sparkSession.read.parquet(parsed_path)
     valid = parsed.where(F.col("outcome") == "valid")
-    hourly = (valid.groupBy("customer_id", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour"))
+    hourly = (valid.groupBy("customer_id", hour_floor("event_time").alias("hour"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("events")))
     (hourly.withColumn("day", F.to_date("hour")).write.mode("errorifexists").partitionBy("day")
      .parquet(f"{out.rstrip('/')}/hourly"))
@@ -150,11 +147,6 @@ def usage_customer_documents(spark: SparkSession, root: str) -> DataFrame:
     return customer_documents(hourly_counts(spread(table(spark, root, "usage_lines"))))
 
 
-def hour_floor(text: str) -> dt.datetime:
-    """Python twin of the hour floor, for callers that pass literal bounds."""
-    return dt.datetime.fromisoformat(text).replace(minute=0, second=0, microsecond=0)
-
-
 # Reference SQL (DuckDB) for each query above. A CSV record of exactly four fields is matched by
 # a regular expression (quoted fields may hold commas and doubled quotes).
 _FIELD = r'''("(?:[^"]|"")*"|[^,"]*)'''

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import hour_floor
 from quarry.operators import sequence_in_group
 
 
@@ -19,7 +20,7 @@ def assign_names(photos: DataFrame) -> DataFrame:
     the catalogue, so numbering runs per (city, hour of time) slice with running offsets per city
     instead of one window over the whole city.
     """
-    numbered = sequence_in_group(photos, ["city"], ["time", "position"], F.date_trunc("hour", F.col("time")))
+    numbered = sequence_in_group(photos, ["city"], ["time", "position"], hour_floor("time"))
     width = F.length(F.col("group_size").cast("string"))
     name = F.concat(F.col("city"), F.lit("_"), F.lpad(F.col("seq").cast("string"), width, "0"),
                     F.lit("."), F.col("extension"))

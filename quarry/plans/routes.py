@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import week_start, weekday_abbrev
+from quarry.functions import clock_text, week_start, weekday_abbrev
 from quarry.operators import exclude_keys, skip_first_periods, union_all
 from quarry.tables import table
 
@@ -39,8 +39,8 @@ def twice_weekly(flights: DataFrame, year: int = 2022, skip_weeks: int = 2) -> D
 
     The year is a half-open timestamp range, so the filter reaches the Parquet scan.
     """
-    in_year = flights.where((F.col("actual_departure_datetime") >= F.lit(f"{year}-01-01").cast("timestamp_ntz"))
-                            & (F.col("actual_departure_datetime") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz")))
+    in_year = flights.where((F.col("actual_departure_datetime") >= F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz"))
+                            & (F.col("actual_departure_datetime") < F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")))
     weeks = weekly_counts(in_year)
     later = skip_first_periods(weeks, ROUTE, "week_start", skip_weeks)
     return later.where(F.col("flights") == 2).select(*ROUTE).distinct()
@@ -55,8 +55,8 @@ def export_rows(flights: DataFrame, year: int = 2022) -> DataFrame:
     return tuples.select(
         *ROUTE,
         weekday_abbrev("actual_departure_datetime").alias("departure_weekday"),
-        F.date_format("actual_departure_datetime", "HH:mm:ss").alias("departure_time"),
-        F.date_format("actual_arrival_datetime", "HH:mm:ss").alias("arrival_time"),
+        clock_text("actual_departure_datetime").alias("departure_time"),
+        clock_text("actual_arrival_datetime").alias("arrival_time"),
         F.col("distance_miles").cast("int"),
     )
 

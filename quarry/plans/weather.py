@@ -49,7 +49,7 @@ def date_windows(locations: DataFrame, start: str | dt.date | Column = RANGE_STA
 
 def write_windows(windows: DataFrame, path: str) -> None:
     """One text line per window: start and end separated by two spaces, in window order."""
-    line = F.concat_ws("  ", F.date_format("window_start", "yyyy-MM-dd"), F.date_format("window_end", "yyyy-MM-dd"))
+    line = F.concat_ws("  ", F.col("window_start").cast("string"), F.col("window_end").cast("string"))
     windows.orderBy(*[c for c in windows.columns if c not in ("window_start", "window_end")]).select(
         line.alias("value")).write.mode("errorifexists").text(path)
 
@@ -60,8 +60,8 @@ def backfill(windows: DataFrame, url: str, out: str | None = None, hour: int = 9
     plus ``hour``. Every response is kept; with ``out`` they are stored as JSON partitioned by
     location."""
     reqs = windows.withColumn("hour", F.lit(hour)).withColumn(
-        "window_start", F.date_format("window_start", "yyyy-MM-dd")).withColumn(
-        "window_end", F.date_format("window_end", "yyyy-MM-dd"))
+        "window_start", F.col("window_start").cast("string")).withColumn(
+        "window_end", F.col("window_end").cast("string"))
     responses = fetch_json(reqs, url, parallelism=parallelism, transport=transport)
     if out is not None:
         responses.write.mode("errorifexists").partitionBy("location").json(out)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quarry.functions import instant_to_wall_clock, wall_clock_to_instant
 from quarry.plans.metering import parse_lines
 from quarry.session import new_folder
 from quarry.tables import table_stream
@@ -38,11 +39,11 @@ def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def hourly_usage_stream(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming counts of valid lines per customer and hour, emitted when the hour closes."""
     valid = (parse_lines(lines).where(F.col("outcome") == "valid")
-             .select("customer_id", F.col("event_time").cast("timestamp").alias("event_time")))
+             .select("customer_id", wall_clock_to_instant("event_time").alias("event_time")))
     counts = (valid.withWatermark("event_time", lateness)
               .groupBy("customer_id", F.window("event_time", "1 hour"))
               .agg(F.count(F.lit(1)).alias("events")))
-    return counts.select("customer_id", F.col("window.start").cast("timestamp_ntz").alias("hour"),
+    return counts.select("customer_id", instant_to_wall_clock("window.start").alias("hour"),
                          F.col("events").cast("bigint"))
 
 
@@ -64,7 +65,7 @@ def final_counts(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
         emitted = spark.createDataFrame([], schema)
     state = spark.read.format("statestore").load(checkpoint)
     open_hours = state.select(F.col("key.customer_id").alias("customer_id"),
-                              F.col("key.window.start").cast("timestamp_ntz").alias("hour"),
+                              instant_to_wall_clock("key.window.start").alias("hour"),
                               F.col("value.count").cast("bigint").alias("events"))
     return emitted.unionByName(open_hours)
 

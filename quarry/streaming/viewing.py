@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType)
 
+from quarry.functions import wall_clock_to_instant
 from quarry.plans.viewing import MIN_MINUTES, MIN_SESSIONS
 from quarry.session import new_folder, ship_by_value
 from quarry.tables import table_stream
@@ -105,7 +106,7 @@ def binge_summary_stream(sessions: DataFrame, lateness: str = LATENESS) -> DataF
     """Streaming per-customer binge totals in update mode."""
     ship_by_value(sys.modules[__name__])
     known = (sessions.where(F.col("minutes").isNotNull())
-             .withColumn("event_time", F.col("started_at").cast("timestamp"))
+             .withColumn("event_time", wall_clock_to_instant("started_at"))
              .withWatermark("event_time", lateness)
              .dropDuplicates(["session_id", "event_time"]))
     days = known.select("customer_id", F.date_diff(F.to_date("started_at"), F.lit("1970-01-01").cast("date"))

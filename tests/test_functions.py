@@ -70,3 +70,17 @@ def test_array_stats(spark):
     df = spark.createDataFrame([([300, 240, 200, 290],), ([130],)], "a array<int>")
     got = [tuple(r[0]) for r in df.select(qf.array_stats("a")).collect()]
     assert got == [(4, 200, 257.5), (1, 130, 130.0)]
+
+
+def test_wall_clock_text_ignores_session_zone(spark):
+    df = spark.createDataFrame([("2021-03-14 02:30:05",), (None,)], "t string").select(
+        F.to_timestamp_ntz("t").alias("n"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [tuple(r) for r in df.select(qf.clock_text("n"), qf.hour_text("n"), qf.hour_floor("n"),
+                                           qf.instant_to_wall_clock(qf.wall_clock_to_instant("n"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got[0] == ("02:30:05", "2021-03-14 02:00:00", dt.datetime(2021, 3, 14, 2), dt.datetime(2021, 3, 14, 2, 30, 5))
+    assert got[1] == (None, None, None, None)

@@ -76,3 +76,29 @@ def test_matches_reference_sql(spark, data_dir, folder, query, sql):
     got = testing.spark_rows(query(spark, root))
     want = testing.sql_rows(testing.duckdb_views(root), sql)
     assert testing.diff(got, want) == ""
+
+
+ZONE_SENSITIVE = [
+    (crime.crime_top_by_season, crime.CRIME_TOP_BY_SEASON_SQL),
+    (crime.crime_largest_increase, crime.CRIME_LARGEST_INCREASE_SQL),
+    (collisions.collision_peak_hours, collisions.COLLISION_PEAK_HOURS_SQL),
+    (metering.usage_hourly_counts, metering.USAGE_HOURLY_COUNTS_SQL),
+    (metering.usage_customer_documents, metering.USAGE_CUSTOMER_DOCUMENTS_SQL),
+    (routes.route_weekly_counts, routes.ROUTE_WEEKLY_COUNTS_SQL),
+    (routes.route_export, routes.ROUTE_EXPORT_SQL),
+    (viewing.binge_summary_query, viewing.BINGE_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+@pytest.mark.parametrize("query,sql", ZONE_SENSITIVE, ids=[q.__name__ for q, _ in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, zone, query, sql):
+    root = os.path.join(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = testing.spark_rows(query(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = testing.sql_rows(testing.duckdb_views(root), sql)
+    assert testing.diff(got, want) == ""
