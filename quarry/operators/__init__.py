@@ -10,15 +10,16 @@ from quarry.operators.quality import (conform, deduplicate, drop_footer, drop_nu
                                       duplicate_keys, duplicate_summary, impute_group_mean, key_profile,
                                       null_profile, reject_summary, validate)
 from quarry.operators.sets import union_all
-from quarry.operators.windows import (consecutive_pairs, lag_delta, leaders, rows_to_threshold, sequence_in_group,
-                                      series_delta, skip_first_periods, top_n_per_group)
+from quarry.operators.windows import (consecutive_pairs, lag_delta, leaders, rows_to_threshold, rows_to_threshold_both,
+                                      running_totals,
+                                      sequence_in_group, series_delta, skip_first_periods, top_n_per_group)
 
 __all__ = [
     "approx_percentiles", "attach_scalars", "conditional_counts", "conform", "consecutive_pairs", "count_by",
     "count_distinct_by", "deduplicate", "distinct_values", "drop_footer", "drop_null_columns", "drop_null_rows",
     "duplicate_keys", "duplicate_summary", "exclude_keys", "extremes_by", "impute_group_mean", "key_profile",
     "lag_delta", "latest_by", "leaders", "lookup", "mean_by", "next_event_after", "null_profile",
-    "period_over_period", "reject_summary", "rows_at_max", "rows_to_threshold", "sequence_in_group", "series_delta",
+    "period_over_period", "reject_summary", "rows_at_max", "rows_to_threshold", "rows_to_threshold_both", "running_totals", "sequence_in_group", "series_delta",
     "share_of_total",
     "skip_first_periods", "sum_by", "time_bucket_counts", "top_k", "top_n_per_group", "union_all", "validate",
     "weighted_percentiles",

@@ -62,13 +62,32 @@ def share_of_total(df: DataFrame, category: Column | str, id_col: str, target: s
 
 
 def weighted_percentiles(values: DataFrame, col: str, ps: Sequence[float]) -> DataFrame:
-    """Exact percentiles with linear interpolation, over a histogram of ``col``.
+    """Exact percentiles with linear interpolation (the value at 0-based rank ``p * (n - 1)``,
+    interpolated between its neighbours), as one row with the array column ``_p``.
 
-    Values are first grouped into (value, frequency) pairs, so the final percentile buffer holds
-    one entry per distinct value rather than one per row.
+    Values are grouped into a (value, frequency) histogram, whose running counts are computed
+    over range partitions (``running_totals``); each wanted rank is then picked out by a plain
+    aggregate. No step holds all values, or all distinct values, in one task.
     """
-    hist = values.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_freq"))
-    return hist.agg(F.percentile(F.col(col), F.array(*[F.lit(p) for p in ps]), F.col("_freq")).alias("_p"))
+    from quarry.operators.windows import running_totals
+
+    hist = values.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_freq"))
+    ranked = running_totals(hist, [], [F.col("_v").asc()], "_freq", before="_before", total="_n")
+
+    def value_at(rank: Column) -> Column:
+        inside = (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_freq"))
+        return F.max(F.when(inside, F.col("_v")))
+
+    aggs = []
+    for i, p in enumerate(ps):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        aggs += [value_at(F.floor(pos)).alias(f"_lo{i}"), value_at(F.ceil(pos)).alias(f"_hi{i}"),
+                 F.max(pos - F.floor(pos)).alias(f"_fr{i}")]
+    picked = ranked.agg(*aggs)
+    interp = [(F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).cast("double")
+              for i in range(len(ps))]
+    return picked.select(F.array(*interp).alias("_p"))
 
 
 def approx_percentiles(values: DataFrame, col: str, ps: Sequence[float], accuracy: int = 10000) -> DataFrame:

@@ -1,18 +1,22 @@
 """Window operators: top-n per group, deltas, skipping first periods, running thresholds,
 sequence numbers and consecutive runs.
 
-Windows here run over *aggregated* inputs (one row per group and period), except
-``sequence_in_group``, which numbers raw rows and therefore splits each group into time slices
-first, so a group holding a large share of the rows never lands in a single task.
+Windows here run over *aggregated* inputs (one row per group and period). Running sums over
+raw or unbounded inputs (``running_totals``, used to number rows within a group, walk sorted
+values and select percentile ranks) cut the sort order into range partitions, so a group holding
+a large share of the rows never lands in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 Keys = Sequence[Column | str]
 
 
@@ -55,57 +59,102 @@ def skip_first_periods(df: DataFrame, keys: Keys, period: str, n: int, rank_col:
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) > n)
 
 
-def rows_to_threshold(values: DataFrame, value: str, threshold: float, descending: bool) -> DataFrame:
-    """Rows taken from the sorted values until the running sum first reaches ``threshold``,
-    counting the row that reaches it; all rows when the total never does.
+def running_totals(df: DataFrame, keys: Keys, order: Sequence[Column], weight: Column | str,
+                   before: str = "_before", total: str = "_total", partitions: int | None = None) -> DataFrame:
+    """Per row: the sum of ``weight`` over the rows of its group (``keys``) that come earlier in
+    ``order`` (``before``), and the group's whole sum (``total``).
 
-    Rows are first grouped by value into (value, count) bins, so the running sum walks the
-    distinct values only. A bin of n rows of value d, with p already summed before it,
-    contributes ``min(n, ceil((threshold - p) / d))`` while ``p < threshold`` (n when d is 0).
-    Returns one row with column ``rows``.
+    Computed without gathering any group in one task: the rows are range-partitioned on
+    (keys, order), so each partition holds a contiguous stretch of the sort order and a large
+    group is cut across many partitions. Sums run inside each (partition, group) piece; one small
+    table with a row per piece supplies the offsets of the earlier pieces. Rows that tie on
+    (keys, order) are summed in an arbitrary but consistent order. The partitioned rows are
+    checkpointed (reliably, under ``spark.checkpoint.dir``) before they are used twice.
+    """
+    k = _cols(keys)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_names = [f"_rk{i}" for i in range(len(k))]
+    w_val = F.col(weight) if isinstance(weight, str) else weight
+    staged = df.select("*", *[c.alias(nm) for c, nm in zip(k, key_names)], w_val.alias("_w"))
+    ranged = staged.repartitionByRange(n, *[F.col(nm).asc_nulls_first() for nm in key_names], *order)
+    # The partition id must mean the same range in both uses below. Range boundaries come from a
+    # sample whose order can differ between recomputations, so the tagged rows are written once
+    # to the session's checkpoint folder (shared storage on a cluster) and read from there.
+    checkpoint_root(df.sparkSession)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = tagged.checkpoint(eager=True)
+    tagged.unpersist()
+    w_local = Window.partitionBy("_pid", *key_names).orderBy(*order)
+    local = (ranged.withColumn("_local", F.coalesce(F.sum("_w").over(
+        w_local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_piece", F.sum("_w").over(Window.partitionBy("_pid", *key_names))))
+    pieces = local.groupBy("_pid", *key_names).agg(F.max("_piece").alias("_piece"))
+    w_off = Window.partitionBy(*key_names).orderBy("_pid")
+    offsets = pieces.select(
+        *[F.col(nm).alias(f"_o{nm}") for nm in key_names], F.col("_pid").alias("_opid"),
+        F.coalesce(F.sum("_piece").over(w_off.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_piece").over(Window.partitionBy(*key_names)).alias("_gtotal"))
+    cond = [local["_pid"] == offsets["_opid"]] + [local[nm].eqNullSafe(offsets[f"_o{nm}"]) for nm in key_names]
+    joined = local.join(offsets, cond, "inner")
+    return (joined.withColumn(before, F.col("_local") + F.col("_offset")).withColumn(total, F.col("_gtotal"))
+            .drop(*key_names, "_w", "_pid", "_local", "_piece", "_offset", "_gtotal", "_opid",
+                  *[f"_o{nm}" for nm in key_names]))
+
+
+def _threshold_take(before: Column, value: Column, count: Column, threshold: float) -> Column:
+    need = F.ceil((F.lit(threshold) - before) / value)
+    return (F.when(before >= threshold, F.lit(0))
+            .when(value == 0, count)
+            .otherwise(F.least(count, need)))
+
+
+def rows_to_threshold_both(values: DataFrame, value: str, threshold: float) -> DataFrame:
+    """Rows taken from the values sorted largest first and smallest first until the running sum
+    first reaches ``threshold`` (counting the row that reaches it; all rows when the total never
+    does), as one row with ``rows_desc`` and ``rows_asc``.
+
+    Rows are grouped by value into (value, count) bins; one ascending running sum over the bins
+    (``running_totals``, spread over range partitions) gives both directions, since the sum
+    before a bin in descending order is the total minus the bin and everything before it in
+    ascending order. A bin of n rows of value d, with p already summed before it, contributes
+    ``min(n, ceil((threshold - p) / d))`` while ``p < threshold`` (n when d is 0).
     """
     bins = (values.where(F.col(value).isNotNull() & (F.col(value) >= 0))
             .groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    order = F.col("_v").desc() if descending else F.col("_v").asc()
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.col("_v") * F.col("_n")).over(w), F.lit(0))
-    staged = bins.withColumn("_before", before)
-    need = F.ceil((F.lit(threshold) - F.col("_before")) / F.col("_v"))
-    take = (F.when(F.col("_before") >= threshold, F.lit(0))
-            .when(F.col("_v") == 0, F.col("_n"))
-            .otherwise(F.least(F.col("_n"), need)))
-    return staged.agg(F.coalesce(F.sum(take), F.lit(0)).cast("bigint").alias("rows"))
-
-
-def sequence_in_group(df: DataFrame, keys: Keys, order: Sequence[str], slice_col: Column,
-                      name: str = "seq", size_name: str = "group_size") -> DataFrame:
+    mass = F.col("_v") * F.col("_n")
+    staged = running_totals(bins, [], [F.col("_v").asc()], mass, before="_before", total="_all")
+    before_desc = F.col("_all") - F.col("_before") - mass
+    return staged.agg(
+        F.coalesce(F.sum(_threshold_take(before_desc, F.col("_v"), F.col("_n"), threshold)), F.lit(0))
+        .cast("bigint").alias("rows_desc"),
+        F.coalesce(F.sum(_threshold_take(F.col("_before"), F.col("_v"), F.col("_n"), threshold)), F.lit(0))
+        .cast("bigint").alias("rows_asc"),
+    )
+
+
+def rows_to_threshold(values: DataFrame, value: str, threshold: float, descending: bool) -> DataFrame:
+    """One direction of ``rows_to_threshold_both``, as one row with column ``rows``."""
+    both = rows_to_threshold_both(values, value, threshold)
+    return both.select(F.col("rows_desc" if descending else "rows_asc").alias("rows"))
+
+
+def sequence_in_group(df: DataFrame, keys: Keys, order: Sequence[str], name: str = "seq",
+                      size_name: str = "group_size") -> DataFrame:
     """Number rows 1, 2, ... within each group by ``order`` (ascending, nulls first) and attach
-    the group size.
+    the group size. Rows equal in every column take consecutive numbers in either order.
 
-    Distributed in two levels so that no group is numbered in one task: rows are cut into slices
-    by ``slice_col`` (a coarse, order-preserving bucket of the leading sort key, such as its
-    hour). The per-slice counts, one row per (group, slice), get a running offset; each slice is
-    numbered on its own and the offset added. ``slice_col`` must be monotone in ``order``.
+    Exact copies are first collapsed to one row with a count, so a group of copies costs one row.
+    The distinct rows are numbered with ``running_totals`` (range partitions, no group gathered
+    in one task), and each copy count is expanded back into its consecutive numbers.
     """
-    k = _cols(keys)
-    key_names = [f"_k{i}" for i in range(len(k))]
-    staged = df.select("*", *[c.alias(n) for c, n in zip(k, key_names)], slice_col.alias("_slice"))
-    counts = staged.groupBy(*key_names, "_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
-    w_off = Window.partitionBy(*key_names).orderBy(F.col("_slice").asc_nulls_first())
-    offsets = counts.select(
-        *key_names, "_slice",
-        (F.coalesce(F.sum("_slice_rows").over(w_off.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_offset"),
-        F.sum("_slice_rows").over(Window.partitionBy(*key_names)).alias("_group_rows"),
-    )
-    w_in = Window.partitionBy(*key_names, "_slice").orderBy(*[F.col(o).asc_nulls_first() for o in order])
-    numbered = staged.withColumn("_local", F.row_number().over(w_in))
-    join_cols = key_names + ["_slice"]
-    right = offsets.select(*[F.col(n).alias(f"_o{n}") for n in join_cols], "_offset", "_group_rows")
-    cond = [numbered[n].eqNullSafe(right[f"_o{n}"]) for n in join_cols]
-    joined = numbered.join(right, cond, "inner")
-    return (joined.withColumn(name, F.col("_offset") + F.col("_local"))
-            .withColumn(size_name, F.col("_group_rows"))
-            .drop(*key_names, "_slice", "_local", "_offset", "_group_rows", *[f"_o{n}" for n in join_cols]))
+    cols = df.columns
+    copies = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    sort = [F.col(o).asc_nulls_first() for o in order] + [F.col(f"`{c}`").asc_nulls_first() for c in cols
+                                                         if c not in order]
+    numbered = running_totals(copies, keys, sort, "_copies", before="_before", total=size_name)
+    first = F.col("_before") + 1
+    return (numbered.withColumn(name, F.explode(F.sequence(first, F.col("_before") + F.col("_copies"))))
+            .drop("_before", "_copies"))
 
 
 def consecutive_pairs(df: DataFrame, keys: Keys, period: str, flag: str, name: str = "consecutive_pairs") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import (approx_percentiles, deduplicate, drop_null_columns, duplicate_summary, null_profile,
-                              rows_to_threshold, share_of_total, weighted_percentiles)
+                              rows_to_threshold_both, share_of_total, weighted_percentiles)
 from quarry.tables import table
 
 ELITE_MILES = 75000
@@ -69,9 +69,8 @@ def tier_thresholds_approx(tickets: DataFrame, flights: DataFrame, silver: float
 def flights_to_elite(flights: DataFrame, threshold: float = ELITE_MILES) -> DataFrame:
     """Flights needed to reach ``threshold`` miles taking the longest first, the shortest first,
     and their truncated midpoint. Every non-null, non-negative distance row counts."""
-    desc = rows_to_threshold(flights, "distance_miles", threshold, descending=True)
-    asc = rows_to_threshold(flights, "distance_miles", threshold, descending=False)
-    both = desc.select(F.col("rows").alias("flights_desc")).crossJoin(asc.select(F.col("rows").alias("flights_asc")))
+    both = rows_to_threshold_both(flights, "distance_miles", threshold).select(
+        F.col("rows_desc").alias("flights_desc"), F.col("rows_asc").alias("flights_asc"))
     return both.withColumn("flights", F.floor((F.col("flights_desc") + F.col("flights_asc")) / 2).cast("bigint"))
 
 

@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import hour_floor
 from quarry.operators import sequence_in_group
 
 
 def assign_names(photos: DataFrame) -> DataFrame:
     """One row per photo: ``position`` and ``new_name`` (null when the city is null).
 
-    Photos are numbered by (time, position), null times first. A city can hold a large share of
-    the catalogue, so numbering runs per (city, hour of time) slice with running offsets per city
-    instead of one window over the whole city.
+    Photos are numbered by (time, position), null times first. A city, a single time or a group
+    of copies can hold a large share of the catalogue, so the numbering runs over range
+    partitions of the sort order rather than one window per city.
     """
-    numbered = sequence_in_group(photos, ["city"], ["time", "position"], hour_floor("time"))
+    numbered = sequence_in_group(photos, ["city"], ["time", "position"])
     width = F.length(F.col("group_size").cast("string"))
     name = F.concat(F.col("city"), F.lit("_"), F.lpad(F.col("seq").cast("string"), width, "0"),
                     F.lit("."), F.col("extension"))

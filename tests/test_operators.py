@@ -140,15 +140,32 @@ def test_sequence_in_group_matches_brute_force(spark):
     data = []
     for pos in range(600):
         city = "hot" if rng.random() < 0.6 else rng.choice(["a", "b", None])
-        t = None if rng.random() < 0.05 else rng.randint(0, 5000)
+        # A third of the hot city shares one time, and some rows are exact copies.
+        t = 777 if city == "hot" and rng.random() < 0.5 else (None if rng.random() < 0.05 else rng.randint(0, 5000))
         data.append((pos, city, t))
-    df = spark.createDataFrame(data, "pos long, city string, t long")
-    out = ops.sequence_in_group(df, ["city"], ["t", "pos"], F.floor(F.col("t") / 100))
-    got = {r["pos"]: (r["seq"], r["group_size"]) for r in out.collect()}
+    data += [data[5]] * 40 + [data[9]] * 3
+    df = spark.createDataFrame(data, "pos long, city string, t long").repartition(7)
+    out = ops.sequence_in_group(df, ["city"], ["t", "pos"])
+    got = sorted((r["city"] or "", r["t"] if r["t"] is not None else -1, r["pos"], r["seq"], r["group_size"])
+                 for r in out.collect())
+    want = []
     for city in ("hot", "a", "b", None):
         members = sorted((d for d in data if d[1] == city), key=lambda d: (d[2] is not None, d[2] or 0, d[0]))
         for i, d in enumerate(members, start=1):
-            assert got[d[0]] == (i, len(members))
+            want.append((city or "", d[2] if d[2] is not None else -1, d[0], i, len(members)))
+    assert got == sorted(want)
+
+
+def test_running_totals_split_over_partitions(spark):
+    df = spark.createDataFrame([(k % 3, i, i % 5) for k, i in enumerate(range(300))], "g int, o int, w int")
+    out = ops.running_totals(df, ["g"], [F.col("o").asc()], "w", partitions=9)
+    got = {(r["g"], r["o"]): (r["_before"], r["_total"]) for r in out.collect()}
+    for g in range(3):
+        rows_g = sorted((o, w) for gg, o, w in [(k % 3, i, i % 5) for k, i in enumerate(range(300))] if gg == g)
+        total, acc = sum(w for _, w in rows_g), 0
+        for o, w in rows_g:
+            assert got[(g, o)] == (acc, total)
+            acc += w
 
 
 def test_binge_summary_sample_days(spark):
