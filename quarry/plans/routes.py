@@ -16,8 +16,6 @@ from quarry.operators import exclude_keys, skip_first_periods, union_all
 from quarry.tables import table
 
 ROUTE = ["departure_airport", "arrival_airport"]
-EXPORT_COLUMNS = ["departure_airport", "arrival_airport", "departure_weekday", "departure_time", "arrival_time",
-                  "distance_miles"]
 
 
 def weekly_counts(flights: DataFrame) -> DataFrame:

@@ -28,14 +28,6 @@ LINE_SCHEMA = StructType([
 LATENESS = "48 hours"
 
 
-def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The usage log as a stream of Parquet files (or a single file) with the explicit schema."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def hourly_usage_stream(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming counts of valid lines per customer and hour, emitted when the hour closes."""
     valid = (parse_lines(lines).where(F.col("outcome") == "valid")

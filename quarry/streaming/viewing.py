@@ -95,13 +95,6 @@ def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState,
     yield pd.DataFrame({"customer_id": [int(key[0])], "binge_days": [binge], "consecutive_pairs": [pairs]})
 
 
-def read_sessions_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SESSION_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def binge_summary_stream(sessions: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming per-customer binge totals in update mode."""
     ship_by_value(sys.modules[__name__])
