@@ -72,3 +72,18 @@ def ship_by_value(*modules) -> None:
 
     for module in modules:
         cloudpickle.register_pickle_by_value(module)
+
+
+def with_state_partitions(spark: SparkSession, partitions: int | None, start) -> None:
+    """Run ``start`` (which starts a streaming query and waits for it) with the shuffle-partition
+    count that a new checkpoint records for its state stores, then restore the session setting.
+
+    A restarted query keeps the count stored in its checkpoint, whatever this setting says.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

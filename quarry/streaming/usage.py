@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.functions import instant_to_wall_clock, wall_clock_to_instant
 from quarry.plans.metering import parse_lines
-from quarry.session import new_folder
+from quarry.session import new_folder, with_state_partitions
 from quarry.tables import table_stream
 
 LINE_SCHEMA = StructType([
@@ -39,13 +39,15 @@ def hourly_usage_stream(lines: DataFrame, lateness: str = LATENESS) -> DataFrame
                          F.col("events").cast("bigint"))
 
 
-def run(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> None:
+def run(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS,
+        state_partitions: int | None = None) -> None:
     """Process everything available in the streaming ``source`` (then stop), appending closed
-    hours to ``sink``."""
+    hours to ``sink``. ``state_partitions`` (default: the cluster's parallelism) fixes the number
+    of state-store partitions when the checkpoint is first created."""
     stream = hourly_usage_stream(source, lateness)
-    query = (stream.writeStream.outputMode("append").format("parquet").option("path", sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream.outputMode("append").format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    with_state_partitions(spark, state_partitions, lambda: writer.start().awaitTermination())
 
 
 def final_counts(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:

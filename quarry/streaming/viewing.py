@@ -23,7 +23,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from quarry.functions import wall_clock_to_instant
 from quarry.plans.viewing import MIN_MINUTES, MIN_SESSIONS
-from quarry.session import new_folder, ship_by_value
+from quarry.session import new_folder, ship_by_value, with_state_partitions
 from quarry.tables import table_stream
 
 SESSION_SCHEMA = StructType([
@@ -108,17 +108,20 @@ def binge_summary_stream(sessions: DataFrame, lateness: str = LATENESS) -> DataF
         _summarise, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 
 
-def run(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> None:
+def run(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS,
+        state_partitions: int | None = None) -> None:
     """Process everything available in the streaming ``source`` (then stop); each micro-batch's
-    updates go to ``<sink>/batch=<id>``, overwritten if a retried batch writes it again."""
+    updates go to ``<sink>/batch=<id>``, overwritten if a retried batch writes it again.
+    ``state_partitions`` (default: the cluster's parallelism) fixes the number of state-store
+    partitions when the checkpoint is first created."""
     stream = binge_summary_stream(source, lateness)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    query = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    with_state_partitions(spark, state_partitions, lambda: writer.start().awaitTermination())
 
 
 def final_summary(spark: SparkSession, sink: str) -> DataFrame:
