@@ -71,3 +71,17 @@ def test_deduplicated_members(spark, data_dir):
     total, distinct, dup = summary.collect()[0]
     assert deduped.count() == distinct and total - distinct == dup
     assert deduped.groupBy(*deduped.columns).count().where(F.col("count") > 1).count() == 0
+
+
+def test_command_line_jobs(spark, data_dir, scratch):
+    from quarry import jobs
+
+    tables = os.path.join(data_dir, "sf0.001")
+    for name in sorted(jobs.JOBS):
+        jobs.JOBS[name](spark, tables, os.path.join(scratch, name))
+    assert spark.read.parquet(os.path.join(scratch, "ledger", "transactions")).count() == \
+        ledger.transactions(spark.read.parquet(os.path.join(tables, "ledger_pages.parquet"))).count()
+    assert spark.read.parquet(os.path.join(scratch, "vehicles")).count() > 0
+    assert os.path.isdir(os.path.join(scratch, "metering", "documents"))
+    with pytest.raises(SystemExit):
+        jobs.main(["--help"])
