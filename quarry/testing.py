@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 
 def duckdb_views(root: str, names: Iterable[str] | None = None):
-    """A DuckDB connection with one view per Parquet table under ``root``."""
+    """A DuckDB connection with one view per Parquet table under ``root``; a table is a file
+    ``<name>.parquet`` or a folder of that name holding Parquet part files."""
     import duckdb
 
     con = duckdb.connect()
@@ -24,8 +25,11 @@ def duckdb_views(root: str, names: Iterable[str] | None = None):
     files = sorted(f for f in os.listdir(root) if f.endswith(".parquet"))
     for f in files:
         name = f[: -len(".parquet")]
+        path = os.path.join(root, f)
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
         if names is None or name in names:
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
