@@ -36,6 +36,10 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
     return spark
 
 
+# Checkpoint folders made for sessions that name none, by Spark context.
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -44,10 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     in the same session reuse it.
     """
     conf = spark.sparkContext.getConf()
-    root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+            or _LOCAL_ROOTS.get(id(spark.sparkContext)))
     if not root:
         root = tempfile.mkdtemp(prefix="quarry-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[id(spark.sparkContext)] = root
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
