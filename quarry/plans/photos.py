@@ -23,7 +23,7 @@ def assign_names(photos: DataFrame) -> DataFrame:
     width = F.length(F.col("group_size").cast("string"))
     name = F.concat(F.col("city"), F.lit("_"), F.lpad(F.col("seq").cast("string"), width, "0"),
                     F.lit("."), F.col("extension"))
-    return numbered.select(F.col("position").cast("bigint"), name.alias("new_name"))
+    return numbered.select(F.col("position"), name.alias("new_name"))
 
 
 def write_names(names: DataFrame, path: str) -> None:

@@ -140,3 +140,32 @@ def test_cleaning_keeps_rows_sharing_an_id(spark):
                                "trade_notes string")
     assert trades.clean(df).count() == 2
     assert [c for c in trades.clean(df).columns] == cols
+
+
+def test_photo_list_from_text_lines(spark, scratch):
+    import os
+
+    from quarry import sources
+
+    # A made-up photo list: file name, city, time; one exact tie in time, names with several dots.
+    lines = [
+        "pier.v2.jpg, Lisbon, 2020-05-01 10:00:00",
+        "tram.png, Porto, 2020-05-01 09:00:00",
+        "castle.jpeg, Lisbon, 2020-05-01 08:00:00",
+        "bridge.jpg, Porto, 2020-05-02 09:00:00",
+        "square.png, Lisbon, 2020-05-01 10:00:00",
+    ]
+    path = os.path.join(scratch, "photos.txt")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    raw = sources.read_lines(spark, path)
+    parts = F.split("line", ", ")
+    cat = raw.select(
+        F.struct("file", "offset", "line_no").alias("position"),
+        F.trim(F.get(parts, 1)).alias("city"),
+        F.to_timestamp_ntz(F.get(parts, 2)).alias("time"),
+        F.element_at(F.split(F.get(parts, 0), r"\."), -1).alias("extension"),
+    )
+    named = photos.assign_names(cat)
+    ordered = [r["new_name"] for r in named.orderBy("position").collect()]
+    assert ordered == ["Lisbon_2.jpg", "Porto_1.png", "Lisbon_1.jpeg", "Porto_2.jpg", "Lisbon_3.png"]
