@@ -8,11 +8,11 @@ actual_arrival_datetime, distance_miles). A route is directed and its airports c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import clock_text, week_start, weekday_abbrev
-from quarry.operators import exclude_keys, skip_first_periods, union_all
+from quarry.operators import exclude_keys, skip_first_periods
 from quarry.tables import table
 
 ROUTE = ["departure_airport", "arrival_airport"]
@@ -44,11 +44,31 @@ def twice_weekly(flights: DataFrame, year: int = 2022, skip_weeks: int = 2) -> D
     return later.where(F.col("flights") == 2).select(*ROUTE).distinct()
 
 
+def blocked_routes(flights: DataFrame, year: int = 2022, skip_weeks: int = 2) -> DataFrame:
+    """Routes that are twice-daily or twice-weekly, from one scan and one pipeline: distinct
+    flights per (route, date) and per (route, week of ``year``) come from a single grouping-sets
+    aggregate; weeks are numbered per route with a window over those counts, and one more
+    aggregate per route decides."""
+    dep = F.col("actual_departure_datetime")
+    in_year = ((dep >= F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz"))
+               & (dep < F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")))
+    base = flights.select(*ROUTE, "flight_id", F.to_date(dep).alias("day"),
+                          F.when(in_year, week_start(dep)).alias("week_start"))
+    counts = base.groupingSets([[*ROUTE, "day"], [*ROUTE, "week_start"]], *ROUTE, "day", "week_start").agg(
+        F.count_distinct("flight_id").alias("flights"), F.grouping_id().alias("_set"))
+    is_week = (F.col("_set") == 2) & F.col("week_start").isNotNull()
+    w = Window.partitionBy(*ROUTE, "_set", F.col("week_start").isNull()).orderBy("week_start")
+    numbered = counts.withColumn("_week_no", F.when(is_week, F.rank().over(w)))
+    twice = F.col("flights") == 2
+    flagged = numbered.groupBy(*ROUTE).agg(F.max(
+        ((F.col("_set") == 1) & twice) | (is_week & (F.col("_week_no") > skip_weeks) & twice)).alias("_blocked"))
+    return flagged.where(F.col("_blocked")).select(*ROUTE)
+
+
 def export_rows(flights: DataFrame, year: int = 2022) -> DataFrame:
     """Flights of routes that are neither twice-daily nor twice-weekly, as distinct tuples of
     airports, times and distance, with weekday and times formatted (``Mon``, ``HH:mm:ss``)."""
-    blocked = union_all(twice_daily(flights), twice_weekly(flights, year))
-    kept = exclude_keys(flights, blocked, ROUTE)
+    kept = exclude_keys(flights, blocked_routes(flights, year), ROUTE)
     tuples = kept.select(*ROUTE, "actual_departure_datetime", "actual_arrival_datetime", "distance_miles").distinct()
     return tuples.select(
         *ROUTE,
