@@ -72,11 +72,13 @@ def running_totals(df: DataFrame, keys: Keys, order: Sequence[Column], weight: C
     checkpointed (reliably, under ``spark.checkpoint.dir``) before they are used twice.
     """
     k = _cols(keys)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_names = [f"_rk{i}" for i in range(len(k))]
     w_val = F.col(weight) if isinstance(weight, str) else weight
     staged = df.select("*", *[c.alias(nm) for c, nm in zip(k, key_names)], w_val.alias("_w"))
-    ranged = staged.repartitionByRange(n, *[F.col(nm).asc_nulls_first() for nm in key_names], *order)
+    sort = [*[F.col(nm).asc_nulls_first() for nm in key_names], *order]
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of small inputs;
+    # merged ranges stay contiguous, and the ids are taken after merging.
+    ranged = staged.repartitionByRange(partitions, *sort) if partitions else staged.repartitionByRange(*sort)
     # The partition id must mean the same range in both uses below. Range boundaries come from a
     # sample whose order can differ between recomputations, so the tagged rows are written once
     # to the session's checkpoint folder (shared storage on a cluster) and read from there.
