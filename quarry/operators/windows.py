@@ -160,20 +160,23 @@ def sequence_in_group(df: DataFrame, keys: Keys, order: Sequence[str], name: str
 
 
 def consecutive_pairs(df: DataFrame, keys: Keys, period: str, flag: str, name: str = "consecutive_pairs") -> DataFrame:
-    """Per key: flagged periods, and flagged periods directly following a flagged period.
+    """Per key present in ``df``: flagged periods, and flagged periods directly following a
+    flagged period (keys without flagged periods get 0 and 0).
 
     ``period`` is a date (or integer day index); a run of k consecutive flagged periods gives
-    k - 1. Expects one row per (key, period).
+    k - 1, and an unflagged or missing period breaks a run. Expects one row per (key, period);
+    one window per key over its periods carries the last flagged period forward, so every key
+    comes out of a single aggregate without a join back.
     """
     k = _cols(keys)
-    flagged = df.where(F.col(flag))
-    w = Window.partitionBy(*k).orderBy(F.col(period))
-    prev = F.lag(F.col(period)).over(w)
-    step = F.date_diff(F.col(period), prev) if dict(df.dtypes)[period] == "date" else F.col(period) - prev
-    return (flagged.withColumn("_step", step)
+    w = Window.partitionBy(*k).orderBy(F.col(period)).rowsBetween(Window.unboundedPreceding, -1)
+    prev_flagged = F.last(F.when(F.col(flag), F.col(period)), ignorenulls=True).over(w)
+    is_date = dict(df.dtypes)[period] == "date"
+    step = F.date_diff(F.col(period), prev_flagged) if is_date else F.col(period) - prev_flagged
+    return (df.withColumn("_step", step)
             .groupBy(*k)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("flagged"),
-                 F.count_if(F.col("_step") == 1).cast("bigint").alias(name)))
+            .agg(F.count_if(F.col(flag)).cast("bigint").alias("flagged"),
+                 F.count_if(F.col(flag) & (F.col("_step") == 1)).cast("bigint").alias(name)))
 
 
 def series_delta(df: DataFrame, order: str, value: str, bucket: Column, name: str = "change",

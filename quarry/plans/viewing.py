@@ -50,12 +50,7 @@ def binge_summary(raw: DataFrame, min_minutes: int = MIN_MINUTES, min_sessions:
     stats = day_stats(raw)
     flagged = stats.withColumn("_binge", binge_flag(stats, min_minutes, min_sessions))
     runs = consecutive_pairs(flagged, ["customer_id"], "day", "_binge")
-    customers = stats.select("customer_id").distinct()
-    return customers.join(runs, "customer_id", "left").select(
-        "customer_id",
-        F.coalesce(F.col("flagged"), F.lit(0)).cast("bigint").alias("binge_days"),
-        F.coalesce(F.col("consecutive_pairs"), F.lit(0)).cast("bigint").alias("consecutive_pairs"),
-    )
+    return runs.select("customer_id", F.col("flagged").alias("binge_days"), "consecutive_pairs")
 
 
 def viewing_day_stats(spark: SparkSession, root: str) -> DataFrame:
