@@ -113,7 +113,7 @@ def run_job(lines: DataFrame, out: str) -> None:
     share one validation pass and none recomputes it after an executor loss.
     """
     parsed_path = f"{out.rstrip('/')}/parsed"
-    (parse_lines(lines).select("customer_id", "event_time", "outcome")
+    (parse_lines(spread(lines)).select("customer_id", "event_time", "outcome")
      .write.mode("errorifexists").parquet(parsed_path))
     parsed = lines.sparkSession.read.parquet(parsed_path)
     valid = parsed.where(F.col("outcome") == "valid")
