@@ -118,3 +118,26 @@ def test_binge_stream_equals_batch_across_restart(spark, data_dir, scratch):
     assert len(checked) > len(want) // 2
     for c in checked:
         assert got.get(c) == want[c]
+
+
+def test_binge_stream_drops_only_late_sessions(spark, scratch):
+    # Made-up viewing sessions for one customer, arriving in three runs of the stream.
+    def session(sid, day, hour, minutes):
+        start = dt.datetime(2024, 1, day, hour)
+        return (sid, 9, start, minutes, start, "tv")
+
+    runs = [
+        [session(1, 1, 10, 120), session(2, 1, 12, 130)],
+        [session(3, 11, 9, 200)],
+        # Day 1 is now 10 days behind the latest start: this 50-minute session may be dropped, and
+        # is, so day 1 stays a binge day. Day 10 is within the 7-day lateness and counts.
+        [session(4, 1, 20, 50), session(5, 10, 8, 120), session(6, 10, 9, 125), session(2, 1, 12, 130)],
+    ]
+    landing = os.path.join(scratch, "landing")
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, viewing_stream.SESSION_SCHEMA).coalesce(1).write.parquet(
+            os.path.join(landing, f"{i}"))
+        viewing_stream.run(spark, stream_folder(spark, viewing_stream.SESSION_SCHEMA, landing), sink, ck)
+    got = [tuple(r) for r in viewing_stream.final_summary(spark, sink).collect()]
+    assert got == [(9, 2, 0)]
