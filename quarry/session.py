@@ -9,14 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI semantics (bad casts raise unless try_*
 # is used), adaptive execution so shuffle partitions coalesce and skewed joins split at run time.
-# Coalescing aims at the advisory partition size rather than at keeping every core busy, so small
-# shuffles do not fan out into many tiny tasks.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
