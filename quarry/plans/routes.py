@@ -117,6 +117,10 @@ def route_weekly_counts(spark: SparkSession, root: str) -> DataFrame:
     return weekly_counts(table(spark, root, "flight_legs"))
 
 
+def route_blocked_routes(spark: SparkSession, root: str) -> DataFrame:
+    return blocked_routes(table(spark, root, "flight_legs"))
+
+
 def route_export(spark: SparkSession, root: str) -> DataFrame:
     return export_rows(table(spark, root, "flight_legs"))
 
@@ -157,6 +161,8 @@ SELECT departure_airport, arrival_airport, CAST(date_trunc('week', actual_depart
 
 ROUTE_EXPORT_SQL = _EXPORT
 
+ROUTE_BLOCKED_ROUTES_SQL = f"{_DAILY} UNION {_WEEKLY}"
+
 ROUTE_SCHEDULE_SQL = f"""
 WITH e AS ({_EXPORT}),
 wd AS (SELECT departure_airport, arrival_airport, departure_weekday AS v, count(*) AS n FROM e

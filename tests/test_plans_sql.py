@@ -47,6 +47,7 @@ CASES = [
     (routes.twice_weekly_routes, routes.TWICE_WEEKLY_ROUTES_SQL),
     (routes.route_weekly_counts, routes.ROUTE_WEEKLY_COUNTS_SQL),
     (routes.route_export, routes.ROUTE_EXPORT_SQL),
+    (routes.route_blocked_routes, routes.ROUTE_BLOCKED_ROUTES_SQL),
     (routes.route_schedule, routes.ROUTE_SCHEDULE_SQL),
     (vehicles.ev_registrations_load, vehicles.EV_REGISTRATIONS_LOAD_SQL),
     (vehicles.ev_count_by_model, vehicles.EV_COUNT_BY_MODEL_SQL),
