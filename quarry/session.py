@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI semantics (bad casts raise unless try_*
 # is used), adaptive execution so shuffle partitions coalesce and skewed joins split at run time.
@@ -36,42 +37,40 @@ def build_session(master: str = "local[*]", app: str = "quarry", shuffle_partiti
     return spark
 
 
-# Checkpoint folders made for sessions that name none, by Spark context.
+# Checkpoint folders made for local sessions that name none, by Spark context.
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    A cluster sets it to storage every executor can reach. Only when it is unset (a local
-    session, a test) is a fresh folder made here and recorded in the session, so later calls
-    in the same session reuse it.
+    Only a ``local`` master may leave it unset: driver and tasks are then one machine, and a fresh
+    temporary folder is made once per Spark context. Any other master is refused, because
+    executors can't read each other's local folders.
     """
-    conf = spark.sparkContext.getConf()
-    root = (spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
-            or _LOCAL_ROOTS.get(id(spark.sparkContext)))
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+            or _LOCAL_ROOTS.get(id(context)))
     if not root:
-        root = tempfile.mkdtemp(prefix="quarry-checkpoint-")
-        _LOCAL_ROOTS[id(spark.sparkContext)] = root
-        try:
-            spark.conf.set("spark.checkpoint.dir", root)
-        except Exception:
-            pass
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that every executor can reach; master is {context.master}")
+        root = _LOCAL_ROOTS[id(context)] = tempfile.mkdtemp(prefix="quarry-checkpoint-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root, for one run's output."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-
-        return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    local = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{purpose}-", dir=local)
+    """The path of a fresh, uniquely named folder under the checkpoint root, for one run's output."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back, so later steps
+    neither repeat its work nor depend on executors that held it."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_by_value(*modules) -> None:
