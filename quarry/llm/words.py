@@ -2,12 +2,12 @@
 
 A word is a maximal run of bytes other than space and 0x09-0x0D, with A-Z lower-cased. Word hashes
 are polynomial hashes over a fixed random byte table, finished with a bit mixer, so equal words
-have equal hashes in every task and run. Texts are read in pieces of a fixed size, whatever their
-length, so memory follows the batch and not the longest text.
+have equal hashes in every task and run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +15,9 @@ import pyarrow as pa
 
 PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
-_BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTES[65:91] = _BYTES[97:123]
+EXACT = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+LOWER = EXACT.copy()
+LOWER[65:91] = EXACT[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -53,42 +54,43 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _piece_end(space: np.ndarray, start: int, cuts: np.ndarray) -> int:
-    """The first end of a word, or start of a text, at least PIECE bytes after ``start``."""
-    end, n = start + PIECE, len(space)
-    while end < n:
-        gap = np.flatnonzero(space[end:end + PIECE])
-        k = int(np.searchsorted(cuts, end))
-        nearest = min(int(cuts[k]), end + int(gap[0]) if len(gap) else n)
-        if len(gap) or nearest < end + PIECE:
-            return nearest
-        end += PIECE
-    return n
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = EXACT) -> np.ndarray:
+    """Hash of each span of ``data``; spans are in order and don't overlap."""
+    out = np.zeros(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(starts, starts[at] + PIECE)))
+        first, last = int(starts[at]), int(ends[to - 1])
+        up, down = _powers(max(PIECE * 2, 1 << (last - first).bit_length()))
+        sums = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(table[data[first:last]] * up[:last - first], out=sums[1:])
+        a, b = starts[at:to] - first, ends[at:to] - first
+        out[at:to] = mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
+        at = to
+    return out
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text in order, and the number of words before each text."""
     data, cuts = utf8(texts)
-    space = _SPACE[data]
-    hashes, starts_all, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-    while at < len(data):
-        end = _piece_end(space, at, cuts)
-        word = ~space[at:end]
-        edge = np.zeros(end - at + 1, bool)
-        edge[0] = edge[-1] = True
-        edge[cuts[np.searchsorted(cuts, at):np.searchsorted(cuts, end, "right")] - at] = True
-        first = word & edge[:-1]
-        first[1:] |= word[1:] & ~word[:-1]
-        last = word & edge[1:]
-        last[:-1] |= word[:-1] & ~word[1:]
-        starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down = _powers(max(PIECE * 2, 1 << (end - at).bit_length()))
-        sums = np.zeros(end - at + 1, np.uint64)
-        np.cumsum(_BYTES[data[at:end]] * up[:end - at], out=sums[1:])
-        hashes.append(mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)))
-        starts_all.append(starts + at)
-        at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_all), cuts)
+    word = ~_SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[cuts] = True
+    first, last = word & edge[:-1], word & edge[1:]
+    first[1:] |= word[1:] & ~word[:-1]
+    last[:-1] |= word[:-1] & ~word[1:]
+    starts = np.flatnonzero(first)
+    return span_hashes(data, starts, np.flatnonzero(last) + 1, LOWER), np.searchsorted(starts, cuts)
+
+
+def slices(texts: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
+    """Row ranges of ``texts`` of at most ``most`` bytes each, or of one text."""
+    _, cuts = utf8(texts)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(cuts, cuts[at] + most, "right")) - 1)
+        yield at, min(to, len(texts))
+        at = to
 
 
 def ngrams(words: np.ndarray, n: int) -> np.ndarray:
