@@ -98,19 +98,21 @@ def region_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[i
     flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
     group = np.arange(len(sets))
     links: list[tuple[int, int]] = []
+    # Which sets have each shingle, so that a pivot is compared with all sets at once.
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
     allowed = 1 - percent / 100 + 1e-9
-    # Sets that still have to be compared with each other, and their smallest distance rings.
+    # Sets that still have to be compared with each other, smallest first.
     open_regions = [np.argsort(size, kind="stable")]
     while open_regions:
         region = open_regions.pop()
         if len(region) < 2 or (group[region] == group[region[0]]).all():
             continue
         pivot, rest = region[0], region[1:]
-        inside = np.isin(flat, sets[pivot], assume_unique=False) if len(region) * 2 > len(sets) else None
-        if inside is not None:
-            shared = np.bincount(owner[inside], minlength=len(sets))[rest]
-        else:
-            shared = np.array([np.isin(sets[i], sets[pivot], assume_unique=True).sum() for i in rest])
+        first, last = np.searchsorted(flat, sets[pivot]), np.searchsorted(flat, sets[pivot], "right")
+        count = last - first
+        having = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(owner[having], minlength=len(sets))[rest]
         for i in rest[_near(shared, size[pivot], size[rest], percent)]:
             if group[i] != group[pivot]:
                 links.append((int(pivot), int(i)))
@@ -220,19 +222,16 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     links = _blocked(alive, "region", "key").join(sets, "key").groupBy("region", "block").applyInPandas(linked, "a long, b long")
     roots = stored(connected_components(links), "set-components")
-    # Components are named by documents: first the smallest id of each set, then of each component.
-    named = one_each.select("key", "doc_id").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    named = stored(named.withColumn("component_id", F.min("doc_id").over(_by("root"))).select("key", "component_id"), "named-components")
+    # A component's name is the smallest id of any document of its sets.
+    ids = one_each.select("key", "doc_id").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    ids = stored(ids.withColumn("root", F.coalesce("root", "key")), "sets-of-components")
+    names = stored(ids.where("root <> key").select("root").distinct().join(ids, "root").groupBy("root").agg(
+        F.min("doc_id").alias("least")), "component-names")
+    named = ids.join(names, "root", "left").select("key", F.coalesce("least", "doc_id").alias("component_id"))
     return described.join(named, "key", "left").select("doc_id", F.col("n").alias("n_shingles"),
                                                        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _by(column: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(column)
-
-
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Components of all documents under a five-word shingle similarity of 0.8."""
     return near_duplicates(table(spark, tables, "documents"))

@@ -70,17 +70,24 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: n
     return out
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of every text in order, and the number of words before each text."""
+def word_spans(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, start and end of every word, and the number of words before each text.
+    ``between`` marks the byte values that separate words."""
     data, cuts = utf8(texts)
-    word = ~_SPACE[data]
+    word = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[cuts] = True
     first, last = word & edge[:-1], word & edge[1:]
     first[1:] |= word[1:] & ~word[:-1]
     last[:-1] |= word[:-1] & ~word[1:]
     starts = np.flatnonzero(first)
-    return span_hashes(data, starts, np.flatnonzero(last) + 1, LOWER), np.searchsorted(starts, cuts)
+    return data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, cuts)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of every text in order, and the number of words before each text."""
+    data, starts, ends, cuts = word_spans(texts)
+    return span_hashes(data, starts, ends, LOWER), cuts
 
 
 def slices(texts: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
