@@ -22,7 +22,7 @@ from quarry.llm.words import slices
 from quarry.session import stored
 from quarry.tables import table
 
-ROWS_PER_RUN = 50_000
+ROWS_PER_RUN = 10_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -91,8 +91,8 @@ def pack_documents(docs: DataFrame, window: int = 1024, step_windows: int = 64,
         sequences += times
     plan = spark.createDataFrame(places, "length long, first long, last long, sequence long, offset long")
     # Number the pieces of each length in runs of bounded size, then look up their places.
-    runs = max(1, sum(counts.values()) // ROWS_PER_RUN)
-    dealt = pieces.withColumn("run", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(runs)))
+    runs = F.array(*[F.lit(counts.get(n, 0) // ROWS_PER_RUN + 1) for n in range(window + 1)])
+    dealt = pieces.withColumn("run", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.get(runs, F.col("length").cast("int"))))
     before = Window.partitionBy("length").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     earlier = dealt.groupBy("length", "run").agg(F.count(F.lit(1)).alias("n")).select(
         "length", "run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
