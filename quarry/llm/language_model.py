@@ -81,9 +81,10 @@ def count_words(texts: DataFrame, most: int) -> Contexts:
                     tokens or 0, vocabulary, deleted or 0)
 
 
-def _occurrences(texts: DataFrame, contexts, parts: int) -> DataFrame:
+def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False) -> DataFrame:
     """All tokens with their context and text, dealt by word into ``parts`` parts. A frequent word is
-    dealt by word and context, so none of them fills a part; its count is known to every task anyway."""
+    dealt by word and context, so none of them fills a part; its count is known to every task anyway.
+    With ``by_fold``, all training texts of a fold count as one text, and others are left out."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = contexts.value.words
@@ -97,9 +98,14 @@ def _occurrences(texts: DataFrame, contexts, parts: int) -> DataFrame:
                 context = np.where(frequent[place] == before, place, len(frequent)).astype(np.uint32)
                 known = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
                 part = (mix(np.where(known, tokens ^ mix(context.astype(np.uint64)), tokens)) % np.uint64(parts)).astype(np.int64)
-                order = np.lexsort((tokens, part))
+                fold = own.column(1).to_numpy().astype(np.int64)
+                docs = np.stack([own.column(0).fill_null(-1).to_numpy(), fold, np.diff(starts)])
+                if by_fold:
+                    docs, text = np.array([[TRAIN, DELETED]] * 3), fold[text]
+                    kept = text != TEST
+                    tokens, text, context, part = tokens[kept], text[kept], context[kept], part[kept]
+                order = np.lexsort((text, tokens, part))
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                docs = np.stack([own.column(0).fill_null(-1).to_numpy(), own.column(1).to_numpy().astype(np.int64), np.diff(starts)])
                 name = int(mix(np.array([np.bitwise_xor.reduce(mix(docs.view(np.uint64).ravel() + np.arange(docs.size, dtype=np.uint64))) ^ tokens.sum()]))[0])
                 for k in range(parts):
                     some = order[cuts[k]:cuts[k + 1]]
@@ -107,8 +113,8 @@ def _occurrences(texts: DataFrame, contexts, parts: int) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([{
                         "batch": np.uint64(name).astype(np.int64).item(), "part": k, "docs": docs.tobytes(), "words": words.tobytes(),
                         "counts": np.diff(np.append(first, len(some))).astype(np.uint32).tobytes(),
-                        "contexts": context[some].tobytes() if len(frequent) >= 65536 else context[some].astype(np.uint16).tobytes(),
-                        "texts": text[some].astype(np.uint32).tobytes()}], schema=_DEALT)
+                        "contexts": context[some].astype(_width(len(frequent))).tobytes(),
+                        "texts": text[some].astype(_width(docs.shape[1])).tobytes()}], schema=_DEALT)
 
     dealt = texts.mapInArrow(deal, "batch long, part int, docs binary, words binary, counts binary, contexts binary, texts binary")
     return dealt.repartition(parts, "part")
@@ -117,19 +123,24 @@ def _occurrences(texts: DataFrame, contexts, parts: int) -> DataFrame:
 _DEALT = pa.schema([("batch", pa.int64()), ("part", pa.int32()), *((n, pa.binary()) for n in ("docs", "words", "counts", "contexts", "texts"))])
 
 
+def _width(most: int) -> type:
+    """The narrowest type for numbers from 0 to ``most``."""
+    return np.uint8 if most < 256 else np.uint16 if most < 65536 else np.uint32
+
+
 class _Part:
     """All occurrences of one part's words, with the counts that the estimates need."""
 
     def __init__(self, rows: pd.DataFrame, contexts: Contexts):
-        size = np.uint32 if len(contexts.words) >= 65536 else np.uint16
         docs = [np.frombuffer(d, np.int64).reshape(3, -1) for d in rows["docs"]]
         words = [np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(c, np.uint32)) for w, c in zip(rows["words"], rows["counts"], strict=True)]
         self.batch = np.repeat(np.arange(len(rows)), [len(w) for w in words])
-        self.text = np.concatenate([np.frombuffer(t, np.uint32) for t in rows["texts"]])
-        self.context = np.concatenate([np.frombuffer(c, size) for c in rows["contexts"]]).astype(np.int64)
+        texts = [np.frombuffer(t, _width(d.shape[1])) for t, d in zip(rows["texts"], docs, strict=True)]
+        self.text = np.concatenate(texts)
+        self.context = np.concatenate([np.frombuffer(c, _width(len(contexts.words))) for c in rows["contexts"]]).astype(np.int64)
         self.docs = docs
         words = np.concatenate(words)
-        self.fold = np.concatenate([d[1][np.frombuffer(t, np.uint32)] for d, t in zip(docs, rows["texts"], strict=True)])
+        self.fold = np.concatenate([d[1][t] for d, t in zip(docs, texts, strict=True)])
         distinct, word = np.unique(words, return_inverse=True)
         _, self.pair = np.unique(word * (len(contexts.words) + 1) + self.context, return_inverse=True)
         self.word, self.contexts = word, contexts
@@ -187,7 +198,7 @@ def score_texts(docs: DataFrame, fold: Column, contexts_most: int = CONTEXTS, id
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), fold.cast("int").alias("fold"), F.col(text_col).alias("text"))
     contexts = spark.sparkContext.broadcast(count_words(texts, contexts_most))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), contexts.value.tokens // 3_000_000 + 1)
-    weights = learn_weights(_occurrences(texts, contexts, parts), contexts)
+    weights = learn_weights(_occurrences(texts, contexts, parts, by_fold=True), contexts)
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         part, c = _Part(rows, contexts.value), contexts.value
