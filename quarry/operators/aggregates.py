@@ -54,11 +54,13 @@ def share_of_total(df: DataFrame, category: Column | str, id_col: str, target: s
     cat = F.col(category) if isinstance(category, str) else category
     per_cat = df.groupBy(cat.alias("_cat")).agg(F.count_distinct(id_col).alias("_n"))
     totals = per_cat.agg(
-        F.sum(F.when(F.col("_cat") == target, F.col("_n")).otherwise(0)).cast("decimal(38,0)").alias("_hit"),
-        F.sum("_n").cast("decimal(38,0)").alias("_all"),
+        F.sum(F.when(F.col("_cat") == target, F.col("_n")).otherwise(0)).cast("decimal(20,0)").alias("_hit"),
+        F.sum("_n").cast("decimal(20,0)").alias("_all"),
     )
-    pct = F.round(F.try_divide(F.col("_hit") * 100, F.col("_all")), scale)
-    return totals.select(F.coalesce(pct, F.lit(0)).alias("share"))
+    # In whole units of the last decimal, so that nothing is rounded twice.
+    units = F.expr(f"(2 * _hit * {100 * 10**scale} + _all) div nullif(2 * _all, 0)")
+    share = (units / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+    return totals.select(F.coalesce(share, F.lit(0)).alias("share"))
 
 
 def weighted_percentiles(values: DataFrame, col: str, ps: Sequence[float]) -> DataFrame:

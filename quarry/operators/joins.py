@@ -38,14 +38,9 @@ def attach_scalars(df: DataFrame, *one_row_dfs: DataFrame) -> DataFrame:
     return out
 
 
-def lookup(df: DataFrame, table: DataFrame, on: Sequence[str] | str, broadcast_small: bool = False) -> DataFrame:
-    """Left join to a dictionary table: a missing key gives nulls.
-
-    ``broadcast_small`` should only be set when the table's size is bounded (for example a
-    table with one row per calendar month); otherwise Spark and AQE pick the strategy.
-    """
-    right = F.broadcast(table) if broadcast_small else table
-    return df.join(right, on, "left")
+def lookup(df: DataFrame, table: DataFrame, on: Sequence[str] | str) -> DataFrame:
+    """Left join to a dictionary table: a missing key gives nulls."""
+    return df.join(table, on, "left")
 
 
 def rows_at_max(df: DataFrame, value: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -101,18 +101,11 @@ def drop_null_columns(df: DataFrame) -> DataFrame:
     return df.select(*[q(c) for c in keep])
 
 
-def drop_footer(df: DataFrame, position: str, n: int = 1, file_col: str | None = None) -> DataFrame:
-    """Remove the last ``n`` rows of each file, by a position column captured at the scan.
-
-    The footer positions are found with a rank filter that Spark plans as a per-task
-    ``WindowGroupLimit``, so only n candidates per file and task reach the shuffle. The result,
-    n rows per file, is broadcast into an anti join.
-    """
+def drop_footer(df: DataFrame, position: str, file_col: str | None = None) -> DataFrame:
+    """Remove the last row of each file, by a position column captured at the scan."""
     keys = [file_col] if file_col else []
-    w = Window.partitionBy(*keys).orderBy(F.col(position).desc())
-    footer = (df.select(*keys, position).withColumn("_r", F.row_number().over(w))
-              .where(F.col("_r") <= n).drop("_r"))
-    return df.join(F.broadcast(footer), [*keys, position], "left_anti")
+    footer = df.groupBy(*keys).agg(F.max(position).alias(position))
+    return df.join(footer, [*keys, position], "left_anti")
 
 
 def validate(df: DataFrame, rules: Sequence[tuple[str, Column]], valid_label: str = "valid",

@@ -29,7 +29,7 @@ def by_visa(arrivals: DataFrame) -> DataFrame:
 def state_with_most_cities(cities: DataFrame, position: str = "position") -> DataFrame:
     """Drop the file's last line, then exact duplicates, then rows without a serial; return the
     state with the most non-null cities (ties: smallest state text, null first)."""
-    body = drop_footer(cities, position, 1).drop(position)
+    body = drop_footer(cities, position).drop(position)
     cleaned = drop_null_rows(deduplicate(body), ["sr_no"])
     counts = cleaned.groupBy("state").agg(F.count("city").cast("bigint").alias("cities"))
     return top_k(counts, [F.col("cities").desc()], 1, [F.col("state").asc_nulls_first()])

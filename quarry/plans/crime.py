@@ -41,25 +41,19 @@ def largest_increase(crimes: DataFrame, year: int = 2021) -> DataFrame:
 
     Groups are (year, crm_cd, crm_cd_desc); a year-``year`` group pairs with every previous-year
     group of the same code, whatever its description. Ties: smallest code, description, then
-    previous count. Empty when nothing pairs. Each code holds one group per description and
-    year, so gathering a code's groups is bounded by its descriptions.
+    previous count. Empty when nothing pairs.
     """
     dated = with_occurred(crimes).withColumn("yr", F.year("occurred"))
     dated = dated.where(F.col("yr").isin(year - 1, year))
     counts = count_distinct_by(dated, ["yr", "crm_cd", "crm_cd_desc"], "dr_no", "reports")
-    # One pass: gather each code's few groups of both years and pair them, instead of joining the
-    # counts with themselves (which would scan and parse the reports twice).
-    per_code = counts.where(F.col("crm_cd").isNotNull()).groupBy("crm_cd").agg(
-        F.collect_list(F.when(F.col("yr") == year, F.struct("crm_cd_desc", "reports"))).alias("_cur"),
-        F.collect_list(F.when(F.col("yr") == year - 1, F.col("reports"))).alias("_prev"))
-    pairs = (per_code.select("crm_cd", F.explode("_cur").alias("_c"), "_prev")
-             .select("crm_cd", "_c", F.explode("_prev").alias("reports_prev")))
-    scored = pairs.select(
-        F.col("crm_cd").cast("int").alias("crm_cd"), F.col("_c.crm_cd_desc").alias("crm_cd_desc"),
-        F.col("reports_prev").cast("bigint").alias("reports_prev"),
-        F.col("_c.reports").cast("bigint").alias("reports"),
-        (F.col("_c.reports") - F.col("reports_prev")).cast("bigint").alias("increase"),
-    )
+    # The best pair of a code is its largest current group (by smallest description) and its smallest previous one.
+    now = F.min(F.when(F.col("yr") == year, F.struct((-F.col("reports")).alias("less"), "crm_cd_desc"))).alias("_now")
+    scored = (counts.where(F.col("crm_cd").isNotNull()).groupBy("crm_cd")
+              .agg(now, F.min(F.when(F.col("yr") == year - 1, F.col("reports"))).alias("_before"))
+              .where("_now is not null and _before is not null").select(
+        F.col("crm_cd").cast("int").alias("crm_cd"), F.col("_now.crm_cd_desc").alias("crm_cd_desc"),
+        F.col("_before").cast("bigint").alias("reports_prev"), (-F.col("_now.less")).cast("bigint").alias("reports"),
+        (-F.col("_now.less") - F.col("_before")).cast("bigint").alias("increase")))
     return top_k(scored, [F.col("increase").desc()], 1,
                  [F.col("crm_cd").asc_nulls_first(), F.col("crm_cd_desc").asc_nulls_first(),
                   F.col("reports_prev").asc_nulls_first()])

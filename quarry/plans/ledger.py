@@ -65,13 +65,15 @@ def counted_postings(txns: DataFrame) -> DataFrame:
 
 def balances(txns: DataFrame) -> DataFrame:
     """Credits minus debits per user (2 decimals, half to even), keeping only the last posting by
-    (page_no, position) for each user and timestamp; the name is the user's last record's."""
-    order = F.struct("page_no", "position")
-    kept = (counted_postings(txns).groupBy("user_id", "txn_ms")
-            .agg(F.max_by("signed", order).alias("signed")))
-    sums = kept.groupBy("user_id").agg(F.sum("signed").alias("_sum"))
-    names = txns.groupBy("user_id").agg(F.max_by("user_name", order).alias("user_name"))
-    return sums.join(names, "user_id", "left").select(
+    (page_no, position) for each user and timestamp; the name is the user's last record's. Records
+    without a user id count as one user."""
+    kind, order = F.lower("txn_type"), F.struct("page_no", "position")
+    counts = kind.isin(*COUNTED_TYPES) & F.col("amount").isNotNull()
+    signed = F.when(kind == "debit", -F.col("amount")).otherwise(F.col("amount"))
+    per_time = txns.groupBy("user_id", "txn_ms").agg(
+        F.max_by(signed, F.when(counts, order)).alias("signed"), F.max(order).alias("last"), F.max_by("user_name", order).alias("user_name"))
+    per_user = per_time.groupBy("user_id").agg(F.sum("signed").alias("_sum"), F.max_by("user_name", "last").alias("user_name"))
+    return per_user.where(F.col("_sum").isNotNull()).select(
         "user_id", "user_name", F.bround(F.col("_sum"), 2).cast(DecimalType(38, 2)).alias("balance"))
 
 

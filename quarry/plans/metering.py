@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import hour_floor, hour_text, is_hex_id, wall_clock_time
 from quarry.operators import reject_summary, top_k, validate
-from quarry.tables import spread, table
+from quarry.tables import table
 
 # The explicit all-string schema of a usage record; ``_corrupt`` flags lines that do not have
 # exactly four fields.
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     rec = rec.withColumnRenamed("timestamp", "event_text")
     rec = rec.select("*", F.inline(F.array(F.struct(wall_clock_time("event_text").alias("event_time")))))
     rules: list[tuple[str, Column]] = [
-        ("bad_width", F.col(line_col).isNotNull() & F.col("_corrupt").isNull()),
+        ("bad_width", (F.coalesce(F.length(line_col), F.lit(0)) > 0) & F.col("_corrupt").isNull()),
         ("bad_event_type", F.length(F.coalesce("event_type", F.lit(""))) == EVENT_TYPE_LENGTH),
         ("test_transaction", F.coalesce(F.col("transaction_id"), F.lit("")) != TEST_TRANSACTION),
         ("bad_customer_id", is_hex_id(F.coalesce("customer_id", F.lit("")))),
@@ -113,13 +113,13 @@ def run_job(lines: DataFrame, out: str) -> None:
     share one validation pass and none recomputes it after an executor loss.
     """
     parsed_path = f"{out.rstrip('/')}/parsed"
-    (parse_lines(spread(lines)).select("customer_id", "event_time", "outcome")
+    (parse_lines(lines).select("customer_id", "event_time", "outcome")
      .write.mode("errorifexists").parquet(parsed_path))
     parsed = lines.sparkSession.read.parquet(parsed_path)
     valid = parsed.where(F.col("outcome") == "valid")
     hourly = (valid.groupBy("customer_id", hour_floor("event_time").alias("hour"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("events")))
-    (hourly.withColumn("day", F.to_date("hour")).write.mode("errorifexists").partitionBy("day")
+    (hourly.withColumn("day", F.to_date("hour")).repartition("day").write.mode("errorifexists").partitionBy("day")
      .parquet(f"{out.rstrip('/')}/hourly"))
     reject_summary(parsed, "outcome").write.mode("errorifexists").parquet(f"{out.rstrip('/')}/rejects")
     stored = lines.sparkSession.read.parquet(f"{out.rstrip('/')}/hourly").drop("day")
@@ -132,19 +132,19 @@ LOOKUP_END = "2021-03-05 09:00:00"
 
 
 def usage_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_counts(spread(table(spark, root, "usage_lines")))
+    return hourly_counts(table(spark, root, "usage_lines"))
 
 
 def usage_reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    return rejects(spread(table(spark, root, "usage_lines")))
+    return rejects(table(spark, root, "usage_lines"))
 
 
 def usage_window_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return lookup_busiest(hourly_counts(spread(table(spark, root, "usage_lines"))), LOOKUP_START, LOOKUP_END)
+    return lookup_busiest(hourly_counts(table(spark, root, "usage_lines")), LOOKUP_START, LOOKUP_END)
 
 
 def usage_customer_documents(spark: SparkSession, root: str) -> DataFrame:
-    return customer_documents(hourly_counts(spread(table(spark, root, "usage_lines"))))
+    return customer_documents(hourly_counts(table(spark, root, "usage_lines")))
 
 
 # Reference SQL (DuckDB) for each query above. A CSV record of exactly four fields is matched by

@@ -58,11 +58,12 @@ def backfill(windows: DataFrame, url: str, out: str | None = None, hour: int = 9
              transport: Transport | None = None) -> DataFrame:
     """Fetch history for every (location, window) row; ``url`` is formatted with the row's columns
     plus ``hour``. Every response is kept; with ``out`` they are stored as JSON partitioned by
-    location."""
+    location, and the stored responses are returned."""
     reqs = windows.withColumn("hour", F.lit(hour)).withColumn(
         "window_start", F.col("window_start").cast("string")).withColumn(
         "window_end", F.col("window_end").cast("string"))
     responses = fetch_json(reqs, url, parallelism=parallelism, transport=transport)
     if out is not None:
         responses.write.mode("errorifexists").partitionBy("location").json(out)
+        return windows.sparkSession.read.schema(responses.schema).json(out)
     return responses

@@ -88,9 +88,8 @@ def with_state_partitions(spark: SparkSession, partitions: int | None, start) ->
 
     A restarted query keeps the count stored in its checkpoint, whatever this setting says.
     """
-    n = partitions or spark.sparkContext.defaultParallelism
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or before))
     try:
         start()
     finally:

@@ -11,6 +11,7 @@ read back from the checkpoint's state store, to the emitted ones.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -42,7 +43,7 @@ def hourly_usage_stream(lines: DataFrame, lateness: str = LATENESS) -> DataFrame
 def run(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS,
         state_partitions: int | None = None) -> None:
     """Process everything available in the streaming ``source`` (then stop), appending closed
-    hours to ``sink``. ``state_partitions`` (default: the cluster's parallelism) fixes the number
+    hours to ``sink``. ``state_partitions`` (default: ``spark.sql.shuffle.partitions``) fixes the number
     of state-store partitions when the checkpoint is first created."""
     stream = hourly_usage_stream(source, lateness)
     writer = (stream.writeStream.outputMode("append").format("parquet").option("path", sink)
@@ -55,7 +56,9 @@ def final_counts(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
     schema = "customer_id string, hour timestamp_ntz, events bigint"
     try:
         emitted = spark.read.schema(schema).parquet(sink)
-    except Exception:
+    except AnalysisException as error:  # no hour has closed yet, so the sink was never written
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         emitted = spark.createDataFrame([], schema)
     state = spark.read.format("statestore").load(checkpoint)
     open_hours = state.select(F.col("key.customer_id").alias("customer_id"),

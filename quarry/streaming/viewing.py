@@ -34,7 +34,7 @@ SESSION_SCHEMA = StructType([
     StructField("received_at", TimestampNTZType()),
     StructField("device", StringType()),
 ])
-LATENESS = "7 days"
+LATENESS = "604800001 milliseconds"  # a session exactly seven days behind is still in time
 
 OUTPUT_SCHEMA = "customer_id long, binge_days long, consecutive_pairs long"
 # Open days as parallel arrays, plus totals of the days already folded in.
@@ -112,7 +112,7 @@ def run(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, late
         state_partitions: int | None = None) -> None:
     """Process everything available in the streaming ``source`` (then stop); each micro-batch's
     updates go to ``<sink>/batch=<id>``, overwritten if a retried batch writes it again.
-    ``state_partitions`` (default: the cluster's parallelism) fixes the number of state-store
+    ``state_partitions`` (default: ``spark.sql.shuffle.partitions``) fixes the number of state-store
     partitions when the checkpoint is first created."""
     stream = binge_summary_stream(source, lateness)
 

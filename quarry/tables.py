@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,29 +11,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream with an explicit schema.
-
-    A table stored as a folder of Parquet files is streamed file by file; a table stored as the
-    single file ``<root>/<name>.parquet`` is picked out of ``root`` with a file-name filter.
-    """
+    """Read table ``name`` as a file stream with an explicit schema, whether it is stored as one
+    file or as a folder of files: the path is a pattern that matches either."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{root.rstrip('/')}/{name}"
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" not in local and os.path.isdir(local):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks (default: the cluster's
-    parallelism) when the scan yields fewer splits, as a few large unsplittable files do.
-
-    Meant for inputs with heavy per-row work (parsing raw text). On input that already has
-    enough splits, as large tables on a cluster do, it changes nothing and adds no shuffle.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

@@ -34,7 +34,7 @@ def test_drop_footer_uses_position(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (9, "total"), (2, "b")], "pos int, v string")
     assert rows(ops.drop_footer(df, "pos"), "v") == [("a",), ("b",), ("c",)]
     files = spark.createDataFrame([("f1", 1), ("f1", 2), ("f2", 1), ("f2", 5)], "f string, pos int")
-    assert rows(ops.drop_footer(files, "pos", 1, "f")) == [("f1", 1), ("f2", 1)]
+    assert rows(ops.drop_footer(files, "pos", "f")) == [("f1", 1), ("f2", 1)]
 
 
 def test_validate_first_failing_rule(spark):
@@ -168,21 +168,15 @@ def test_running_totals_split_over_partitions(spark):
             acc += w
 
 
-def test_binge_summary_sample_days(spark):
-    # Daily session minutes of one viewer, day index -> sessions.
-    days = [[50, 100, 90], [130], [120, 130], [85], [300, 240, 200, 290], [410, 125], [91, 80, 320], [300, 220]]
-    sid = 0
-    recs = []
-    for day, sessions in enumerate(days):
-        for minutes in sessions:
-            sid += 1
-            recs.append((sid, 1, f"2024-01-{day + 1:02d} 10:00:00", minutes))
-    recs.append((1, 1, "2024-01-01 10:00:00", 50))
-    df = spark.createDataFrame(recs, "session_id long, customer_id long, s string, minutes int").withColumn(
+def test_binge_summary_days(spark):
+    # Made-up viewing: day of the month -> minutes of its sessions. Binge days are 2, 3, 5, 6 and 7.
+    days = {1: [99, 300], 2: [100, 100], 3: [110, 150, 160], 4: [240], 5: [105, 115], 6: [180, 100], 7: [101, 103]}
+    sessions = [(day * 10 + i, 1, f"2024-02-{day:02d} 20:00:00", m) for day, own in days.items() for i, m in enumerate(own)]
+    df = spark.createDataFrame([*sessions, sessions[3]], "session_id long, customer_id long, s string, minutes int").withColumn(
         "started_at", F.col("s").cast("timestamp_ntz"))
-    means = {r["day"].day - 1: r["mean_minutes"] for r in viewing.binge_days(df).collect()}
-    assert means == {2: 125.0, 4: 257.5, 5: 267.5, 7: 260.0}
-    assert rows(viewing.binge_summary(df)) == [(1, 4, 1)]
+    means = {r["day"].day: r["mean_minutes"] for r in viewing.binge_days(df).collect()}
+    assert means == {2: 100.0, 3: 140.0, 5: 110.0, 6: 140.0, 7: 102.0}
+    assert rows(viewing.binge_summary(df)) == [(1, 5, 3)]
 
 
 def test_binge_first_day_is_not_a_pair(spark):
