@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.frequent import most_frequent
 from quarry.llm.words import mix, slices, word_hashes
 from quarry.session import stored
 from quarry.tables import table
@@ -73,7 +74,7 @@ def count_words(texts: DataFrame, most: int) -> Contexts:
     counted = stored(texts.mapInArrow(count, "word long, n long, deleted long").groupBy("word").agg(
         F.sum("n").alias("n"), F.sum("deleted").alias("deleted")), "word-counts")
     tokens, deleted, vocabulary = counted.agg(F.sum("n"), F.sum("deleted"), F.count(F.lit(1))).first()
-    top = counted.orderBy(F.desc("n"), "word").limit(most).toPandas()
+    top = most_frequent(counted, most)
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     texts_in, texts_deleted = texts.agg(F.count_if(F.col("fold") != TEST), F.count_if(F.col("fold") == DELETED)).first()
     order = np.argsort(words := np.append(words, START))

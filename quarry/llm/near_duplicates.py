@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.frequent import most_frequent
 from quarry.llm.words import mix, shingle_sets, slices, word_hashes
 from quarry.session import stored
 from quarry.tables import table
@@ -166,7 +167,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     described = stored(texts.mapInArrow(describe, "doc_id long, key long, n long, sketch binary"), "shingle-sets")
     counted = texts.mapInArrow(count_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     # Any order of shingles gives the same links, so a fixed limit here only bounds memory.
-    top = counted.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(FREQUENT_MOST).toPandas()
+    top = most_frequent(stored(counted.where(F.col("n") >= FREQUENT), "frequent-shingles"), FREQUENT_MOST)
     frequent = docs.sparkSession.sparkContext.broadcast(np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
