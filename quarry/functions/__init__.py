@@ -37,11 +37,6 @@ def token_int(c: Column | str, sep: str, i: int) -> Column:
     return token(c, sep, i).try_cast("int")
 
 
-def slice_text(c: Column | str, start: int, length: int) -> Column:
-    """Fixed-offset slice, 0-based ``start``."""
-    return F.substring(_col(c), start + 1, length)
-
-
 def is_hex_id(c: Column | str) -> Column:
     """True for exactly 32 lower-case hexadecimal digits (case matters)."""
     return _col(c).rlike(HEX_ID_PATTERN)
@@ -178,11 +173,6 @@ def array_stats(c: Column | str) -> Column:
     )
 
 
-def json_fields(c: Column | str, schema: DataType | str) -> Column:
-    """Parse JSON text into a struct; malformed text gives null."""
-    return F.from_json(_col(c), schema, {"mode": "PERMISSIVE"})
-
-
 def bucketize(c: Column | str, ranges: Iterable[tuple[str, object, object]], otherwise: object = None) -> Column:
     """Label inclusive ``(label, low, high)`` ranges; values outside every range, or null, get ``otherwise``."""
     value = _col(c)

@@ -28,10 +28,6 @@ def count_distinct_by(df: DataFrame, keys: Keys, col: str, name: str = "distinct
     return df.groupBy(*keys).agg(F.count_distinct(col).cast("bigint").alias(name))
 
 
-def sum_by(df: DataFrame, keys: Keys, col: str, name: str = "total") -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(col).alias(name))
-
-
 def mean_by(df: DataFrame, keys: Keys, col: str, scale: int | None = None, half_even: bool = False,
             name: str = "mean") -> DataFrame:
     """Mean per group, optionally rounded half up (``round``) or half to even (``bround``)."""
@@ -67,15 +63,15 @@ def weighted_percentiles(values: DataFrame, col: str, ps: Sequence[float]) -> Da
     """Exact percentiles with linear interpolation (the value at 0-based rank ``p * (n - 1)``,
     interpolated between its neighbours), as one row with the array column ``_p``.
 
-    Values are grouped into a (value, frequency) histogram, whose running counts are computed
-    over range partitions (``running_totals``); each wanted rank is then picked out by a plain
+    Values are grouped into a (value, frequency) histogram, whose running counts come from
+    ``running_totals``; each wanted rank is then picked out by a plain
     aggregate. No step holds all values, or all distinct values, in one task.
     """
     from quarry.operators.windows import running_totals
 
     hist = values.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(
         F.count(F.lit(1)).alias("_freq"))
-    ranked = running_totals(hist, [], [F.col("_v").asc()], "_freq", before="_before", total="_n")
+    ranked = running_totals(hist, "_v", "_freq", total="_n")
 
     def value_at(rank: Column) -> Column:
         inside = (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_freq"))
@@ -108,16 +104,6 @@ def extremes_by(df: DataFrame, keys: Keys, value: str, arg: str) -> DataFrame:
     )
 
 
-def latest_by(df: DataFrame, keys: Keys, order: Sequence[str], value: Column | str, name: str = "latest") -> DataFrame:
-    """Last write wins: per group, ``value`` of the row with the largest ``order`` tuple."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.max_by(v, F.struct(*[F.col(o) for o in order])).alias(name))
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def time_bucket_counts(df: DataFrame, keys: Keys, ts: str, unit: str, distinct: str | None = None,
                        bucket: str = "bucket", name: str = "count") -> DataFrame:
     """Counts per key and time bucket (``hour``, ``day``, or ``week`` starting Monday)."""

@@ -38,11 +38,6 @@ def attach_scalars(df: DataFrame, *one_row_dfs: DataFrame) -> DataFrame:
     return out
 
 
-def lookup(df: DataFrame, table: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Left join to a dictionary table: a missing key gives nulls."""
-    return df.join(table, on, "left")
-
-
 def rows_at_max(df: DataFrame, value: str) -> DataFrame:
     """Every row whose ``value`` equals the global maximum (semi join to the one-row max)."""
     top = df.agg(F.max(value).alias("_max"))

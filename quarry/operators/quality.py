@@ -17,18 +17,6 @@ def q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def conform(df: DataFrame, rename: Mapping[str, str] | None = None, drop: Sequence[str] = (),
-            derive: Mapping[str, Column] | None = None) -> DataFrame:
-    """Derive, rename and drop columns in one projection."""
-    if derive:
-        df = df.withColumns(dict(derive))
-    if rename:
-        df = df.withColumnsRenamed(dict(rename))
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows holding a null in any listed column (all columns by default)."""
     return df.na.drop(how="any", subset=list(subset) if subset else None)

@@ -1,21 +1,19 @@
 """Window operators: top-n per group, deltas, skipping first periods, running thresholds,
 sequence numbers and consecutive runs.
 
-Windows here run over *aggregated* inputs (one row per group and period). Running sums over
-raw or unbounded inputs (``running_totals``, used to number rows within a group, walk sorted
-values and select percentile ranks) cut the sort order into range partitions, so a group holding
-a large share of the rows never lands in a single task.
+Windows here run over *aggregated* inputs (one row per group and period). Running sums over sorted
+values (``running_totals``) go by blocks of values, and rows are numbered within groups
+(``sequence_in_group``) by range partitions, so neither gathers a large group in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import stored
 
 Keys = Sequence[Column | str]
 
@@ -59,48 +57,25 @@ def skip_first_periods(df: DataFrame, keys: Keys, period: str, n: int, rank_col:
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) > n)
 
 
-def running_totals(df: DataFrame, keys: Keys, order: Sequence[Column], weight: Column | str,
-                   before: str = "_before", total: str = "_total", partitions: int | None = None) -> DataFrame:
-    """Per row: the sum of ``weight`` over the rows of its group (``keys``) that come earlier in
-    ``order`` (``before``), and the group's whole sum (``total``).
+def running_totals(bins: DataFrame, value: str, weight: Column | str, before: str = "_before", total: str = "_total",
+                   width: int = 1000) -> DataFrame:
+    """``bins`` with the sum of ``weight`` over the rows of smaller ``value`` (``before``) and over all rows (``total``).
 
-    Computed without gathering any group in one task: the rows are range-partitioned on
-    (keys, order), so each partition holds a contiguous stretch of the sort order and a large
-    group is cut across many partitions. Sums run inside each (partition, group) piece; one small
-    table with a row per piece supplies the offsets of the earlier pieces. Rows that tie on
-    (keys, order) are summed in an arbitrary but consistent order. The partitioned rows are
-    checkpointed (reliably, under ``spark.checkpoint.dir``) before they are used twice.
+    ``bins`` has one row per value, like a histogram. Sums run inside blocks of ``width`` neighbouring
+    values, and each block adds what the blocks below it hold. That comes from a table with a row per
+    block, so one task only ever sorts one block's values, or the blocks: choose ``width`` near the
+    square root of the range of values. ``value`` must not be null.
     """
-    k = _cols(keys)
-    key_names = [f"_rk{i}" for i in range(len(k))]
-    w_val = F.col(weight) if isinstance(weight, str) else weight
-    staged = df.select("*", *[c.alias(nm) for c, nm in zip(k, key_names)], w_val.alias("_w"))
-    sort = [*[F.col(nm).asc_nulls_first() for nm in key_names], *order]
-    # Without an explicit count, adaptive execution may merge neighbouring ranges of small inputs;
-    # merged ranges stay contiguous, and the ids are taken after merging.
-    ranged = staged.repartitionByRange(partitions, *sort) if partitions else staged.repartitionByRange(*sort)
-    # The partition id must mean the same range in both uses below. Range boundaries come from a
-    # sample whose order can differ between recomputations, so the tagged rows are written once
-    # to the session's checkpoint folder (shared storage on a cluster) and read from there.
-    checkpoint_root(df.sparkSession)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = tagged.checkpoint(eager=True)
-    tagged.unpersist()
-    w_local = Window.partitionBy("_pid", *key_names).orderBy(*order)
-    local = (ranged.withColumn("_local", F.coalesce(F.sum("_w").over(
-        w_local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .withColumn("_piece", F.sum("_w").over(Window.partitionBy("_pid", *key_names))))
-    pieces = local.groupBy("_pid", *key_names).agg(F.max("_piece").alias("_piece"))
-    w_off = Window.partitionBy(*key_names).orderBy("_pid")
-    offsets = pieces.select(
-        *[F.col(nm).alias(f"_o{nm}") for nm in key_names], F.col("_pid").alias("_opid"),
-        F.coalesce(F.sum("_piece").over(w_off.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.sum("_piece").over(Window.partitionBy(*key_names)).alias("_gtotal"))
-    cond = [local["_pid"] == offsets["_opid"]] + [local[nm].eqNullSafe(offsets[f"_o{nm}"]) for nm in key_names]
-    joined = local.join(offsets, cond, "inner")
-    return (joined.withColumn(before, F.col("_local") + F.col("_offset")).withColumn(total, F.col("_gtotal"))
-            .drop(*key_names, "_w", "_pid", "_local", "_piece", "_offset", "_gtotal", "_opid",
-                  *[f"_o{nm}" for nm in key_names]))
+    staged = bins.withColumn("_w", F.col(weight) if isinstance(weight, str) else weight).withColumn(
+        "_block", F.floor(F.col(value) / width))
+    blocks = staged.groupBy("_block").agg(F.sum("_w").alias("_sum"))
+    below = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(F.col("_block").alias("_offset_block"), F.coalesce(F.sum("_sum").over(below), F.lit(0)).alias("_offset"),
+                            F.sum("_sum").over(Window.partitionBy()).alias(total))
+    inside = Window.partitionBy("_block").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    joined = staged.join(offsets, staged["_block"] == offsets["_offset_block"])
+    return (joined.withColumn(before, F.coalesce(F.sum("_w").over(inside), F.lit(0)) + F.col("_offset"))
+            .drop("_w", "_block", "_offset_block", "_offset"))
 
 
 def _threshold_take(before: Column, value: Column, count: Column, threshold: float) -> Column:
@@ -116,7 +91,7 @@ def rows_to_threshold_both(values: DataFrame, value: str, threshold: float) -> D
     does), as one row with ``rows_desc`` and ``rows_asc``.
 
     Rows are grouped by value into (value, count) bins; one ascending running sum over the bins
-    (``running_totals``, spread over range partitions) gives both directions, since the sum
+    (``running_totals``) gives both directions, since the sum
     before a bin in descending order is the total minus the bin and everything before it in
     ascending order. A bin of n rows of value d, with p already summed before it, contributes
     ``min(n, ceil((threshold - p) / d))`` while ``p < threshold`` (n when d is 0).
@@ -124,7 +99,7 @@ def rows_to_threshold_both(values: DataFrame, value: str, threshold: float) -> D
     bins = (values.where(F.col(value).isNotNull() & (F.col(value) >= 0))
             .groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
     mass = F.col("_v") * F.col("_n")
-    staged = running_totals(bins, [], [F.col("_v").asc()], mass, before="_before", total="_all")
+    staged = running_totals(bins, "_v", mass, total="_all")
     before_desc = F.col("_all") - F.col("_before") - mass
     return staged.agg(
         F.coalesce(F.sum(_threshold_take(before_desc, F.col("_v"), F.col("_n"), threshold)), F.lit(0))
@@ -143,20 +118,28 @@ def rows_to_threshold(values: DataFrame, value: str, threshold: float, descendin
 def sequence_in_group(df: DataFrame, keys: Keys, order: Sequence[str], name: str = "seq",
                       size_name: str = "group_size") -> DataFrame:
     """Number rows 1, 2, ... within each group by ``order`` (ascending, nulls first) and attach
-    the group size. Rows equal in every column take consecutive numbers in either order.
+    the group size. Rows that tie take consecutive numbers in the order in which they are read.
 
-    Exact copies are first collapsed to one row with a count, so a group of copies costs one row.
-    The distinct rows are numbered with ``running_totals`` (range partitions, no group gathered
-    in one task), and each copy count is expanded back into its consecutive numbers.
+    The rows are range-partitioned and sorted once, so a group of any size is cut over many tasks, ties
+    and exact copies included. Each row gets a rising id and is stored with it under the checkpoint
+    folder. Its number is its id less the first id of its piece (one group in one partition), plus the
+    rows in the group's earlier pieces. ``df`` should read its rows in a fixed order, as file scans do.
     """
-    cols = df.columns
-    copies = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
-    sort = [F.col(o).asc_nulls_first() for o in order] + [F.col(f"`{c}`").asc_nulls_first() for c in cols
-                                                         if c not in order]
-    numbered = running_totals(copies, keys, sort, "_copies", before="_before", total=size_name)
-    first = F.col("_before") + 1
-    return (numbered.withColumn(name, F.explode(F.sequence(first, F.col("_before") + F.col("_copies"))))
-            .drop("_before", "_copies"))
+    names = [f"_k{i}" for i in range(len(keys))]
+    staged = df.select("*", *[c.alias(k) for c, k in zip(_cols(keys), names)], F.monotonically_increasing_id().alias("_read"))
+    sort = [*[F.col(c).asc_nulls_first() for c in [*names, *order]], F.col("_read")]
+    ranged = staged.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    tagged = stored(ranged.withColumn("_id", F.monotonically_increasing_id()).drop("_read"), "sequence")
+    tagged = tagged.withColumn("_part", F.shiftright("_id", 33))  # the partition is in the id's upper bits
+    pieces = tagged.groupBy("_part", *names).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*names)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select(F.col("_part").alias("_of_part"), *[F.col(k).alias(f"_of{k}") for k in names],
+                           (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+                           F.sum("_rows").over(group).alias(size_name))
+    same = [tagged["_part"] == starts["_of_part"], *[tagged[k].eqNullSafe(starts[f"_of{k}"]) for k in names]]
+    return (tagged.join(starts, same).withColumn(name, F.col("_id") + F.col("_shift"))
+            .drop("_id", "_part", "_of_part", "_shift", *names, *[f"_of{k}" for k in names]))
 
 
 def consecutive_pairs(df: DataFrame, keys: Keys, period: str, flag: str, name: str = "consecutive_pairs") -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DecimalType, LongType, StringType, StructField, StructType)
 
 from quarry.functions import parse_money
-from quarry.tables import table
+from quarry.session import new_folder
+from quarry.tables import store, table
 
 RECORD_SCHEMA = StructType([
     StructField("id", LongType()),
@@ -91,20 +92,24 @@ def duplicate_postings(txns: DataFrame) -> DataFrame:
             .where(F.col("records") > 1))
 
 
-def write_transactions(pages: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    transactions(pages).drop("amount_text").write.mode(mode).parquet(path)
+def write_transactions(pages: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store the typed transactions as Parquet and return them."""
+    return store(transactions(pages).drop("amount_text"), path, mode)
 
 
-def write_balances(pages: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    balances(transactions(pages)).write.mode(mode).parquet(path)
+def write_balances(pages: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store the balances per user as Parquet and return them."""
+    return store(balances(transactions(pages)), path, mode)
 
 
 def ledger_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return transactions(table(spark, root, "ledger_pages")).drop("amount_text")
+    """The typed transactions, stored in a new folder under the checkpoint root."""
+    return write_transactions(table(spark, root, "ledger_pages"), new_folder(spark, "transactions"))
 
 
 def ledger_balances(spark: SparkSession, root: str) -> DataFrame:
-    return balances(transactions(table(spark, root, "ledger_pages")))
+    """The balances per user, stored in a new folder under the checkpoint root."""
+    return write_balances(table(spark, root, "ledger_pages"), new_folder(spark, "balances"))
 
 
 def ledger_unparsed_amounts(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import (approx_percentiles, deduplicate, drop_null_columns, duplicate_summary, null_profile,
                               rows_to_threshold_both, share_of_total, weighted_percentiles)
+from quarry.session import stored
 from quarry.tables import table
 
 ELITE_MILES = 75000
@@ -114,7 +115,10 @@ def member_null_profile_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_duplicate_summary_query(spark: SparkSession, root: str) -> DataFrame:
-    return deduplicated_members(table(spark, root, "loyalty_members"))[0]
+    """The row counts; the table without duplicates is stored in a new folder under the checkpoint root."""
+    summary, members = deduplicated_members(table(spark, root, "loyalty_members"))
+    stored(members, "members")
+    return summary
 
 
 def member_drop_null_columns_query(spark: SparkSession, root: str) -> DataFrame:

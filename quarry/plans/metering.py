@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions import hour_floor, hour_text, is_hex_id, wall_clock_time
 from quarry.operators import reject_summary, top_k, validate
-from quarry.tables import table
+from quarry.session import new_folder
+from quarry.tables import store, table
 
 # The explicit all-string schema of a usage record; ``_corrupt`` flags lines that do not have
 # exactly four fields.
@@ -105,25 +106,31 @@ def customer_documents(hourly: DataFrame) -> DataFrame:
     return per_customer.select("customer_id", doc.alias("document"))
 
 
-def run_job(lines: DataFrame, out: str) -> None:
+def write_documents(hourly: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the customers' documents as text, one per line, and return them as stored."""
+    customer_documents(hourly).select("document").write.mode(mode).text(path)
+    lines = hourly.sparkSession.read.text(path)
+    return lines.select(F.json_object_keys("value")[0].alias("customer_id"), F.col("value").alias("document"))
+
+
+def run_job(lines: DataFrame, out: str) -> DataFrame:
     """The whole metering job: writes ``<out>/hourly`` (Parquet, partitioned by day),
-    ``<out>/rejects`` (Parquet) and ``<out>/documents`` (text, one JSON document per line).
+    ``<out>/rejects`` (Parquet) and ``<out>/documents`` (text, one JSON document per line), and
+    returns the stored hourly counts.
 
     The parsed lines are written once to ``<out>/parsed`` and read back, so the three outputs
     share one validation pass and none recomputes it after an executor loss.
     """
-    parsed_path = f"{out.rstrip('/')}/parsed"
-    (parse_lines(lines).select("customer_id", "event_time", "outcome")
-     .write.mode("errorifexists").parquet(parsed_path))
-    parsed = lines.sparkSession.read.parquet(parsed_path)
+    out = out.rstrip("/")
+    parsed = store(parse_lines(lines).select("customer_id", "event_time", "outcome"), f"{out}/parsed")
     valid = parsed.where(F.col("outcome") == "valid")
     hourly = (valid.groupBy("customer_id", hour_floor("event_time").alias("hour"))
-              .agg(F.count(F.lit(1)).cast("bigint").alias("events")))
-    (hourly.withColumn("day", F.to_date("hour")).repartition("day").write.mode("errorifexists").partitionBy("day")
-     .parquet(f"{out.rstrip('/')}/hourly"))
-    reject_summary(parsed, "outcome").write.mode("errorifexists").parquet(f"{out.rstrip('/')}/rejects")
-    stored = lines.sparkSession.read.parquet(f"{out.rstrip('/')}/hourly").drop("day")
-    customer_documents(stored).select("document").write.mode("errorifexists").text(f"{out.rstrip('/')}/documents")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("events"))).withColumn("day", F.to_date("hour"))
+    hourly.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(f"{out}/hourly")
+    store(reject_summary(parsed, "outcome"), f"{out}/rejects")
+    stored = lines.sparkSession.read.schema(hourly.schema).parquet(f"{out}/hourly").drop("day")
+    write_documents(stored, f"{out}/documents")
+    return stored
 
 
 # Parameters of the reference lookup: the busiest customer between these two times.
@@ -132,7 +139,8 @@ LOOKUP_END = "2021-03-05 09:00:00"
 
 
 def usage_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_counts(table(spark, root, "usage_lines"))
+    """The hourly counts of the whole job, stored in a new folder under the checkpoint root."""
+    return run_job(table(spark, root, "usage_lines"), new_folder(spark, "metering"))
 
 
 def usage_reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +152,8 @@ def usage_window_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_customer_documents(spark: SparkSession, root: str) -> DataFrame:
-    return customer_documents(hourly_counts(table(spark, root, "usage_lines")))
+    """The customers' documents, stored as text in a new folder under the checkpoint root."""
+    return write_documents(hourly_counts(table(spark, root, "usage_lines")), new_folder(spark, "documents"))
 
 
 # Reference SQL (DuckDB) for each query above. A CSV record of exactly four fields is matched by

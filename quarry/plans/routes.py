@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import clock_text, week_start, weekday_abbrev
-from quarry.operators import exclude_keys, skip_first_periods
+from quarry.operators import exclude_keys, skip_first_periods, time_bucket_counts
+from quarry.session import new_folder
 from quarry.tables import table
 
 ROUTE = ["departure_airport", "arrival_airport"]
@@ -20,8 +21,7 @@ ROUTE = ["departure_airport", "arrival_airport"]
 
 def weekly_counts(flights: DataFrame) -> DataFrame:
     """Distinct flights per route and Monday-based week (all years)."""
-    return (flights.groupBy(*ROUTE, week_start("actual_departure_datetime").alias("week_start"))
-            .agg(F.count_distinct("flight_id").cast("bigint").alias("flights")))
+    return time_bucket_counts(flights, ROUTE, "actual_departure_datetime", "week", "flight_id", "week_start", "flights")
 
 
 def twice_daily(flights: DataFrame) -> DataFrame:
@@ -79,8 +79,12 @@ def export_rows(flights: DataFrame, year: int = 2022) -> DataFrame:
     )
 
 
-def write_export(flights: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the export as headerless CSV; fails if ``path`` already exists.
+# Values are written as they are, so that reading the file gives them back.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
+def write_export(flights: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write the export as headerless CSV and return the stored rows; fails if ``path`` already exists.
 
     ``single_file`` gathers the output into one part file and should only be used when the
     export is known to be small.
@@ -88,7 +92,8 @@ def write_export(flights: DataFrame, path: str, single_file: bool = False) -> No
     rows = export_rows(flights)
     if single_file:
         rows = rows.coalesce(1)
-    rows.write.mode("errorifexists").option("header", False).csv(path)
+    rows.write.mode("errorifexists").options(header=False, **CSV_OPTIONS).csv(path)
+    return flights.sparkSession.read.schema(rows.schema).options(header=False, **CSV_OPTIONS).csv(path)
 
 
 def schedule(flights: DataFrame) -> DataFrame:
@@ -122,7 +127,8 @@ def route_blocked_routes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_export(spark: SparkSession, root: str) -> DataFrame:
-    return export_rows(table(spark, root, "flight_legs"))
+    """The schedule export, stored in a new folder under the checkpoint root."""
+    return write_export(table(spark, root, "flight_legs"), new_folder(spark, "schedule"))
 
 
 def route_schedule(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import (conditional_counts, deduplicate, drop_null_rows, duplicate_summary, lag_delta,
-                              top_k, union_all)
-from quarry.tables import table
+                              mean_by, top_k, union_all)
+from quarry.session import new_folder
+from quarry.tables import store, table
 
 TRADE_COLUMNS = ["trade_id", "stock_symbol", "trade_type", "trade_date", "trade_time", "trade_price",
                  "trade_volume", "trade_currency", "trade_fee", "trade_notes"]
@@ -25,8 +26,7 @@ def clean(trades: DataFrame) -> DataFrame:
 
 def mean_price(trades: DataFrame) -> DataFrame:
     """Mean price per symbol, rounded half up to a whole number."""
-    return (clean(trades).groupBy("stock_symbol")
-            .agg(F.round(F.avg("trade_price"), 0).cast("double").alias("avg_price")))
+    return mean_by(clean(trades), ["stock_symbol"], "trade_price", 0, name="avg_price")
 
 
 def busiest_symbol(trades: DataFrame) -> DataFrame:
@@ -58,13 +58,14 @@ def most_sold_and_bought(trades: DataFrame, buy: str = "buy", sell: str = "sold"
     return union_all(sold, bought, labels=["most_sold", "most_bought"], label_col="description")
 
 
-def write_cleaned(trades: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store the cleaned trade table as Parquet."""
-    clean(trades).write.mode(mode).parquet(path)
+def write_cleaned(trades: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store the cleaned trade table as Parquet and return it."""
+    return store(clean(trades), path, mode)
 
 
 def trade_cleaning(spark: SparkSession, root: str) -> DataFrame:
-    return clean(table(spark, root, "trade_log"))
+    """The cleaned trades, stored in a new folder under the checkpoint root."""
+    return write_cleaned(table(spark, root, "trade_log"), new_folder(spark, "trades"))
 
 
 def trade_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:

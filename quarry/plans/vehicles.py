@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import count_by, lag_delta, top_k, top_n_per_group
+from quarry.session import new_folder
 from quarry.sources.files import read_positional
-from quarry.tables import table
+from quarry.tables import store, table
 
 # Output column -> field name in the export's metadata.
 REGISTRATION_FIELDS = {
@@ -33,9 +34,9 @@ def registrations(exports: DataFrame) -> DataFrame:
     return read_positional(exports, REGISTRATION_FIELDS)
 
 
-def write_registrations(exports: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store the typed registrations table as Parquet."""
-    registrations(exports).write.mode(mode).parquet(path)
+def write_registrations(exports: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store the typed registrations table as Parquet and return it."""
+    return store(registrations(exports), path, mode)
 
 
 def count_by_model(regs: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def fastest_growing(regs: DataFrame, years: Sequence[str] = ("2021", "2022")) ->
 
 
 def ev_registrations_load(spark: SparkSession, root: str) -> DataFrame:
-    return registrations(table(spark, root, "ev_snapshots"))
+    """The typed registrations, stored in a new folder under the checkpoint root."""
+    return write_registrations(table(spark, root, "ev_snapshots"), new_folder(spark, "registrations"))
 
 
 def ev_count_by_model(spark: SparkSession, root: str) -> DataFrame:

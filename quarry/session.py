@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.tables import store
+
 # Settings every job relies on: UTC wall clock, ANSI semantics (bad casts raise unless try_*
 # is used), adaptive execution so shuffle partitions coalesce and skewed joins split at run time.
 DEFAULT_CONF = {
@@ -68,9 +70,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back, so later steps
     neither repeat its work nor depend on executors that held it."""
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return store(df, new_folder(df.sparkSession, purpose))
 
 
 def ship_by_value(*modules) -> None:

@@ -53,11 +53,3 @@ def fetch_json(requests_df: DataFrame, url: str, parallelism: int = 8, timeout:
             yield out
 
     return requests_df.repartition(parallelism).mapInPandas(run, schema)
-
-
-def response_rows(responses: DataFrame, body_schema, field: str = "data") -> DataFrame:
-    """Parse stored response bodies and explode their record array."""
-    parsed = responses.withColumn("_b", F.from_json("body", body_schema))
-    keep = [c for c in responses.columns if c not in ("body",)]
-    return parsed.select(*keep, F.posexplode(F.col(f"_b.{field}")).alias("position", "_rec")).select(
-        *keep, "position", "_rec.*")

@@ -52,13 +52,9 @@ def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState,
     else:
         open_days, fb, fp, lfd, lfb = {}, 0, 0, None, False
     for pdf in batches:
-        for day, minutes in zip(pdf["day"], pdf["minutes"]):
-            d, m = int(day), int(minutes)
-            if d in open_days:
-                open_days[d][0] += 1
-                open_days[d][1] = min(open_days[d][1], m)
-            else:
-                open_days[d] = [1, m]
+        for d, n, m in pdf.groupby("day")["minutes"].agg(["size", "min"]).itertuples():
+            before, shortest = open_days.get(d, (0, m))
+            open_days[int(d)] = [before + int(n), min(shortest, int(m))]
 
     def is_binge(d: int) -> bool:
         c, m = open_days[d]

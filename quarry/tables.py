@@ -17,3 +17,9 @@ def table_stream(spark: SparkSession, root: str, name: str, schema, max_files_pe
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+
+
+def store(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet and return the stored rows, so that using them doesn't repeat its work."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

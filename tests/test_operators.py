@@ -156,16 +156,17 @@ def test_sequence_in_group_matches_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_running_totals_split_over_partitions(spark):
-    df = spark.createDataFrame([(k % 3, i, i % 5) for k, i in enumerate(range(300))], "g int, o int, w int")
-    out = ops.running_totals(df, ["g"], [F.col("o").asc()], "w", partitions=9)
-    got = {(r["g"], r["o"]): (r["_before"], r["_total"]) for r in out.collect()}
-    for g in range(3):
-        rows_g = sorted((o, w) for gg, o, w in [(k % 3, i, i % 5) for k, i in enumerate(range(300))] if gg == g)
-        total, acc = sum(w for _, w in rows_g), 0
-        for o, w in rows_g:
-            assert got[(g, o)] == (acc, total)
-            acc += w
+def test_running_totals_over_blocks(spark):
+    values = [-2500, -1001, -1000, -1, 0, 1, 999, 1000, 1001, 5000, 123456]
+    df = spark.createDataFrame([(v, i + 1) for i, v in enumerate(values)], "v int, w int").repartition(3)
+    got = [tuple(r) for r in ops.running_totals(df, "v", "w").orderBy("v").select("v", "w", "_before", "_total").collect()]
+    assert got == [(v, i + 1, i * (i + 1) // 2, 66) for i, v in enumerate(values)]
+
+
+def test_attach_scalars(spark):
+    df = spark.createDataFrame([(1,), (4,)], "x int")
+    out = ops.attach_scalars(df, df.agg(F.max("x").alias("most")), df.agg(F.count("x").alias("n")))
+    assert rows(out, "x", "most", "n") == [(1, 4, 2), (4, 4, 2)]
 
 
 def test_binge_summary_days(spark):
