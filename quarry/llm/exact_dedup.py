@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import stored
@@ -35,6 +35,11 @@ def one_spaced(text: bytes) -> bytes:
     return b" " * text[:1].isspace() + b" ".join(words) + b" " * text[-1:].isspace()
 
 
+def text_digest(text: Column) -> Column:
+    """The ``digest`` that ``exact_duplicates`` gives a text; null is empty."""
+    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of each text. A block that this task has seen before carries no bytes, but points to
     the earlier one; so of a large group of copies each task sends on one."""

@@ -126,13 +126,14 @@ def fingerprint_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: s
     bounds = sorted(set(texts.select("doc_id").approxQuantile("doc_id", [k / runs for k in range(1, runs)], 0.2 / runs)))
     run = F.coalesce(F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]), lambda b: b <= F.col("doc_id"))), F.lit(0)) \
         if bounds else F.lit(0)
+    place = F.coalesce("doc_id", F.lit(-2**63))
     texts = texts.withColumn("run", F.greatest(run, F.lit(0)))
-    firsts = sorted((r["run"], r["first"]) for r in texts.groupBy("run").agg(F.min("doc_id").alias("first")).collect())
+    firsts = sorted((r["run"], r["first"]) for r in texts.groupBy("run").agg(F.min(place).alias("first")).collect())
     # The run before, for the first id of each run; the smallest id also follows the last run.
-    before = {first: earlier for (_, first), (earlier, _) in zip(firsts, firsts[-1:] + firsts[:-1], strict=True) if first is not None}
+    before = {first: earlier for (_, first), (earlier, _) in zip(firsts, firsts[-1:] + firsts[:-1], strict=True)}
     also = F.lit(None).cast("int")
     if before:
-        also = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("doc_id")]
+        also = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[place]
     rows = texts.withColumn("to", F.explode(F.array(F.struct(F.col("run").alias("run"), F.lit(False).alias("extra")),
                                                     F.struct(also.alias("run"), F.lit(True).alias("extra")))))
     rows = rows.where("to.run is not null").select("to.run", "to.extra", "doc_id", "text")

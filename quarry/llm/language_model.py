@@ -30,6 +30,7 @@ from quarry.tables import table
 CONTEXTS = 65_000
 END, START = np.uint64(1), np.uint64(2)  # not the hash of any word in practice
 TRAIN, DELETED, TEST = 0, 1, 2
+NO_ID = -2**63  # stands for a null id in packed rows
 _SLICE = 16 << 20
 
 
@@ -100,7 +101,7 @@ def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False)
                 known = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
                 part = (mix(np.where(known, tokens ^ mix(context.astype(np.uint64)), tokens)) % np.uint64(parts)).astype(np.int64)
                 fold = own.column(1).to_numpy().astype(np.int64)
-                docs = np.stack([own.column(0).fill_null(-1).to_numpy(), fold, np.diff(starts)])
+                docs = np.stack([own.column(0).fill_null(NO_ID).to_numpy(), fold, np.diff(starts)])
                 if by_fold:
                     docs, text = np.array([[TRAIN, DELETED]] * 3), fold[text]
                     kept = text != TEST
@@ -218,7 +219,9 @@ def score_texts(docs: DataFrame, fold: Column, contexts_most: int = CONTEXTS, id
             raise ValueError("a batch of texts changed between attempts of a task; store the input first")
         docs = np.frombuffer(rows["docs"].iloc[0], np.int64).reshape(3, -1)
         sums = sum(np.frombuffer(s, float).reshape(3, -1) for s in rows["sums"]) / (len(rows) // parts)
-        found = pd.DataFrame({"doc_id": docs[0], "fold": docs[1].astype(np.int32), "n_tokens": docs[2], "n_known": sums[2].round().astype(np.int64),
+        ids = pd.array(docs[0], "Int64")
+        ids[docs[0] == NO_ID] = pd.NA
+        found = pd.DataFrame({"doc_id": ids, "fold": docs[1].astype(np.int32), "n_tokens": docs[2], "n_known": sums[2].round().astype(np.int64),
                               "train_tokens": contexts.value.tokens, "base_score": sums[1], "score": sums[0]})
         return pd.concat([found] * (len(rows) // parts))
 

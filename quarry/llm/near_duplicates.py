@@ -43,10 +43,11 @@ def _key(shingles: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(shingles + np.uint64(len(shingles)))).view(np.int64)) if len(shingles) else 0
 
 
-def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows of ``batch`` with the shingle sets of their texts."""
     for a, b in slices(batch.column(1)):
         part = batch.slice(a, b - a)
-        yield part.column(0), shingle_sets(*word_hashes(part.column(1)), words)
+        yield part, shingle_sets(*word_hashes(part.column(1)), words)
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
@@ -140,8 +141,8 @@ def _blocked(members: DataFrame, region: str, key: str) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it
-    reaches by links.
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id it
+    reaches by links, and ``text_hash``, Spark's xxhash64 of the text, which tells rows with one id apart.
 
     A document's set has its distinct shingles of ``words`` lower-cased words; with fewer words, the
     whole sequence is the one shingle. Two documents are linked when their sets have at least ``percent``
@@ -149,13 +150,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     rows are equal in all columns of the result; a row without an id belongs to its component but never
     names it unless no member has an id. An empty table gives no rows; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("text_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, sets in _sets(batch, words):
-                yield pa.RecordBatch.from_arrays([ids, pa.array([_key(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
-                                                  pa.array(map(parity_sketch, sets), pa.binary())], ["doc_id", "key", "n", "sketch"])
+            for part, sets in _sets(batch, words):
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), part.column(2), pa.array([_key(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()),
+                    pa.array(map(parity_sketch, sets), pa.binary())], ["doc_id", "text_hash", "key", "n", "sketch"])
 
     def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +167,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                 found, times = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found[times > 1].view(np.int64)), pa.array(times[times > 1])], ["shingle", "n"])
 
-    described = stored(texts.mapInArrow(describe, "doc_id long, key long, n long, sketch binary"), "shingle-sets")
+    described = stored(texts.mapInArrow(describe, "doc_id long, text_hash long, key long, n long, sketch binary"), "shingle-sets")
     counted = texts.mapInArrow(count_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     # Any order of shingles gives the same links, so a fixed limit here only bounds memory.
     top = most_frequent(stored(counted.where(F.col("n") >= FREQUENT), "frequent-shingles"), FREQUENT_MOST)
@@ -230,7 +233,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
         F.min("doc_id").alias("least")), "component-names")
     named = ids.join(names, "root", "left").select("key", F.coalesce("least", "doc_id").alias("component_id"))
     return described.join(named, "key", "left").select("doc_id", F.col("n").alias("n_shingles"),
-                                                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+                                                       F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_hash")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
