@@ -7,10 +7,10 @@ All stages but the last keep the columns of ``docs``. An empty table passes thro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.exact_dedup import exact_duplicates, text_digest
 from quarry.llm.mixing import domain_labels, mixing_rates
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_documents
@@ -23,9 +23,11 @@ MOST_TOXIC = 0.5
 TARGETS = {"prose": 0.95, "junk": 0.05}
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+def _without(docs: DataFrame, dropped: DataFrame, name: Column, of: str) -> DataFrame:
+    """``docs`` without the rows in ``dropped``. As ids may repeat, a row is found by its id and ``name``,
+    a hash of its text, which ``dropped`` has in column ``of``."""
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col(of).alias("dropped_name"))
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (name == dropped["dropped_name"]), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,16 +36,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of equal texts; of repeated rows one stays."""
+    """The document with the smallest id of each group of equal texts; of rows that repeat an id and its text one stays."""
     found = stored(exact_duplicates(docs), "exact-copies")
     if found.where("not kept and doc_id <=> keep_id").take(1):
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    return _without(docs, found.where("not (doc_id <=> keep_id)"))
+        docs = docs.groupBy(docs["doc_id"].alias("id"), text_digest(docs["text"]).alias("digest")).agg(
+            F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return _without(docs, found.where("not (doc_id <=> keep_id)"), text_digest(docs["text"]), "digest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not (doc_id <=> component_id)"))
+    return _without(docs, near_duplicates(docs).where("not (doc_id <=> component_id)"), F.xxhash64(docs["text"]), "text_hash")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
