@@ -1,8 +1,10 @@
 """Repeated passages by collinear chaining.
 
 Texts are sampled for seeds, short runs of words chosen so that every common stretch of SPAN words has
-one in both texts. Spark brings equal seeds together; each text that repeats a seed is matched with the
-first text that has it, not with all others. The matches of two texts are chained: in ascending
+one in both texts. Spark brings equal seeds together. A text that repeats a seed is not matched with all
+others, but with the first text that has the seed and with the first one for each longer stretch of words
+around it. So every repeated stretch of LEAST_WORDS words is matched with a text that has all of it, even
+if its middle is common elsewhere. The matches of two texts are chained: in ascending
 order in both, at a cost for the words skipped, with a Fenwick tree that finds the best chain to
 extend. Chains are then aligned word by word, which gives the passages and their number of edits.
 """
@@ -17,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import mix, ngrams, slices, word_hashes
+from quarry.llm.words import EXACT, mix, ngrams, slices, word_hashes
 from quarry.tables import table
 
 SEED, WINDOW = 8, 16
 SPAN = SEED + WINDOW - 1
 # Each seed carries one byte for each of so many words before and from its start on, for the alignment.
-BEFORE, AFTER = 16, 24
+BEFORE, AFTER = 16, 40
 MOST_SKIPPED, SKIP_COST = 40, 0.25
 LEAST_WORDS, MOST_EDITS = 40, 0.2
+_PLACES = np.random.default_rng(9).integers(1, 2**63, BEFORE + AFTER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CONTEXT = [f"c{k}" for k in range((BEFORE + AFTER) // 8)]
 _OTHER = [f"o{k}" for k in range((BEFORE + AFTER) // 8)]
 _MATCH = ["doc_id", "pos", *_CONTEXT, "other_id", "other_pos", *_OTHER]
@@ -44,21 +47,63 @@ def seeds(words: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[chosen], chosen
 
 
-def _split(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The rows of the first text of each seed, and those of all other texts matched with them: the
-    n-th occurrence in a text with the n-th in the first one, or with its last."""
-    rows = rows.sort_values(["seed", "doc_id", "pos"], ignore_index=True)
-    seed, doc, at = rows["seed"].to_numpy(), rows["doc_id"].to_numpy(), np.arange(len(rows))
-    new = np.append(True, seed[1:] != seed[:-1])[:len(rows)]
-    new_text = new | np.append(True, doc[1:] != doc[:-1])[:len(rows)]
+def _first_like(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each row its counterpart in the first text with the same key: the n-th occurrence in a text has the
+    n-th in the first one, or its last. Rows of the first text have themselves. Rows are in order of texts."""
+    order, at = np.argsort(key, kind="stable"), np.arange(len(key))
+    key, doc = key[order], doc[order]
+    new = np.append(True, key[1:] != key[:-1])[:len(key)]
+    new_text = new | np.append(True, doc[1:] != doc[:-1])[:len(key)]
     first = np.maximum.accumulate(np.where(new, at, 0))
     begin = np.maximum.accumulate(np.where(new_text, at, 0))
-    again = begin != first
-    times = np.bincount(first[~again], minlength=len(rows))
-    like = (first + np.minimum(at - begin, times[first] - 1))[again]
-    own = rows.loc[again, ["doc_id", "pos", *_CONTEXT]].reset_index(drop=True)
-    other = rows.loc[like, ["doc_id", "pos", *_CONTEXT]].reset_index(drop=True)
-    return rows[~again], pd.concat([own, other.set_axis(["other_id", "other_pos", *_OTHER], axis=1)], axis=1)
+    times = np.bincount(first[begin == first], minlength=len(key))
+    like = np.empty(len(key), np.int64)
+    like[order] = order[first + np.minimum(at - begin, times[first] - 1)]
+    return like
+
+
+def _context(rows: pd.DataFrame, columns: list[str]) -> np.ndarray:
+    """The carried words of each row, one byte each."""
+    return np.ascontiguousarray(rows[columns].to_numpy()).view(np.uint8).reshape(len(rows), BEFORE + AFTER)
+
+
+def _pairs(rows: pd.DataFrame, own: np.ndarray, like: np.ndarray) -> pd.DataFrame:
+    """Matches of the rows ``own`` with the rows ``like``."""
+    other = rows[["doc_id", "pos", *_CONTEXT]].iloc[like].reset_index(drop=True)
+    return pd.concat([rows[["doc_id", "pos", *_CONTEXT]].iloc[own].reset_index(drop=True),
+                      other.set_axis(["other_id", "other_pos", *_OTHER], axis=1)], axis=1)
+
+
+def _split(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The rows of the first text of each seed with its carried words, and all other rows matched with them."""
+    rows = rows.sort_values(["doc_id", "pos"], ignore_index=True)
+    words, key = _context(rows, _CONTEXT), rows["seed"].to_numpy().view(np.uint64).copy()
+    for k in range(BEFORE + AFTER):
+        key += EXACT[words[:, k]] * _PLACES[k]
+    like = _first_like(key, rows["doc_id"].to_numpy())
+    again = like != np.arange(len(rows))
+    return rows[~again], _pairs(rows, np.flatnonzero(again), like[again])
+
+
+def _matched(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each row matched with the first text that has its seed, and with the first one for every stretch of SPAN
+    and of LEAST_WORDS words that has the seed among its first WINDOW. Every stretch has such a seed."""
+    rows = rows.sort_values(["doc_id", "pos"], ignore_index=True)
+    seed, doc = rows["seed"].to_numpy(), rows["doc_id"].to_numpy()
+    shared = np.isin(seed, seed[_first_like(seed, doc) != np.arange(len(rows))])
+    rows, seed, doc = rows[shared], seed[shared].view(np.uint64), doc[shared]
+    words, at = _context(rows, _CONTEXT), np.arange(len(rows))
+    found = [at * len(rows) + _first_like(seed, doc)]
+    for length in (SPAN, LEAST_WORDS):
+        key = seed.copy()
+        for k in range(BEFORE, BEFORE + length):
+            key += EXACT[words[:, k]] * _PLACES[k]
+        for start in range(BEFORE, BEFORE - WINDOW, -1):
+            inside = np.flatnonzero((words[:, start] != 0) & (words[:, start + length - 1] != 0))
+            found.append(inside * len(rows) + inside[_first_like(key[inside], doc[inside])])
+            key += EXACT[words[:, start - 1]] * _PLACES[start - 1] - EXACT[words[:, start + length - 1]] * _PLACES[start + length - 1]
+    own, like = np.divmod(np.unique(np.concatenate(found)), max(len(rows), 1))
+    return _pairs(rows, own[own != like], like[own != like])
 
 
 def edit_distance(a: bytes, b: bytes) -> int:
@@ -128,7 +173,7 @@ def _passages(rows: pd.DataFrame) -> pd.DataFrame:
     """The passages of all pairs of texts in ``rows``."""
     rows = rows.assign(shift=rows["other_pos"] - rows["pos"]).sort_values(["doc_id", "other_id", "shift", "pos"], ignore_index=True)
     doc, other, shift, pos = (rows[c].to_numpy() for c in ("doc_id", "other_id", "shift", "pos"))
-    own, their = (np.ascontiguousarray(rows[c].to_numpy()).view(np.uint8).reshape(len(rows), -1) for c in (_CONTEXT, _OTHER))
+    own, their = _context(rows, _CONTEXT), _context(rows, _OTHER)
     # Runs: matches at one shift, no more than the carried words apart. Words that differ in between are edits.
     step = np.append(np.diff(pos), AFTER + 1)
     new = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]) | (shift[1:] != shift[:-1]) | (step[:-1] > AFTER))
@@ -136,7 +181,6 @@ def _passages(rows: pd.DataFrame) -> pd.DataFrame:
     differ[np.append(new[1:], True)] = 0
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(rows)) - 1
-    edits = np.add.reduceat(differ, first)
     pair = np.flatnonzero(np.append(True, (doc[first][1:] != doc[first][:-1]) | (other[first][1:] != other[first][:-1])))
     found = []
     for a, b in zip(pair, np.append(pair[1:], len(first)), strict=True):
@@ -148,19 +192,26 @@ def _passages(rows: pd.DataFrame) -> pd.DataFrame:
                 near = max(runs[j][0] - runs[i][1], runs[j][2] - runs[i][3]) <= MOST_SKIPPED
                 parts[-1].append(j) if near else parts.append([j])
             for part in parts:
-                cost = sum(int(edits[order[i]]) for i in part)
-                for i, j in zip(part, part[1:], strict=False):
-                    end = last[order[i]]
+                at = np.concatenate([np.arange(first[order[i]], last[order[i]] + 1) for i in part])
+                edits = differ[at]  # from each match to the next one
+                ends = np.cumsum([last[order[i]] + 1 - first[order[i]] for i in part]) - 1
+                for i, j, k in zip(part, part[1:], ends, strict=False):
                     lengths = runs[j][0] - runs[i][1] + 1, runs[j][2] - runs[i][3] + 1
                     beyond = max(0, max(lengths) - AFTER)  # words that the match doesn't carry count as edits
-                    cost += beyond + edit_distance(*(c[end, BEFORE:BEFORE + n].tobytes() for c, n in zip((own, their), lengths, strict=True)))
-                head, tail = first[order[part[0]]], last[order[part[-1]]]
-                left = _same(own[head, :BEFORE][::-1], their[head, :BEFORE][::-1])
-                right = _same(own[tail, BEFORE:], their[tail, BEFORE:])
-                start, their_start = int(pos[head]) - left, int(pos[head] + shift[head]) - left
-                words, their_words = int(pos[tail]) + right - start, int(pos[tail] + shift[tail]) + right - their_start
-                if words >= LEAST_WORDS and cost <= MOST_EDITS * words:
-                    found.append((doc[head], start, words, other[head], their_start, their_words, cost))
+                    edits[k] = beyond + edit_distance(*(c[at[k], BEFORE:BEFORE + n].tobytes() for c, n in zip((own, their), lengths, strict=True)))
+                waiting = [(0, len(at) - 1)]
+                while waiting:
+                    low, high = waiting.pop()
+                    head, tail, cost = at[low], at[high], int(edits[low:high].sum())
+                    left = _same(own[head, :BEFORE][::-1], their[head, :BEFORE][::-1])
+                    right = _same(own[tail, BEFORE:], their[tail, BEFORE:])
+                    start, their_start = int(pos[head]) - left, int(pos[head] + shift[head]) - left
+                    words, their_words = int(pos[tail]) + right - start, int(pos[tail] + shift[tail]) + right - their_start
+                    if words >= LEAST_WORDS and cost <= MOST_EDITS * words:
+                        found.append((doc[head], start, words, other[head], their_start, their_words, cost))
+                    elif words >= LEAST_WORDS and cost:  # too different as a whole: its parts may do
+                        worst = low + int(edits[low:high].argmax())
+                        waiting += [(worst + 1, high), (low, worst)]
     return pd.DataFrame(found, columns=["doc_id", "start", "words", "other_id", "other_start", "other_words", "edits"], dtype="int64")
 
 
@@ -169,8 +220,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     earlier one: ``doc_id``, ``start`` and ``words`` (its place, counted in words), ``other_id``,
     ``other_start`` and ``other_words`` (the same in the other text), and ``edits`` between them.
 
-    Every repetition of a passage is matched with one earlier text, so a passage in n texts gives
-    n - 1 rows, or more if parts of it first occur in different texts. Repetitions within one text
+    Every repetition of a passage is matched with an earlier text that has all of it, so a passage in n texts
+    gives n - 1 rows, or more if parts of it also occur in other texts. Repetitions within one text
     are not reported. Rows that are null, without an id, empty or shorter than SPAN words have none;
     rows with the same id count as one text. Other columns are ignored.
     """
@@ -179,7 +230,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(F.col(id_col).isNotNull())
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of the texts of a batch with the same seed only the first sends it on; the others are matched with it here."""
+        """Of the texts of a batch with the same seed and carried words only the first sends it on; the others are matched with it here."""
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)
@@ -201,7 +252,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_pandas(both[["bucket", "matched", "seed", *_MATCH]], preserve_index=False)
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([rows.loc[rows["matched"], _MATCH], _split(rows[~rows["matched"]])[1]])
+        return pd.concat([rows.loc[rows["matched"], _MATCH], _matched(rows[~rows["matched"]])])
 
     kinds = ", ".join(f"{c} long" for c in _MATCH)
     matches = texts.mapInArrow(sample, f"bucket long, matched boolean, seed long, {kinds}").groupBy("bucket").applyInPandas(match, kinds)

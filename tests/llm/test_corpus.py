@@ -219,3 +219,24 @@ def test_pipeline_and_empty_tables(spark, docs, labels, scratch):
     for query in (exact_dedup.document_copies, near_duplicates.document_near_duplicates, sharding.document_shards, fingerprints.document_fingerprints,
                   language_model.document_scores, personal_data.document_personal_data, passages.document_passages, mixing.document_mixture):
         assert query(spark, f"{scratch}/empty").count() == 0
+
+
+def test_passages_with_a_middle_from_an_earlier_text(spark):
+    """Each third text repeats 60 words of the second one; the first has only the middle of them."""
+    rng = random.Random(12)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 90, 3):
+        passage = text(60)
+        rows += [(i, " ".join(text(50) + passage[11:49] + text(50))), *((i + k, " ".join(text(40) + passage + text(40))) for k in (1, 2))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found if r["start"] <= 40 and r["start"] + r["words"] >= 100} == {(i + 2, i + 1) for i in range(0, 90, 3)}
+
+
+def test_passages_beside_different_words(spark):
+    """Two repeated stretches stay, though the words between them differ too much for one passage."""
+    rng = random.Random(13)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    a, b = text(45), text(45)
+    docs = spark.createDataFrame([(i, " ".join(text(5) + a + text(30) + b + text(5))) for i in range(2)], "doc_id long, text string")
+    assert {(r["start"], r["words"], r["edits"]) for r in passages.repeated_passages(docs).collect()} == {(5, 45, 0), (80, 45, 0)}
