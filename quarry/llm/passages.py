@@ -25,9 +25,11 @@ from quarry.tables import table
 SEED, WINDOW = 8, 16
 SPAN = SEED + WINDOW - 1
 # Each seed carries one byte for each of so many words before and from its start on, for the alignment.
-BEFORE, AFTER = 16, 40
+BEFORE, AFTER = 32, 40
 MOST_SKIPPED, SKIP_COST = 40, 0.25
 LEAST_WORDS, MOST_EDITS = 40, 0.2
+# The ends of a passage go on past an edit if so many words agree after it, for each word edited.
+AGREE_AFTER = 5
 _PLACES = np.random.default_rng(9).integers(1, 2**63, BEFORE + AFTER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CONTEXT = [f"c{k}" for k in range((BEFORE + AFTER) // 8)]
 _OTHER = [f"o{k}" for k in range((BEFORE + AFTER) // 8)]
@@ -163,10 +165,21 @@ def best_chains(runs: list[tuple[int, int, int, int]]) -> list[list[int]]:
     return chains
 
 
-def _same(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the common beginning; 0 marks places outside a text."""
-    differ = np.flatnonzero((a != b) | (a == 0))
-    return int(differ[0]) if len(differ) else len(a)
+def common_beginning(a: bytes, b: bytes) -> tuple[int, int, int]:
+    """Words of ``a`` and of ``b`` up to which they agree but for single edits, and the number of edits; 0 marks
+    places outside a text. One or two words may be replaced, inserted or left out where enough agree after them."""
+    i = j = edits = 0
+    while True:
+        while i < len(a) and j < len(b) and a[i] == b[j] != 0:
+            i, j = i + 1, j + 1
+        for x, y in ((1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2)):
+            n = AGREE_AFTER * max(x, y)
+            after = a[i + x:i + x + n]
+            if len(after) == n and after == b[j + y:j + y + n] and 0 not in after:
+                i, j, edits = i + x, j + y, edits + max(x, y)
+                break
+        else:
+            return i, j, edits
 
 
 def _passages(rows: pd.DataFrame) -> pd.DataFrame:
@@ -203,12 +216,13 @@ def _passages(rows: pd.DataFrame) -> pd.DataFrame:
                 while waiting:
                     low, high = waiting.pop()
                     head, tail, cost = at[low], at[high], int(edits[low:high].sum())
-                    left = _same(own[head, :BEFORE][::-1], their[head, :BEFORE][::-1])
-                    right = _same(own[tail, BEFORE:], their[tail, BEFORE:])
-                    start, their_start = int(pos[head]) - left, int(pos[head] + shift[head]) - left
-                    words, their_words = int(pos[tail]) + right - start, int(pos[tail] + shift[tail]) + right - their_start
-                    if words >= LEAST_WORDS and cost <= MOST_EDITS * words:
-                        found.append((doc[head], start, words, other[head], their_start, their_words, cost))
+                    left, their_left, edits_left = common_beginning(*(c[head, :BEFORE][::-1].tobytes() for c in (own, their)))
+                    right, their_right, edits_right = common_beginning(*(c[tail, BEFORE:].tobytes() for c in (own, their)))
+                    start, their_start = int(pos[head]) - left, int(pos[head] + shift[head]) - their_left
+                    words, their_words = int(pos[tail]) + right - start, int(pos[tail] + shift[tail]) + their_right - their_start
+                    total = cost + edits_left + edits_right
+                    if words >= LEAST_WORDS and total <= MOST_EDITS * words:
+                        found.append((doc[head], start, words, other[head], their_start, their_words, total))
                     elif words >= LEAST_WORDS and cost:  # too different as a whole: its parts may do
                         worst = low + int(edits[low:high].argmax())
                         waiting += [(worst + 1, high), (low, worst)]

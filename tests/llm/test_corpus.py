@@ -240,3 +240,18 @@ def test_passages_beside_different_words(spark):
     a, b = text(45), text(45)
     docs = spark.createDataFrame([(i, " ".join(text(5) + a + text(30) + b + text(5))) for i in range(2)], "doc_id long, text string")
     assert {(r["start"], r["words"], r["edits"]) for r in passages.repeated_passages(docs).collect()} == {(5, 45, 0), (80, 45, 0)}
+
+
+def test_passages_go_on_past_edits_near_their_ends(spark):
+    """51 repeated words of which the 8th and 44th are replaced, or one is left out."""
+    rng = random.Random(14)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, lengths = [], {}
+    for i in range(0, 60, 2):
+        passage = text(51)
+        edited = [*passage[:7], "new", *passage[8:43], *["new"] * (i % 4 == 0), *passage[44:]]
+        rows += [(i, " ".join(text(30) + passage + text(30))), (i + 1, " ".join(text(20) + edited + text(30)))]
+        lengths[i + 1] = len(edited)
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {r["doc_id"] for r in found if r["start"] <= 20 and r["start"] + r["words"] >= 20 + lengths[r["doc_id"]] and r["edits"] == 2}
+    assert whole == set(lengths) and len(found) == len(lengths)
