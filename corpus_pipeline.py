@@ -50,9 +50,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document as often as its mixing rate says: good prose once or more, junk less often.
+    """Each document as often as its mixing rate says: good prose once or more, junk as its target needs.
     Rows with the same id come equally often."""
-    rates = mixing_rates(docs, domain_labels(table(spark, tables, "labels")), TARGETS, size=1.0)
+    rates = mixing_rates(docs, domain_labels(table(spark, tables, "labels")), TARGETS, size=1.0, keep="prose")
     copies = rates.groupBy(F.col("doc_id").alias("rated_id")).agg(F.max("copies").alias("times")).where("times > 0")
     copies = copies.withColumn("times", F.explode(F.sequence(F.lit(1), "times")))
     return docs.join(copies, docs["doc_id"].eqNullSafe(copies["rated_id"])).select(*[docs[c] for c in docs.columns])

@@ -68,14 +68,16 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float], size: float = 1.
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, size: float = SIZE,
-                 most_labelled: int = LABELLED_MOST, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 most_labelled: int = LABELLED_MOST, keep: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``tokens`` (words and one end), the probability ``p_`` of
     each domain, ``rate`` and ``copies``, how often the row enters the mixture.
 
     ``labels`` has a 0 or 1 for each domain by document id; at most ``most_labelled`` rows are used.
     ``copies`` is the rate rounded up or down by a draw fixed by the id, so the mixture is the same in
     every run. Null texts are empty. Repeated rows get the same rate. If the targets can't be reached,
-    the rates come as near as the steps take them. An empty table gives no rows; other columns are ignored.
+    the rates come as near as the steps take them. With ``keep``, the name of a domain, the mixture is made
+    large enough to hold all its tokens, and each document that is most likely of that domain has at least
+    one copy, even where its own rate is below 1. An empty table gives no rows; other columns are ignored.
     """
     domains = list(targets)
     sample = labelled_sample(docs, labels, domains, most_labelled, id_col, text_col)
@@ -83,9 +85,13 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     scored = with_scores(texts, lambda texts: _memberships(models, texts), ["tokens", *[f"p_{d}" for d in domains]])
     members = stored(scored.drop("text"), "memberships")
+    if keep:
+        total, kept = members.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col(f"p_{keep}"))).first()
+        size = max(size, kept / total * sum(targets.values()) / targets[keep]) if total else size
+    likeliest = F.col(f"p_{keep}") == F.array_max(F.array(*[f"p_{d}" for d in domains])) if keep else F.lit(False)
     draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (members.withColumn("rate", _rate(fit_rates(members, targets, size), domains))
-            .withColumn("copies", F.floor(F.col("rate") + draw).cast("int")))
+            .withColumn("copies", F.greatest(F.floor(F.col("rate") + draw).cast("int"), likeliest.cast("int"))))
 
 
 def domain_labels(labels: DataFrame) -> DataFrame:

@@ -205,6 +205,16 @@ def test_rates_reach_targets(docs, labels):
     assert (got["rate"] >= 0).all() and abs(tokens_by_domain[0] / sum(tokens_by_domain) - 0.6) < 0.01
 
 
+@pytest.mark.parametrize("every", [50, 6])
+def test_mixing_keeps_all_prose(spark, scratch, every):
+    """With less junk than its target and with more, every clean document stays. Made-up texts; "zzjunk" stands for junk."""
+    rng = random.Random(every)
+    rows = [(i, " ".join(rng.choice("red blue green tree house river stone".split()) for _ in range(30)) + " zzjunk" * (i % every == 0)) for i in range(600)]
+    spark.createDataFrame([(i, int(i % every != 0), 0) for i in range(600)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert {i for i, _ in rows if i % every} <= {r["doc_id"] for r in kept.collect()}
+
+
 def test_pipeline_and_empty_tables(spark, docs, labels, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     labels.write.parquet(f"{scratch}/labels.parquet")
