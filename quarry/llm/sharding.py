@@ -5,8 +5,9 @@ text's hash, and the order is cut into a given number of contiguous shards whose
 is as small as possible: a binary search over the shard capacity, each candidate checked greedily.
 
 The driver never sees all groups. It searches over blocks of neighbouring groups, a bounded
-number of them, and asks Spark for finer blocks only where a cut can fall, until those blocks are
-single groups; the capacity found is the smallest for the groups themselves.
+number of them, in which each large group is a block of its own. It asks Spark for finer blocks only
+where a cut can fall, until those blocks are single groups; the capacity found is the smallest for the
+groups themselves.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from bisect import bisect_left, bisect_right
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import stored
 from quarry.tables import table
 
 FIRST_BITS, MORE_BITS = 14, 10
+TRIED = 4
+# A group of at least this part of an equal share is large.
+LARGE = 1 / 64
 ROWS_PER_RUN = 50_000
 
 
@@ -65,41 +69,63 @@ def even_cuts(ends: list[int], capacity: int, shards: int) -> list[int]:
     return cuts
 
 
-def _blocks(groups: DataFrame, bits: int, inside: list[tuple[int, int]] | None = None) -> list[tuple[int, int, int, int]]:
-    """(first key, bits, bytes, groups) of blocks that share the key's first ``bits`` bits, in key order."""
+def _reach(ends: list[int], single: list[bool], capacity: int, shards: int) -> list[int]:
+    """How far each shard could get if all blocks but the ``single`` groups could be cut anywhere."""
+    reached, filled = [], 0
+    for _ in range(shards):
+        full = bisect_right(ends, filled + capacity)
+        if full == len(ends) or single[full]:
+            filled = ends[full - 1] if full else 0
+        else:
+            filled += capacity
+        reached.append(filled)
+    return reached
+
+
+def _prefix(key: Column, bits: int) -> Column:
+    return F.shiftleft(F.shiftright(key, 64 - bits), 64 - bits) if bits < 64 else key
+
+
+def _blocks(groups: DataFrame, large: DataFrame, bits: int, inside: list[tuple[int, int]] | None = None) -> list[tuple[int, int, int, int]]:
+    """(first key, last key, bytes, groups) of blocks in key order. The groups of a block share the key's first
+    ``bits`` bits; a ``large`` one is a block by itself, and those before and after it are apart."""
     if inside is not None:
         groups = groups.where(reduce(lambda a, b: a | b, [F.col("key").between(a, b) for a, b in inside]))
-    low = F.shiftleft(F.shiftright("key", 64 - bits), 64 - bits) if bits < 64 else F.col("key")
-    found = groups.groupBy(low.alias("low")).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
-    return sorted((r["low"], bits, r["bytes"], r["n"]) for r in found)
+    marks = large.groupBy(_prefix(F.col("key"), bits).alias("low")).agg(F.collect_list("key").alias("marks"))
+    passed = F.expr("coalesce(aggregate(marks, 0, (n, m) -> n + int(m <= key) + int(m < key)), 0)")
+    found = (groups.withColumn("low", _prefix(F.col("key"), bits)).join(F.broadcast(marks), "low", "left").groupBy("low", passed.alias("passed"))
+             .agg(F.min("key").alias("first"), F.max("key").alias("last"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("n")).collect())
+    return sorted((r["first"], r["last"], r["bytes"], r["n"]) for r in found)
 
 
 def minimax_cuts(groups: DataFrame, shards: int) -> tuple[list[int], int]:
     """First key of every shard but shard 0, and the smallest capacity, for ``groups`` (key, bytes)."""
-    blocks, bits = _blocks(groups, FIRST_BITS), FIRST_BITS
-    if not blocks:
+    total = groups.agg(F.sum("bytes")).first()[0]
+    if not total:
         return [], 0
+    found = groups.where(F.col("bytes") >= LARGE * total / shards).select("key").collect()
+    large = groups.sparkSession.createDataFrame(found, "key long")
+    blocks = _blocks(groups, large, FIRST_BITS)
     while True:
-        ends = list(accumulate(b[2] for b in blocks))
+        ends, single = list(accumulate(b[2] for b in blocks)), [b[3] == 1 for b in blocks]
         high = smallest_capacity(ends, shards)
-        low = max(-(-ends[-1] // shards), max((b[2] for b in blocks if b[3] == 1), default=0))
-        # With any capacity from low to high, shard k ends after what coarse blocks allow at least and k * high at most.
-        open_blocks, filled = set(), 0
-        for k in range(1, shards + 1):
-            first = bisect_right(ends, filled + low)
-            open_blocks.update(range(first, min(bisect_right(ends, k * high) + 1, len(ends))))
-            filled = ends[first - 1] if first else 0
-        split = [i for i in sorted(open_blocks) if blocks[i][3] > 1]
-        if not split or low == high or bits >= 64:
+        low = bisect_left(range(high), True, lo=-(-total // shards), key=lambda c: _reach(ends, single, c, shards)[-1] == total)
+        # Split the blocks that cuts fall into with some of the capacities in question.
+        cut: set[int] = set()
+        for capacity in {low + (high - low) * i // TRIED for i in range(TRIED)}:
+            filled = 0
+            for most in _reach(ends, single, capacity, shards):
+                whole = bisect_right(ends, filled + capacity)
+                filled = ends[whole - 1] if whole else 0
+                cut.update(i for i in (whole, bisect_right(ends, most)) if i < len(ends) and not single[i])
+        if low == high or not cut:
             cuts = even_cuts(ends, high, shards)[:-1]
             return [blocks[c][0] if c < len(blocks) else 2**63 for c in cuts], high
-        bits = min(64, bits + MORE_BITS)
-        runs: list[tuple[int, int]] = []
-        for i in split:
-            a, b = blocks[i][0], blocks[i][0] + (1 << (64 - blocks[i][1])) - 1
-            runs = [*runs[:-1], (runs[-1][0], b)] if runs and runs[-1][1] == a - 1 else [*runs, (a, b)]
-        gone = set(split)
-        blocks = sorted([b for i, b in enumerate(blocks) if i not in gone] + _blocks(groups, bits, runs))
+        shared = {i: 64 - (blocks[i][0] ^ blocks[i][1]).bit_length() for i in cut}  # bits that a block's keys share
+        bits = min(64, min(shared.values()) + MORE_BITS)
+        split = {i for i in cut if shared[i] < bits}
+        finer = _blocks(groups, large, bits, [blocks[i][:2] for i in sorted(split)])
+        blocks = sorted([b for i, b in enumerate(blocks) if i not in split] + finer)
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -131,6 +131,21 @@ def test_smallest_capacity_and_cuts():
         assert cuts[-1] == len(sizes) and max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])) <= capacity
 
 
+@pytest.mark.parametrize("hot", [0, 1 / 20, 1 / 3])
+def test_cuts_with_a_large_group_collect_few_blocks(spark, monkeypatch, hot):
+    """The capacity is the smallest for the groups themselves, though the driver sees only a part of them."""
+    monkeypatch.setattr(sharding, "FIRST_BITS", 9)
+    rng, seen, blocks = random.Random(9), [], sharding._blocks
+    monkeypatch.setattr(sharding, "_blocks", lambda *a: seen.append(blocks(*a)) or seen[-1])
+    sizes = {rng.randrange(-2**63, 2**63): rng.randint(1, 2000) for _ in range(60_000)}
+    sizes[rng.randrange(-2**63, 2**63)] = int(sum(sizes.values()) * hot / (1 - hot)) + 1
+    firsts, capacity = sharding.minimax_cuts(spark.createDataFrame(list(sizes.items()), "key long, bytes long").cache(), 16)
+    keys = sorted(sizes)
+    assert capacity == sharding.smallest_capacity(np.cumsum([sizes[k] for k in keys]).tolist(), 16)
+    shards = np.bincount(np.searchsorted(firsts, keys, "right"), [sizes[k] for k in keys])
+    assert shards.max() <= capacity and sum(map(len, seen)) < 20_000
+
+
 def test_packing_round_trip(docs, rows):
     got = packing.pack_documents(docs, window=256).collect()
     encode = tokens.Encoder(tokens.vocabulary_path()).encode_part
