@@ -10,7 +10,7 @@ import pytest
 
 from quarry import testing
 from quarry.plans import (billing, books, collisions, crime, ledger, loyalty, metering, routes, text, trades,
-                          vehicles, viewing)
+                          vehicles, viewing, weather)
 
 CASES = [
     (crime.crime_years, crime.CRIME_YEARS_SQL),
@@ -67,6 +67,8 @@ CASES = [
     (metering.usage_window_lookup, metering.USAGE_WINDOW_LOOKUP_SQL),
     (metering.usage_customer_documents, metering.USAGE_CUSTOMER_DOCUMENTS_SQL),
     (text.keyword_tagging, text.KEYWORD_TAGGING_SQL),
+    (weather.weather_daily_temperature, weather.WEATHER_DAILY_TEMPERATURE_SQL),
+    (weather.weather_backfill_plan, weather.WEATHER_BACKFILL_PLAN_SQL),
 ]
 
 
