@@ -63,9 +63,9 @@ def weighted_percentiles(values: DataFrame, col: str, ps: Sequence[float]) -> Da
     """Exact percentiles with linear interpolation (the value at 0-based rank ``p * (n - 1)``,
     interpolated between its neighbours), as one row with the array column ``_p``.
 
-    Values are grouped into a (value, frequency) histogram, whose running counts come from
-    ``running_totals``; each wanted rank is then picked out by a plain
-    aggregate. No step holds all values, or all distinct values, in one task.
+    Values, whole or real numbers, are grouped into a (value, frequency) histogram, whose running
+    counts come from ``running_totals``; each wanted rank is then picked out by a plain aggregate. No
+    step holds all values, or all distinct values, in one task.
     """
     from quarry.operators.windows import running_totals
 

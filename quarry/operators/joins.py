@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.windows import running
+
 
 def period_over_period(df: DataFrame, keys: Sequence[str], period: str, value: str,
                        prev_value: str = "prev_value") -> DataFrame:
@@ -46,16 +48,19 @@ def rows_at_max(df: DataFrame, value: str) -> DataFrame:
 
 def next_event_after(left: DataFrame, right: DataFrame, by: Sequence[str], left_ts: str, right_ts: str,
                      out: str = "next_ts") -> DataFrame:
-    """Forward as-of join: for each left row, the smallest ``right_ts`` strictly after ``left_ts``.
+    """Forward as-of join: each left row with the smallest ``right_ts`` of the same ``by`` strictly after its ``left_ts``.
 
-    Left rows without a later right row get null. Both sides are first reduced by the caller to
-    the rows that matter (for reminders: the last message per patient and channel), so the
-    equi-join on ``by`` fans out at most by the number of distinct left rows per key.
-    The right side is reduced here to distinct (by, right_ts) pairs before the join.
+    Left rows without a later right row, without a time or with a null in ``by`` get null. Both sides are put in one
+    order, latest first, and each left row takes the smallest right time before it. No row of one side is paired
+    with another: a key with any number of rows is cut over many tasks, and the next event is carried from one
+    range partition to the next (``running``).
     """
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in by], F.col(right_ts).alias("_r_ts")).distinct()
-    cond = [F.col(k) == F.col(f"_r_{k}") for k in by] + [F.col("_r_ts") > F.col(left_ts)]
-    joined = left.join(r, cond, "left")
-    group_cols = left.columns
-    return (joined.groupBy(*[F.col(c) for c in group_cols])
-            .agg(F.min("_r_ts").alias(out)))
+    keys = [f"_b{i}" for i in range(len(by))]
+    events = right.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(right_ts).alias("_at")).dropna().distinct()
+    events = events.withColumn("_event", F.col("_at")).withColumn("_side", F.lit(1))
+    # At equal times left rows come first, so an event at the same time isn't after them.
+    asking = left.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(left_ts).alias("_at"), F.struct(*left.columns).alias("_row"),
+                         F.lit(0).alias("_side"))
+    both = asking.unionByName(events, allowMissingColumns=True)
+    found = running(both, keys, [F.col("_at").desc(), F.col("_side")], "_event", "min", "_next").where("_side = 0")
+    return found.select("_row.*", F.when(F.col("_at").isNotNull(), F.col("_next")).alias(out))

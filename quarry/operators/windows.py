@@ -1,9 +1,9 @@
 """Window operators: top-n per group, deltas, skipping first periods, running thresholds,
 sequence numbers and consecutive runs.
 
-Windows here run over *aggregated* inputs (one row per group and period). Running sums over sorted
-values (``running_totals``) go by blocks of values, and rows are numbered within groups
-(``sequence_in_group``) by range partitions, so neither gathers a large group in a single task.
+Windows here run over *aggregated* inputs (one row per group and period). What must look at all earlier
+rows of a group (``running``, ``running_totals``, ``sequence_in_group``) goes by range partitions, so no large
+group is gathered in a single task.
 """
 
 from __future__ import annotations
@@ -57,25 +57,49 @@ def skip_first_periods(df: DataFrame, keys: Keys, period: str, n: int, rank_col:
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) > n)
 
 
+# Aggregates of earlier rows, and how two of them make one (nulls count for nothing).
+_RUNNING = {"sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+
+
+def running(df: DataFrame, keys: Keys, order: Sequence[Column | str], value: Column | str, how: str = "sum", name: str = "before",
+            total: str | None = None) -> DataFrame:
+    """``df`` with the ``sum``, ``min`` or ``max`` of ``value`` over the rows of the same keys that come earlier in
+    ``order`` (null for the first), and over all of them in column ``total`` if one is named.
+
+    Rows are range-partitioned by keys and order and stored once, so a key of any size is cut over many tasks.
+    Each piece (one key in one partition) adds what the key's earlier pieces hold. Only a partition's first key can
+    have any, so that table has at most a row per partition and is broadcast. ``order`` should be unique within a
+    key: rows that tie count each other or not as they are read.
+    """
+    aggregate, both = _RUNNING[how]
+    names = [f"_k{i}" for i in range(len(keys))]
+    order = _cols(order)
+    staged = df.select("*", *[c.alias(k) for c, k in zip(_cols(keys), names)], *[v.alias("_value") for v in _cols([value])])
+    ranged = staged.repartitionByRange(*[F.col(k) for k in names], *order).withColumn("_part", F.spark_partition_id())
+    ranged = stored(ranged, "running")
+    pieces = ranged.groupBy("_part", *names).agg(aggregate("_value").alias("_piece"))
+    key = Window.partitionBy(*names)
+    carried = pieces.select(F.col("_part").alias("_of_part"), *[F.col(k).alias(f"_of{k}") for k in names],
+                            aggregate("_piece").over(key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+                            *([aggregate("_piece").over(key).alias(total)] if total else []))
+    if not total:
+        carried = F.broadcast(carried.where(F.col("_carried").isNotNull()))
+    inside = Window.partitionBy("_part", *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_inside", aggregate("_value").over(inside))
+    same = [F.col("_part") == F.col("_of_part"), *[F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in names]]
+    return (ranged.join(carried, same, "left").withColumn(name, both(F.col("_inside"), F.col("_carried")))
+            .drop("_value", "_part", "_of_part", "_carried", "_inside", *names, *[f"_of{k}" for k in names]))
+
+
 def running_totals(bins: DataFrame, value: str, weight: Column | str, before: str = "_before", total: str = "_total",
-                   width: int = 1000) -> DataFrame:
-    """``bins`` with the sum of ``weight`` over the rows of smaller ``value`` (``before``) and over all rows (``total``).
+                   keys: Keys = ()) -> DataFrame:
+    """``bins`` with the sum of ``weight`` over the rows of smaller ``value`` (``before``) and over all rows (``total``),
+    both within the same ``keys``.
 
-    ``bins`` has one row per value, like a histogram. Sums run inside blocks of ``width`` neighbouring
-    values, and each block adds what the blocks below it hold. That comes from a table with a row per
-    block, so one task only ever sorts one block's values, or the blocks: choose ``width`` near the
-    square root of the range of values. ``value`` must not be null.
+    ``bins`` has one row per value, like a histogram. The values may be of any kind and spread: partitions are cut
+    where the data is (see ``running``), not at fixed distances.
     """
-    staged = bins.withColumn("_w", F.col(weight) if isinstance(weight, str) else weight).withColumn(
-        "_block", F.floor(F.col(value) / width))
-    blocks = staged.groupBy("_block").agg(F.sum("_w").alias("_sum"))
-    below = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(F.col("_block").alias("_offset_block"), F.coalesce(F.sum("_sum").over(below), F.lit(0)).alias("_offset"),
-                            F.sum("_sum").over(Window.partitionBy()).alias(total))
-    inside = Window.partitionBy("_block").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    joined = staged.join(offsets, staged["_block"] == offsets["_offset_block"])
-    return (joined.withColumn(before, F.coalesce(F.sum("_w").over(inside), F.lit(0)) + F.col("_offset"))
-            .drop("_w", "_block", "_offset_block", "_offset"))
+    return running(bins, keys, [value], weight, "sum", before, total).withColumn(before, F.coalesce(before, F.lit(0)))
 
 
 def _threshold_take(before: Column, value: Column, count: Column, threshold: float) -> Column:

@@ -1,5 +1,6 @@
 """Frequent-flyer analyses: elite share, miles per member, mileage tier thresholds, flights
-needed to reach elite status, miles per month, and member-table quality checks.
+needed to reach elite status, miles per month, the move of all members into a programme of three
+tiers, and member-table quality checks.
 
 Inputs: ``loyalty_members`` (user_id, membership_tier, ...), ``ticket_sales`` (user_id,
 flight_id) and ``flight_legs`` (flight_id, distance_miles, actual_departure_datetime, ...).
@@ -51,8 +52,11 @@ def tier_thresholds(tickets: DataFrame, flights: DataFrame, silver: float = SILV
                     gold: float = GOLD_PERCENTILE) -> DataFrame:
     """Exact silver and gold thresholds: interpolated percentiles of miles per member, 2 decimals
     (half to even). Members without a joined flight or with null miles are left out."""
-    miles = member_miles(tickets, flights).where(F.col("miles").isNotNull())
-    p = weighted_percentiles(miles, "miles", [silver, gold])
+    return _thresholds(member_miles(tickets, flights), silver, gold)
+
+
+def _thresholds(miles: DataFrame, silver: float, gold: float) -> DataFrame:
+    p = weighted_percentiles(miles.where(F.col("miles").isNotNull()), "miles", [silver, gold])
     return p.select(F.bround(F.col("_p")[0], 2).cast("double").alias("silver_miles"),
                     F.bround(F.col("_p")[1], 2).cast("double").alias("gold_miles"))
 
@@ -75,6 +79,21 @@ def flights_to_elite(flights: DataFrame, threshold: float = ELITE_MILES) -> Data
     return both.withColumn("flights", F.floor((F.col("flights_desc") + F.col("flights_asc")) / 2).cast("bigint"))
 
 
+def assign_tiers(members: DataFrame, tickets: DataFrame, flights: DataFrame, silver: float = SILVER_PERCENTILE,
+                 gold: float = GOLD_PERCENTILE) -> DataFrame:
+    """One row per member: ``user_id``, ``miles`` (0 for members who never flew) and ``new_tier``, ``Gold`` or ``Silver``
+    from the threshold of that name on, else ``Bronze``.
+
+    The thresholds are those of all travellers, members or not; without any, every member is ``Bronze``. The miles
+    are stored once, as both the thresholds and the members need them.
+    """
+    miles = stored(member_miles(tickets, flights).select("user_id", "miles"), "member-miles")
+    limits = _thresholds(miles, silver, gold).first()
+    flown = F.coalesce("miles", F.lit(0).cast("bigint"))
+    tier = (F.when(flown >= F.lit(limits["gold_miles"]), "Gold").when(flown >= F.lit(limits["silver_miles"]), "Silver").otherwise("Bronze"))
+    return members.select("user_id").distinct().join(miles, "user_id", "left").select("user_id", flown.alias("miles"), tier.alias("new_tier"))
+
+
 def monthly_miles(flights: DataFrame) -> DataFrame:
     """Flight miles per calendar month (years pooled), not weighted by tickets."""
     return (flights.groupBy(F.month("actual_departure_datetime").cast("int").alias("month"))
@@ -86,6 +105,10 @@ def deduplicated_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return duplicate_summary(members), deduplicate(members)
 
 
+def member_tier_assignment(spark: SparkSession, root: str) -> DataFrame:
+    return assign_tiers(table(spark, root, "loyalty_members"), table(spark, root, "ticket_sales"), table(spark, root, "flight_legs"))
+
+
 def elite_share_query(spark: SparkSession, root: str) -> DataFrame:
     return elite_share(table(spark, root, "loyalty_members"))
 
@@ -144,6 +167,13 @@ SELECT CAST(round_even(quantile_cont(miles, 0.5), 2) AS DOUBLE) AS silver_miles,
 FROM ({_MILES}) m WHERE miles IS NOT NULL
 """
 
+MEMBER_TIER_ASSIGNMENT_SQL = f"""
+WITH m AS ({_MILES}), t AS ({TIER_THRESHOLDS_SQL})
+SELECT user_id, coalesce(miles, 0) AS miles,
+       CASE WHEN coalesce(miles, 0) >= gold_miles THEN 'Gold' WHEN coalesce(miles, 0) >= silver_miles THEN 'Silver' ELSE 'Bronze' END AS new_tier
+FROM (SELECT DISTINCT user_id FROM loyalty_members) LEFT JOIN m USING (user_id), t
+"""
+
 FLIGHTS_TO_ELITE_SQL = """
 WITH d AS (SELECT distance_miles AS v FROM flight_legs WHERE distance_miles IS NOT NULL AND distance_miles >= 0),
 a AS (SELECT count(*) FILTER (WHERE before < 75000) AS n FROM (

@@ -1,7 +1,9 @@
 """Operators on small tables built here, checked against hand-worked answers or brute force."""
 
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry import operators as ops
@@ -121,18 +123,20 @@ def test_elite_share_rounds_half_up(spark):
 
 
 def test_channel_effectiveness_example(spark):
+    """Made-up records: Kim pays two ticks after the last e-mail, Lee nine after a call, and Noor never."""
+    tick = 10_000
     feed = spark.createDataFrame([
-        (1, "1a", "communication", "email", 170925 * 10000),
-        (2, "2b", "communication", "text", 170920 * 10000),
-        (3, "2b", "communication", "paper_mail", 170930 * 10000),
-        (4, "2b", "communication", "paper_mail", 170940 * 10000),
-        (5, "1a", "payment", None, 170926 * 10000),
-        (6, "2b", "payment", None, 170945 * 10000),
-        (7, "3c", "communication", "email", 170950 * 10000),
-        (8, "3c", "payment", None, 170950 * 10000 + 5),
+        (1, "kim", "communication", "email", 40 * tick),
+        (2, "kim", "communication", "email", 51 * tick),
+        (3, "kim", "payment", None, 53 * tick + 17),
+        (4, "lee", "communication", "phone_call", 60 * tick),
+        (5, "lee", "payment", None, 60 * tick + 9),
+        (6, "lee", "payment", None, 69 * tick),
+        (7, "noor", "communication", "email", 12 * tick),
+        (8, "noor", "payment", None, 11 * tick),
     ], "record_id long, patient_id string, record_type string, channel_type string, event_seconds long")
     got = rows(billing.channel_effectiveness(feed))
-    assert got == [("email", 1.0, 1, 1), ("paper_mail", 5.0, 1, 0), ("text", 25.0, 1, 0)]
+    assert got == [("email", 2.0, 1, 1), ("phone_call", 9.0, 1, 0)]
 
 
 def test_sequence_in_group_matches_brute_force(spark):
@@ -222,3 +226,43 @@ def test_series_delta_matches_global_lag(spark):
     for (d0, v0), (d1, v1) in zip(data, data[1:]):
         assert got[d1] == (None if v0 is None or v1 is None else abs(v1 - v0))
     assert got[data[0][0]] is None
+
+
+@pytest.mark.parametrize("how", ["sum", "min", "max"])
+def test_running_equals_a_plain_loop(spark, how):
+    """One key has most rows, and few partitions can't hold it whole."""
+    rng = random.Random(5)
+    data = [(rng.choice(["hot"] * 8 + ["a", "b", None]), i, rng.choice([None, *range(-5, 9)])) for i in range(800)]
+    df = spark.createDataFrame(data, "k string, at long, v long").repartition(5)
+    got = {(r["k"], r["at"]): (r["before"], r["all"]) for r in ops.running(df, ["k"], [F.col("at").desc()], "v", how, total="all").collect()}
+    assert {r["at"]: r["before"] for r in ops.running(df, ["k"], [F.col("at").desc()], "v", how).collect()} == {at: b for (_, at), (b, _) in got.items()}
+    of = {"sum": sum, "min": min, "max": max}[how]
+    for k, at, _ in data:
+        values = [v for other, _, v in data if other == k and v is not None]
+        later = [v for other, t, v in data if other == k and t > at and v is not None]
+        assert got[k, at] == (of(later) if later else None, of(values) if values else None)
+
+
+def test_percentiles_of_real_numbers_equal_a_plain_sort(spark):
+    """All values lie between 0 and 1, many of them close together; no partition holds most of them."""
+    rng = random.Random(7)
+    values = [rng.random() ** 9 for _ in range(3000)] + [0.25] * 500 + [None] * 3
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    ps = [0.0, 0.01, 0.5, 0.9, 0.999, 1.0]
+    ordered = sorted(v for v in values if v is not None)
+    for p, got in zip(ps, ops.weighted_percentiles(df, "v", ps).first()[0], strict=True):
+        at = p * (len(ordered) - 1)
+        low, high = ordered[math.floor(at)], ordered[math.ceil(at)]
+        assert got == pytest.approx(low + (at - math.floor(at)) * (high - low), rel=1e-12)
+
+
+def test_next_event_of_a_patient_with_most_rows(spark):
+    rng = random.Random(8)
+    left = [(rng.choice(["hot", "hot", "hot", "b", "none", None]), rng.choice([None, *range(4000)]), i) for i in range(500)]
+    right = [(rng.choice(["hot"] * 9 + ["b", None]), rng.choice([None, *range(4000)])) for _ in range(2500)]
+    got = ops.next_event_after(spark.createDataFrame(left, "who string, at int, n int"), spark.createDataFrame(right, "who string, t long").repartition(6),
+                               ["who"], "at", "t")
+    for r in got.collect():
+        later = [t for who, t in right if who is not None and who == r["who"] and t is not None and r["at"] is not None and t > r["at"]]
+        assert r["next_ts"] == min(later, default=None)
+    assert got.count() == len(left)

@@ -67,6 +67,11 @@ CASES = [
     (metering.usage_window_lookup, metering.USAGE_WINDOW_LOOKUP_SQL),
     (metering.usage_customer_documents, metering.USAGE_CUSTOMER_DOCUMENTS_SQL),
     (text.keyword_tagging, text.KEYWORD_TAGGING_SQL),
+    (loyalty.member_tier_assignment, loyalty.MEMBER_TIER_ASSIGNMENT_SQL),
+    (trades.trade_daily_bars, trades.TRADE_DAILY_BARS_SQL),
+    (trades.trade_large_orders, trades.TRADE_LARGE_ORDERS_SQL),
+    (billing.billing_open_bills, billing.BILLING_OPEN_BILLS_SQL),
+    (viewing.viewing_peak_concurrency, viewing.VIEWING_PEAK_CONCURRENCY_SQL),
     (weather.weather_daily_temperature, weather.WEATHER_DAILY_TEMPERATURE_SQL),
     (weather.weather_backfill_plan, weather.WEATHER_BACKFILL_PLAN_SQL),
 ]
