@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import hour_floor, hour_text, is_hex_id, wall_clock_time
 from quarry.operators import reject_summary, top_k, validate
-from quarry.session import new_folder
+from quarry.session import new_folder, stored
 from quarry.tables import store, table
 
 # The explicit all-string schema of a usage record; ``_corrupt`` flags lines that do not have
@@ -126,11 +126,11 @@ def run_job(lines: DataFrame, out: str) -> DataFrame:
     valid = parsed.where(F.col("outcome") == "valid")
     hourly = (valid.groupBy("customer_id", hour_floor("event_time").alias("hour"))
               .agg(F.count(F.lit(1)).cast("bigint").alias("events"))).withColumn("day", F.to_date("hour"))
-    hourly.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(f"{out}/hourly")
+    hourly.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(f"{out}/hourly")
     store(reject_summary(parsed, "outcome"), f"{out}/rejects")
-    stored = lines.sparkSession.read.schema(hourly.schema).parquet(f"{out}/hourly").drop("day")
-    write_documents(stored, f"{out}/documents")
-    return stored
+    counts = lines.sparkSession.read.schema(hourly.schema).parquet(f"{out}/hourly").drop("day")
+    write_documents(counts, f"{out}/documents")
+    return counts
 
 
 # Parameters of the reference lookup: the busiest customer between these two times.
@@ -148,7 +148,8 @@ def usage_reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_window_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return lookup_busiest(hourly_counts(table(spark, root, "usage_lines")), LOOKUP_START, LOOKUP_END)
+    """The lookup over hourly counts that are stored first, since it needs them twice."""
+    return lookup_busiest(stored(hourly_counts(table(spark, root, "usage_lines")), "hourly-counts"), LOOKUP_START, LOOKUP_END)
 
 
 def usage_customer_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +160,7 @@ def usage_customer_documents(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) for each query above. A CSV record of exactly four fields is matched by
 # a regular expression (quoted fields may hold commas and doubled quotes).
 _FIELD = r'''("(?:[^"]|"")*"|[^,"]*)'''
-_PARSED = rf"""
+PARSED_LINES_SQL = rf"""
 SELECT *,
   CASE WHEN NOT w THEN 'bad_width'
        WHEN length(coalesce(f2, '')) <> 6 THEN 'bad_event_type'
@@ -181,11 +182,11 @@ FROM (
 
 _HOURLY = f"""
 SELECT f1 AS customer_id, date_trunc('hour', t) AS hour, CAST(count(*) AS BIGINT) AS events
-FROM ({_PARSED}) WHERE outcome = 'valid' GROUP BY 1, 2"""
+FROM ({PARSED_LINES_SQL}) WHERE outcome = 'valid' GROUP BY 1, 2"""
 
 USAGE_HOURLY_COUNTS_SQL = _HOURLY
 
-USAGE_REJECT_SUMMARY_SQL = f"SELECT outcome, CAST(count(*) AS BIGINT) AS lines FROM ({_PARSED}) GROUP BY 1"
+USAGE_REJECT_SUMMARY_SQL = f"SELECT outcome, CAST(count(*) AS BIGINT) AS lines FROM ({PARSED_LINES_SQL}) GROUP BY 1"
 
 USAGE_WINDOW_LOOKUP_SQL = f"""
 WITH h AS ({_HOURLY}),

@@ -11,7 +11,6 @@ read back from the checkpoint's state store, to the emitted ones.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -19,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quarry.functions import instant_to_wall_clock, wall_clock_to_instant
 from quarry.plans.metering import parse_lines
 from quarry.session import new_folder, with_state_partitions
-from quarry.tables import table_stream
+from quarry.tables import read_if_written, table_stream
 
 LINE_SCHEMA = StructType([
     StructField("line_id", LongType()),
@@ -53,13 +52,7 @@ def run(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, late
 
 def final_counts(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
     """Emitted hours plus the hours still open in the checkpoint's state."""
-    schema = "customer_id string, hour timestamp_ntz, events bigint"
-    try:
-        emitted = spark.read.schema(schema).parquet(sink)
-    except AnalysisException as error:  # no hour has closed yet, so the sink was never written
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        emitted = spark.createDataFrame([], schema)
+    emitted = read_if_written(spark, sink, "customer_id string, hour timestamp_ntz, events bigint")  # missing until an hour closes
     state = spark.read.format("statestore").load(checkpoint)
     open_hours = state.select(F.col("key.customer_id").alias("customer_id"),
                               instant_to_wall_clock("key.window.start").alias("hour"),

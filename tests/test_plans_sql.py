@@ -10,7 +10,8 @@ import pytest
 
 from quarry import testing
 from quarry.plans import (billing, books, collisions, crime, ledger, loyalty, metering, routes, text, trades,
-                          vehicles, viewing, weather)
+                          usage_loads, vehicles, viewing, weather)
+from quarry.streaming import late_usage
 
 CASES = [
     (crime.crime_years, crime.CRIME_YEARS_SQL),
@@ -67,6 +68,8 @@ CASES = [
     (metering.usage_window_lookup, metering.USAGE_WINDOW_LOOKUP_SQL),
     (metering.usage_customer_documents, metering.USAGE_CUSTOMER_DOCUMENTS_SQL),
     (text.keyword_tagging, text.KEYWORD_TAGGING_SQL),
+    (late_usage.usage_late_corrections, late_usage.USAGE_LATE_CORRECTIONS_SQL),
+    (usage_loads.usage_incremental_load, usage_loads.USAGE_INCREMENTAL_LOAD_SQL),
     (loyalty.member_tier_assignment, loyalty.MEMBER_TIER_ASSIGNMENT_SQL),
     (trades.trade_daily_bars, trades.TRADE_DAILY_BARS_SQL),
     (trades.trade_large_orders, trades.TRADE_LARGE_ORDERS_SQL),
