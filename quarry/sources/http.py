@@ -3,7 +3,8 @@
 The request table is repartitioned to ``parallelism`` partitions, which bounds the number of
 concurrent requests; each task fetches its rows in Arrow batches with ``mapInPandas`` and
 returns (request columns, url, status, body). Responses are stored raw; parsing is a later,
-repeatable step. A non-200 answer fails the task (and so the job) when ``fail_on_error`` is set.
+repeatable step. A non-200 answer, or none at all, fails the task (and so the job) when ``fail_on_error`` is
+set. Without it, a request without an answer has a null status and the error as its body, and all others are kept.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -40,15 +42,20 @@ def fetch_json(requests_df: DataFrame, url: str, parallelism: int = 8, timeout:
             urls, statuses, bodies = [], [], []
             for rec in pdf.to_dict("records"):
                 u = url.format(**rec)
-                status, body = get(u, timeout)
+                try:
+                    status, body = get(u, timeout)
+                except OSError as error:
+                    if fail_on_error:
+                        raise
+                    status, body = None, str(error)
                 if fail_on_error and status != 200:
                     raise PageFetchError(f"{u}: HTTP {status}")
                 urls.append(u)
-                statuses.append(int(status))
+                statuses.append(status)
                 bodies.append(body)
             out = pdf[cols].copy()
             out["url"] = urls
-            out["status"] = statuses
+            out["status"] = pd.array(statuses, "Int32")
             out["body"] = bodies
             yield out
 

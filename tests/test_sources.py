@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry import sources
 from quarry.plans import ledger, photos, routes, trades, vehicles, weather
+from quarry.sources import api
 from quarry.sources.api import PageFetchError, read_paged_api
 from quarry.sources.http import fetch_json
 
@@ -118,6 +119,68 @@ def test_fetch_json_fails_on_error_status(spark):
     assert PageFetchError.__name__ == "PageFetchError"
 
 
+def test_fetch_goes_on_where_it_stopped(spark, scratch):
+    """A made-up service that fails once for every third place, once by not answering, and never knows place 7."""
+    import collections
+
+    from quarry.sources.resume import fetch_missing, http_call, request_ledger
+    from quarry.tables import read_if_written
+
+    asked = os.path.join(scratch, "asked")
+    os.mkdir(asked)
+
+    def service(url, timeout):
+        place = url.rsplit("=", 1)[1]
+        calls = len([f for f in os.listdir(asked) if f.startswith(place + "-")])
+        with open(os.path.join(asked, f"{place}-{calls}"), "w"):
+            pass
+        if place == "7":
+            return 404, "unknown"
+        if int(place) % 3 == 0 and not calls:
+            if place == "3":
+                raise ConnectionError("no answer")
+            return 503, "busy"
+        return 200, '{"place": %s}' % place
+
+    path, schema = os.path.join(scratch, "answers"), "place int, attempt int, status int, body string"
+    requests, good = spark.createDataFrame([(i,) for i in range(1, 13)] + [(1,)], "place int"), F.coalesce(F.col("status") == 200, F.lit(False))
+
+    def stops(missing):
+        raise KeyboardInterrupt
+
+    call, batches = http_call("mem://weather?q={place}", transport=service), []
+    with pytest.raises(KeyboardInterrupt):  # stopped in the second of three batches
+        fetch_missing(requests, lambda m: batches.append(1) or (call(m) if len(batches) == 1 else stops(m)), path, schema, good, batches=3)
+    kept = read_if_written(spark, path, schema).count()
+    assert 0 < kept < 12
+    runs = [fetch_missing(requests, call, path, schema, good, batches=3) for _ in range(3)]
+    answers = read_if_written(spark, path, schema)
+    ledger = {r["place"]: (r["attempts"], r["answered"], r["body"]) for r in request_ledger(requests, answers, ["place"], good, ["body"]).collect()}
+    assert all(ledger[i] == (2 if i % 3 == 0 else 1, True, '{"place": %s}' % i) for i in range(1, 13) if i != 7)
+    assert ledger[7][1:] == (False, None) and runs[-1] == 1  # only place 7 is still asked for
+    calls = collections.Counter(f.split("-")[0] for f in os.listdir(asked))
+    assert calls == {str(i): n for i, (n, _, _) in ledger.items()} and answers.count() == sum(calls.values())
+    assert answers.where("status is null").select("place", "body").collect() == [(3, "no answer")]
+
+
+def test_page_without_success_fails_the_read(spark, scratch):
+    """The first page names three pages; the third one is missing from the made-up service."""
+    for page in range(2):
+        write_text(scratch, f"page-{page}", json.dumps({"total_pages": 2, "data": []}))
+    url = "file://" + scratch + "/page-{page}"
+    with pytest.raises(Exception):
+        read_paged_api(spark, url).collect()
+    write_text(scratch, "page-2", "{}")
+    assert sorted(r["page_no"] for r in read_paged_api(spark, url).collect()) == [0, 1, 2]
+
+
+def test_status_of_a_page_is_checked(monkeypatch):
+    monkeypatch.setattr(api, "fetch", lambda url, timeout: (200, '{"total_pages": 1}') if url.endswith("0") else (500, "error"))
+    reader = api.PagedApiDataSource({"url": "mem://{page}", "partitions": "1"}).reader(api.PAGE_SCHEMA)
+    with pytest.raises(PageFetchError, match="page 1: HTTP 500"):
+        list(reader.read(reader.partitions()[0]))
+
+
 def test_date_windows(spark):
     locs = spark.createDataFrame([(7,)], "location int")
     got = weather.date_windows(locs).orderBy("window_no").collect()
