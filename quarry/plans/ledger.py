@@ -1,15 +1,18 @@
 """Transaction-ledger jobs over stored responses of a paged transactions API: typed transaction
-rows, balances per user, quarantined amounts and repeated postings.
+rows, balances per user, quarantined amounts, repeated postings, and spending per city.
 
 Input: ``ledger_pages`` (fetch_id, page_no, http_status, fetched_at, body). Only successful
 fetches are used, and for each page the latest fetch (largest fetch_id) wins, since failed
 fetches are retried and some pages were fetched twice. Each element of the body's ``data`` array
 is one record; its order is (page_no, position in ``data``).
+
+``transactions`` reads the fields that a schema names. ``records`` keeps each record whole as a ``VARIANT``, so
+fields that the service adds later are stored as well and can be read without a new load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DecimalType, LongType, StringType, StructField, StructType)
 
@@ -57,6 +60,29 @@ def transactions(pages: DataFrame) -> DataFrame:
     )
 
 
+def records(pages: DataFrame) -> DataFrame:
+    """One row per record of the latest successful fetch of each page: ``page_no``, ``position`` and ``record``, a
+    ``VARIANT`` with all its fields. Bodies that are not JSON objects with a ``data`` array give no rows."""
+    data = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+    return latest_pages(pages).select("page_no", F.posexplode(data).alias("position", "record"))
+
+
+def _field(path: str, kind: str) -> Column:
+    """A field of ``record``, null where it is missing or of another type (a number is never read as text)."""
+    held = F.schema_of_variant(F.try_variant_get("record", path, "variant"))
+    return F.when(held == kind, F.try_variant_get("record", path, kind))
+
+
+def city_spending(stored_records: DataFrame) -> DataFrame:
+    """Per city as written in the record's ``location`` (null where there is none): ``transactions``, distinct ``users``,
+    and ``spent``, the sum of its debits with a readable amount. Other fields may be absent, new or of any type."""
+    debit = F.lower(_field("$.txnType", "STRING")) == "debit"
+    typed = stored_records.select(_field("$.location.city", "STRING").alias("city"), _field("$.userId", "BIGINT").alias("user_id"),
+                                  F.when(debit, parse_money(_field("$.amount", "STRING"))).alias("debit"))
+    return typed.groupBy("city").agg(F.count(F.lit(1)).alias("transactions"), F.count_distinct("user_id").alias("users"),
+                                     F.coalesce(F.sum("debit"), F.lit(0)).cast("decimal(38,6)").alias("spent"))
+
+
 def counted_postings(txns: DataFrame) -> DataFrame:
     """Credits and debits with a parsed amount, with a signed amount (debits negative)."""
     kind = F.lower("txn_type")
@@ -112,6 +138,11 @@ def ledger_balances(spark: SparkSession, root: str) -> DataFrame:
     return write_balances(table(spark, root, "ledger_pages"), new_folder(spark, "balances"))
 
 
+def ledger_city_spending(spark: SparkSession, root: str) -> DataFrame:
+    """Spending per city, from the whole records stored in a new folder under the checkpoint root."""
+    return city_spending(store(records(table(spark, root, "ledger_pages")), new_folder(spark, "ledger-records")))
+
+
 def ledger_unparsed_amounts(spark: SparkSession, root: str) -> DataFrame:
     return unparsed_amounts(transactions(table(spark, root, "ledger_pages")))
 
@@ -148,6 +179,16 @@ SELECT k.user_id, n.user_name, CAST(round_even(sum(k.signed), 2) AS DECIMAL(38,2
 FROM k LEFT JOIN n ON k.user_id IS NOT DISTINCT FROM n.user_id GROUP BY k.user_id, n.user_name
 """
 
+LEDGER_CITY_SPENDING_SQL = """
+WITH r AS (SELECT unnest(from_json(body, '{"data":["JSON"]}').data) AS r FROM (
+             SELECT arg_max(body, fetch_id) AS body FROM ledger_pages WHERE http_status = 200 GROUP BY page_no)),
+f AS (SELECT CASE WHEN json_type(r, '$.location.city') = 'VARCHAR' THEN r->>'$.location.city' END AS city,
+             CASE WHEN json_type(r, '$.userId') IN ('BIGINT', 'UBIGINT') THEN CAST(r->>'$.userId' AS BIGINT) END AS user_id,
+             CASE WHEN lower(r->>'$.txnType') = 'debit' AND contains(r->>'$.amount', '$')
+                  THEN TRY_CAST(replace(substr(r->>'$.amount', strpos(r->>'$.amount', '$') + 1), ',', '') AS DECIMAL(28,6)) END AS debit FROM r)
+SELECT city, count(*) AS transactions, count(DISTINCT user_id) AS users, CAST(coalesce(sum(debit), 0) AS DECIMAL(38,6)) AS spent FROM f GROUP BY 1
+"""
+
 LEDGER_UNPARSED_AMOUNTS_SQL = f"""
 SELECT page_no, position, txn_id, amount_text FROM ({_RECS}) WHERE amount IS NULL
 """

@@ -68,6 +68,7 @@ CASES = [
     (metering.usage_window_lookup, metering.USAGE_WINDOW_LOOKUP_SQL),
     (metering.usage_customer_documents, metering.USAGE_CUSTOMER_DOCUMENTS_SQL),
     (text.keyword_tagging, text.KEYWORD_TAGGING_SQL),
+    (ledger.ledger_city_spending, ledger.LEDGER_CITY_SPENDING_SQL),
     (late_usage.usage_late_corrections, late_usage.USAGE_LATE_CORRECTIONS_SQL),
     (usage_loads.usage_incremental_load, usage_loads.USAGE_INCREMENTAL_LOAD_SQL),
     (loyalty.member_tier_assignment, loyalty.MEMBER_TIER_ASSIGNMENT_SQL),

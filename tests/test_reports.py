@@ -1,12 +1,13 @@
 """Open bills, large orders, viewing peaks and tiers on small made-up records, worked by hand or by a plain loop."""
 
 import datetime as dt
+import json
 import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from quarry.plans import billing, loyalty, trades, viewing
+from quarry.plans import billing, ledger, loyalty, trades, viewing
 
 
 def test_payments_settle_the_oldest_bills_first(spark):
@@ -65,3 +66,17 @@ def test_members_move_to_three_tiers(spark):
     assert [tuple(r) for r in more.collect()] == [(10, 1000, "Gold")]
     nobody = loyalty.assign_tiers(members, tickets.limit(0), flights)
     assert {r["new_tier"] for r in nobody.collect()} == {"Bronze"}
+
+
+def test_spending_per_city_survives_new_and_missing_fields(spark):
+    record = lambda amount, kind="debit", user=1, city="Oslo", **more: {"userId": user, "txnType": kind, "amount": amount, "location": {"city": city}, **more}
+    plain = [record("$1,000.50"), record("$2", "DEBIT", 2), record("$9", " debit", 3), record("$7", "credit", None), record("7", user="8"), record(None)]
+    odd = [record("$1", city=5), record("$2", location=None), record("$4", location="Oslo"), record("$8", location={"zip": [1]}), {}, None, "text"]
+    new = [record("$16", id={"now": "an object"}, tags=[1, "a", None], loyalty={"tier": {"name": "x"}}), record("$32", location={"city": "Oslo", "geo": {"lat": 1.5}})]
+    bodies = [{"data": plain}, {"data": odd, "total": "many"}, {"data": new}, {"data": {"no": "list"}}, [1]]
+    pages = [(i, i, 200, json.dumps(b)) for i, b in enumerate(bodies)] + [(90, 90, 200, json.dumps(bodies[0])[:-3]), (91, 0, 503, "{}"), (92, 93, 200, None)]
+    df = spark.createDataFrame(pages, "fetch_id long, page_no int, http_status int, body string")
+    got = {r["city"]: tuple(r)[1:] for r in ledger.city_spending(ledger.records(df)).collect()}
+    assert got == {"Oslo": (8, 3, Decimal("1050.5")), None: (7, 1, Decimal(15))}
+    tags = ledger.records(df).where("page_no = 2").select(F.try_variant_get("record", "$.loyalty.tier.name", "string").alias("tier"))
+    assert {r["tier"] for r in tags.collect()} == {"x", None}
