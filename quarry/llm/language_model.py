@@ -5,10 +5,9 @@ it, its relative frequency anywhere, and an equal share for every known word and
 weights of the mixture depend on how often the preceding word occurs: each bucket of frequencies has its
 own, learned by expectation-maximisation on counts held out from the estimates.
 
-Only the most frequent words, a fixed number, serve as contexts; after any other word the mixture has no
-first part, as such contexts are too rare to predict from. Their counts go to every task. All other counts
-are made where Spark's shuffle brings together the occurrences of a word, and only sums per text leave
-that place.
+Every word seen in training is a context. The counts of the most frequent words, a fixed number, go to every
+task. All other counts are made where Spark's shuffle brings together the occurrences of a word; a rarer word that
+others follow there has its own count joined to that place. Only sums per text leave it.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from quarry.llm.words import mix, slices, word_hashes
 from quarry.session import stored
 from quarry.tables import table
 
-CONTEXTS = 65_000
+BROADCAST_WORDS = 65_000
 END, START = np.uint64(1), np.uint64(2)  # not the hash of any word in practice
 TRAIN, DELETED, TEST = 0, 1, 2
 NO_ID = -2**63  # stands for a null id in packed rows
@@ -58,8 +57,8 @@ def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, text, starts
 
 
-def count_words(texts: DataFrame, most: int) -> Contexts:
-    """Counts over the training texts of ``texts`` (doc_id, fold, text)."""
+def count_words(texts: DataFrame, most: int) -> tuple[Contexts, DataFrame]:
+    """Counts over the training texts of ``texts`` (doc_id, fold, text): the most frequent words, and the table of all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,12 +79,40 @@ def count_words(texts: DataFrame, most: int) -> Contexts:
     texts_in, texts_deleted = texts.agg(F.count_if(F.col("fold") != TEST), F.count_if(F.col("fold") == DELETED)).first()
     order = np.argsort(words := np.append(words, START))
     return Contexts(words[order], np.append(top["n"], texts_in).astype(float)[order], np.append(top["deleted"], texts_deleted).astype(float)[order],
-                    tokens or 0, vocabulary, deleted or 0)
+                    tokens or 0, vocabulary, deleted or 0), counted
+
+
+def _contexts(tokens: np.ndarray, starts: np.ndarray, frequent: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the word before it, that word's place among the frequent ones (their number for any other), and
+    the part that the token is dealt to. A frequent word is dealt by word and context, so none of them fills a part;
+    its count is known to every task anyway."""
+    before = np.append(START, tokens[:-1])
+    before[starts[:-1]] = START
+    place = np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)
+    context = np.where(frequent[place] == before, place, len(frequent)).astype(np.uint32)
+    known = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+    return before, context, (mix(np.where(known, tokens ^ mix(before), tokens)) % np.uint64(parts)).astype(np.int64)
+
+
+def count_rare_contexts(texts: DataFrame, contexts, counted: DataFrame, parts: int) -> DataFrame:
+    """Counts of the less frequent words, once for each part in which another word follows them."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = contexts.value.words
+        for batch in batches:
+            for a, b in slices(batch.column(0), _SLICE):
+                tokens, _, starts = _with_ends(batch.column(0).slice(a, b - a))
+                before, context, part = _contexts(tokens, starts, frequent, parts)
+                rare = context == len(frequent)
+                found = np.unique(np.stack([part[rare], before[rare].view(np.int64)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["part", "word"])
+
+    wanted = texts.select("text").mapInArrow(find, "part long, word long").distinct()
+    return stored(wanted.join(counted, "word").select(F.col("part").cast("int"), "word", "n", "deleted"), "rare-contexts")
 
 
 def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False) -> DataFrame:
-    """All tokens with their context and text, dealt by word into ``parts`` parts. A frequent word is
-    dealt by word and context, so none of them fills a part; its count is known to every task anyway.
+    """All tokens with their context and text, dealt by word into ``parts`` parts (see ``_contexts``).
     With ``by_fold``, all training texts of a fold count as one text, and others are left out."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,18 +121,13 @@ def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False)
             for a, b in slices(batch.column(2), _SLICE):
                 own = batch.slice(a, b - a)
                 tokens, text, starts = _with_ends(own.column(2))
-                before = np.append(START, tokens[:-1])
-                before[starts[:-1]] = START
-                place = np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)
-                context = np.where(frequent[place] == before, place, len(frequent)).astype(np.uint32)
-                known = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
-                part = (mix(np.where(known, tokens ^ mix(context.astype(np.uint64)), tokens)) % np.uint64(parts)).astype(np.int64)
+                before, context, part = _contexts(tokens, starts, frequent, parts)
                 fold = own.column(1).to_numpy().astype(np.int64)
                 docs = np.stack([own.column(0).fill_null(NO_ID).to_numpy(), fold, np.diff(starts)])
                 if by_fold:
                     docs, text = np.array([[TRAIN, DELETED]] * 3), fold[text]
                     kept = text != TEST
-                    tokens, text, context, part = tokens[kept], text[kept], context[kept], part[kept]
+                    tokens, text, before, context, part = tokens[kept], text[kept], before[kept], context[kept], part[kept]
                 order = np.lexsort((text, tokens, part))
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
                 name = int(mix(np.array([np.bitwise_xor.reduce(mix(docs.view(np.uint64).ravel() + np.arange(docs.size, dtype=np.uint64))) ^ tokens.sum()]))[0])
@@ -116,13 +138,14 @@ def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False)
                         "batch": np.uint64(name).astype(np.int64).item(), "part": k, "docs": docs.tobytes(), "words": words.tobytes(),
                         "counts": np.diff(np.append(first, len(some))).astype(np.uint32).tobytes(),
                         "contexts": context[some].astype(_width(len(frequent))).tobytes(),
+                        "rare": before[some][context[some] == len(frequent)].tobytes(),
                         "texts": text[some].astype(_width(docs.shape[1])).tobytes()}], schema=_DEALT)
 
-    dealt = texts.mapInArrow(deal, "batch long, part int, docs binary, words binary, counts binary, contexts binary, texts binary")
+    dealt = texts.mapInArrow(deal, "batch long, part int, docs binary, words binary, counts binary, contexts binary, rare binary, texts binary")
     return dealt.repartition(parts, "part")
 
 
-_DEALT = pa.schema([("batch", pa.int64()), ("part", pa.int32()), *((n, pa.binary()) for n in ("docs", "words", "counts", "contexts", "texts"))])
+_DEALT = pa.schema([("batch", pa.int64()), ("part", pa.int32()), *((n, pa.binary()) for n in ("docs", "words", "counts", "contexts", "rare", "texts"))])
 
 
 def _width(most: int) -> type:
@@ -133,47 +156,57 @@ def _width(most: int) -> type:
 class _Part:
     """All occurrences of one part's words, with the counts that the estimates need."""
 
-    def __init__(self, rows: pd.DataFrame, contexts: Contexts):
+    def __init__(self, rows: pd.DataFrame, rare: pd.DataFrame, contexts: Contexts):
         docs = [np.frombuffer(d, np.int64).reshape(3, -1) for d in rows["docs"]]
         words = [np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(c, np.uint32)) for w, c in zip(rows["words"], rows["counts"], strict=True)]
         self.batch = np.repeat(np.arange(len(rows)), [len(w) for w in words])
         texts = [np.frombuffer(t, _width(d.shape[1])) for t, d in zip(rows["texts"], docs, strict=True)]
         self.text = np.concatenate(texts)
         self.context = np.concatenate([np.frombuffer(c, _width(len(contexts.words))) for c in rows["contexts"]]).astype(np.int64)
+        # Less frequent contexts take the places after the frequent ones and one for words never seen in training.
+        rare = rare.assign(word=rare["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
+        self.counts = np.concatenate([contexts.counts, [0], rare["n"]])
+        self.deleted = np.concatenate([contexts.deleted, [0], rare["deleted"]])
+        if len(rare):
+            own, seen = np.concatenate([np.frombuffer(r, np.uint64) for r in rows["rare"]]), rare["word"].to_numpy()
+            at = np.minimum(np.searchsorted(seen, own), len(seen) - 1)
+            self.context[self.context == len(contexts.words)] += np.where(seen[at] == own, at + 1, 0)
         self.docs = docs
         words = np.concatenate(words)
         self.fold = np.concatenate([d[1][t] for d, t in zip(docs, texts, strict=True)])
         distinct, word = np.unique(words, return_inverse=True)
-        _, self.pair = np.unique(word * (len(contexts.words) + 1) + self.context, return_inverse=True)
+        _, self.pair = np.unique(word * len(self.counts) + self.context, return_inverse=True)
         self.word, self.contexts = word, contexts
         at = np.minimum(np.searchsorted(contexts.words, distinct), len(contexts.words) - 1)
         self.frequent, self.at = contexts.words[at] == distinct, at
 
     def estimates(self, without_deleted: bool) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence, its word's relative frequency after its context (0 after a rare one) and its count."""
-        c, seen = self.contexts, self.fold == TRAIN if without_deleted else self.fold != TEST
-        known = c.counts - c.deleted if without_deleted else c.counts
+        """For each occurrence, its word's relative frequency after its context and its count."""
+        seen = self.fold == TRAIN if without_deleted else self.fold != TEST
+        known = self.counts - self.deleted if without_deleted else self.counts
         count = np.where(self.frequent, known[self.at], np.bincount(self.word, seen, minlength=len(self.at)))[self.word]
         pairs = np.bincount(self.pair, seen)[self.pair]
-        return pairs / np.maximum(np.append(known, np.inf)[self.context], 1), count
+        return pairs / np.maximum(known[self.context], 1), count
 
     def bucket(self) -> np.ndarray:
-        """Bucket of the context's frequency by powers of two; 0 for rare contexts."""
-        return np.append(np.log2(self.contexts.counts + 1).astype(int) + 1, 0)[self.context]
+        """Bucket of the context's frequency by powers of two; 0 for words never seen in training."""
+        return np.where(self.counts > 0, np.log2(self.counts + 1).astype(int) + 1, 0)[self.context]
 
 
-def learn_weights(dealt: DataFrame, contexts) -> np.ndarray:
+def learn_weights(dealt: DataFrame, rare: DataFrame, contexts) -> np.ndarray:
     """Weights of the three estimates for each bucket, by expectation-maximisation on the deleted texts."""
 
-    def tally(rows: pd.DataFrame) -> pd.DataFrame:
-        part, c = _Part(rows, contexts.value), contexts.value
+    def tally(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows):
+            return pd.DataFrame(columns=["bucket", "after", "word", "n"])
+        part, c = _Part(rows, rare, contexts.value), contexts.value
         after, count = part.estimates(without_deleted=True)
         own = part.fold == DELETED
         # Equal estimates, to an eighth of a power of two, are counted together.
         level = [np.where(p > 0, np.round(8 * np.log2(np.maximum(p, 1e-300))), -9999).astype(int) for p in (after[own], count[own] / max(c.tokens - c.tokens_deleted, 1))]
         return pd.DataFrame({"bucket": part.bucket()[own], "after": level[0], "word": level[1]}).value_counts().reset_index(name="n")
 
-    seen = dealt.groupBy("part").applyInPandas(tally, "bucket int, after int, word int, n long").groupBy("bucket", "after", "word").agg(
+    seen = dealt.groupBy("part").cogroup(rare.groupBy("part")).applyInPandas(tally, "bucket int, after int, word int, n long").groupBy("bucket", "after", "word").agg(
         F.sum("n").alias("n")).toPandas().sort_values(["bucket", "after", "word"])
     weights = np.tile([0.3, 0.6, 0.1], (66, 1))
     weights[0] = [0, 0.9, 0.1]
@@ -187,23 +220,27 @@ def learn_weights(dealt: DataFrame, contexts) -> np.ndarray:
     return weights
 
 
-def score_texts(docs: DataFrame, fold: Column, contexts_most: int = CONTEXTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, fold: Column, broadcast_words: int = BROADCAST_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fold``, ``n_tokens`` (words and one end), ``n_known`` (those
     seen in training), ``train_tokens``, ``base_score`` (with add-one word frequencies alone) and
     ``score``, both log10 probabilities of the text.
 
     ``fold`` is TRAIN, DELETED (training texts that also fit the weights) or TEST. Null texts are empty
-    and consist of their end. Repeated rows count as often as they occur and get equal scores. Without
+    and consist of their end. ``broadcast_words`` bounds what every task holds; it doesn't change the scores. Repeated rows count as often as they occur and get equal scores. Without
     training texts every word is unknown. An empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), fold.cast("int").alias("fold"), F.col(text_col).alias("text"))
-    contexts = spark.sparkContext.broadcast(count_words(texts, contexts_most))
+    frequent, counted = count_words(texts, broadcast_words)
+    contexts = spark.sparkContext.broadcast(frequent)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), contexts.value.tokens // 3_000_000 + 1)
-    weights = learn_weights(_occurrences(texts, contexts, parts, by_fold=True), contexts)
+    rare = count_rare_contexts(texts, contexts, counted, parts)
+    weights = learn_weights(_occurrences(texts, contexts, parts, by_fold=True), rare, contexts)
 
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        part, c = _Part(rows, contexts.value), contexts.value
+    def score(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows):
+            return pd.DataFrame(columns=["batch", "part", "docs", "sums"])
+        part, c = _Part(rows, rare, contexts.value), contexts.value
         after, count = part.estimates(without_deleted=False)
         w = weights[part.bucket()]
         p = w[:, 0] * after + w[:, 1] * count / max(c.tokens, 1) + w[:, 2] / (c.vocabulary + 1)
@@ -225,7 +262,7 @@ def score_texts(docs: DataFrame, fold: Column, contexts_most: int = CONTEXTS, id
                               "train_tokens": contexts.value.tokens, "base_score": sums[1], "score": sums[0]})
         return pd.concat([found] * (len(rows) // parts))
 
-    scored = _occurrences(texts, contexts, parts).groupBy("part").applyInPandas(score, "batch long, part int, docs binary, sums binary")
+    scored = _occurrences(texts, contexts, parts).groupBy("part").cogroup(rare.groupBy("part")).applyInPandas(score, "batch long, part int, docs binary, sums binary")
     return scored.groupBy("batch").applyInPandas(total, "doc_id long, fold int, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

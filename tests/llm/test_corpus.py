@@ -176,14 +176,42 @@ def test_fingerprints_estimate_similarity(docs, rows):
 
 def test_language_model_base_and_gain(docs, rows):
     fold = F.when(F.col("doc_id") % 7 == 0, language_model.TEST).when(F.col("doc_id") % 7 == 1, language_model.DELETED).otherwise(language_model.TRAIN)
-    got = {r["doc_id"]: r for r in language_model.score_texts(docs, fold, contexts_most=50).collect()}
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs, fold, broadcast_words=50).collect()}
     count = Counter(w for r in rows if r[0] % 7 for w in [*words_of(r[1]), None])
     n, v = sum(count.values()), len(count)
     for r in rows:
         own = [*words_of(r[1]), None]
         assert (got[r[0]]["n_tokens"], got[r[0]]["n_known"], got[r[0]]["train_tokens"]) == (len(own), sum(w in count for w in own), n)
         assert math.isclose(got[r[0]]["base_score"], sum(math.log10((count[w] + 1) / (n + v + 1)) for w in own), rel_tol=1e-9)
-        assert got[r[0]]["score"] < 0
+    held_out = [r[0] for r in rows if r[0] % 7 == 0 and r[1]]
+    assert sum(got[i]["score"] for i in held_out) > sum(got[i]["base_score"] for i in held_out)
+    plain = plain_scores(rows)
+    whole = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, fold).collect()}
+    for i in plain:  # the words that every task holds don't change the scores
+        assert math.isclose(got[i]["score"], plain[i], rel_tol=1e-6) and math.isclose(whole[i], plain[i], rel_tol=1e-6)
+
+
+def plain_scores(rows):
+    """Deleted interpolation with dictionaries: the same estimates, buckets and expectation-maximisation."""
+    texts = {r[0]: [*words_of(r[1]), "</s>"] for r in rows}
+    pairs = lambda *folds: [(a, b) for i, own in texts.items() if i % 7 in folds for a, b in zip(["<s>", *own], own)]
+    seen, kept = pairs(*range(1, 7)), pairs(*range(2, 7))
+    after, after_kept = Counter(seen), Counter(kept)
+    word, word_kept = Counter(b for _, b in seen), Counter(b for _, b in kept)
+    first = {"<s>": sum(i % 7 != 0 for i in texts)}, {"<s>": sum(i % 7 > 1 for i in texts)}
+    context, context_kept = {**word, **first[0]}, {**word_kept, **first[1]}
+    bucket = lambda a: int(math.log2(context[a] + 1)) + 1 if a in context else 0
+    rounded = lambda p: 2.0 ** (round(8 * math.log2(p)) / 8) if p else 0.0
+    deleted = [(bucket(a), rounded(after_kept[a, b] / max(context_kept.get(a, 0), 1)), rounded(word_kept[b] / len(kept)), 1 / (len(word) + 1)) for a, b in pairs(1)]
+    weights = {}
+    for k in range(66):
+        p = np.array([d[1:] for d in deleted if d[0] == k])
+        w = np.array([0.3, 0.6, 0.1] if k else [0, 0.9, 0.1])
+        for _ in range(100 if len(p) else 0):
+            w = (p * w / (p * w).sum(axis=1, keepdims=True)).mean(axis=0)
+        weights[k] = 0.999 * w + [0, 0, 0.001] if len(p) else w
+    p = lambda a, b: weights[bucket(a)] @ [after[a, b] / max(context.get(a, 0), 1), word[b] / len(seen), 1 / (len(word) + 1)]
+    return {i: sum(math.log10(p(a, b)) for a, b in zip(["<s>", *own], own)) for i, own in texts.items()}
 
 
 def test_personal_data(spark):
