@@ -162,6 +162,38 @@ def test_packing_round_trip(docs, rows):
         assert [o for o, _ in sorted(own)] == [sum(n for _, n in sorted(own)[:k]) for k in range(len(own))] and sum(n for _, n in own) <= 256
 
 
+def test_packing_uses_short_contexts_where_they_are_full():
+    """Made-up counts of pieces: every plan holds all pieces, and none pads more than packing longest first into long windows."""
+    rng = random.Random(12)
+    short = 0
+    for _ in range(30):
+        counts = {rng.choice([rng.randint(1, 64), rng.randint(1, 32)]): rng.randint(1, 40) for _ in range(rng.randint(1, 20))}
+        plan, held = packing.plan_windows(counts, [64, 32, 16]), Counter()
+        for times, lengths, context in plan:
+            assert sum(lengths) == context or (context == 64 and sum(lengths) < 64)
+            held.update({n: times * k for n, k in Counter(lengths).items()})
+            short += times * (context < 64)
+        assert held == counts
+        left, plain = sorted(Counter(counts).elements(), reverse=True), 0
+        while left:
+            gap = 64
+            for n in list(left):
+                if n <= gap:
+                    left.remove(n)
+                    gap -= n
+            plain += gap
+        assert sum(t * (c - sum(lengths)) for t, lengths, c in plan) <= plain
+    assert short > 20
+
+
+def test_steps_cost_about_the_same(spark):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(i, " ".join(["word"] * rng.choice([3, 15, 31, 40, 63]))) for i in range(1500)], "doc_id long, text string")
+    got = packing.pack_documents(docs, window=64, step_windows=32)
+    sizes = got.select("step", "sequence_id", "context").distinct().groupBy("step").agg(F.sum("context").alias("n")).collect()
+    assert len(sizes) > 5 and max(r["n"] for r in sizes) - min(r["n"] for r in sizes) <= 4 * 64
+
+
 def test_fingerprints_estimate_similarity(docs, rows):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_sensitivity(docs).collect()}
     texts, errors = [(r[0], r[1] or "") for r in rows], []
