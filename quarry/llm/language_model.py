@@ -6,8 +6,9 @@ weights of the mixture depend on how often the preceding word occurs: each bucke
 own, learned by expectation-maximisation on counts held out from the estimates.
 
 Every word seen in training is a context. The counts of the most frequent words, a fixed number, go to every
-task. All other counts are made where Spark's shuffle brings together the occurrences of a word; a rarer word that
-others follow there has its own count joined to that place. Only sums per text leave it.
+task. All other counts are made where Spark's shuffle brings together the occurrences of a word, and with them those
+of the frequent words after it. Only where two rarer words follow each other, the first one's count is joined to
+the second one's place. Only sums per text leave it.
 """
 
 from __future__ import annotations
@@ -82,28 +83,33 @@ def count_words(texts: DataFrame, most: int) -> tuple[Contexts, DataFrame]:
                     tokens or 0, vocabulary, deleted or 0), counted
 
 
-def _contexts(tokens: np.ndarray, starts: np.ndarray, frequent: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token the word before it, that word's place among the frequent ones (their number for any other), and
-    the part that the token is dealt to. A frequent word is dealt by word and context, so none of them fills a part;
-    its count is known to every task anyway."""
+def _places(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each word among the frequent ones, and their number for any other."""
+    place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+    return np.where(frequent[place] == words, place, len(frequent)).astype(np.uint32)
+
+
+def _contexts(tokens: np.ndarray, starts: np.ndarray, frequent: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token its place among the frequent words, the word before it and that one's place, and the part that the
+    token is dealt to: by its word, unless that is frequent. Then it goes to its context, and if that is frequent as
+    well, by both, so no word fills a part; counts of frequent words are known to every task anyway."""
     before = np.append(START, tokens[:-1])
     before[starts[:-1]] = START
-    place = np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)
-    context = np.where(frequent[place] == before, place, len(frequent)).astype(np.uint32)
-    known = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
-    return before, context, (mix(np.where(known, tokens ^ mix(before), tokens)) % np.uint64(parts)).astype(np.int64)
+    place, context = _places(tokens, frequent), _places(before, frequent)
+    by = np.where(place == len(frequent), tokens, np.where(context == len(frequent), before, tokens ^ mix(before)))
+    return place, before, context, (mix(by) % np.uint64(parts)).astype(np.int64)
 
 
 def count_rare_contexts(texts: DataFrame, contexts, counted: DataFrame, parts: int) -> DataFrame:
-    """Counts of the less frequent words, once for each part in which another word follows them."""
+    """Counts of the less frequent words, once for each part in which another such word follows them."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = contexts.value.words
         for batch in batches:
             for a, b in slices(batch.column(0), _SLICE):
                 tokens, _, starts = _with_ends(batch.column(0).slice(a, b - a))
-                before, context, part = _contexts(tokens, starts, frequent, parts)
-                rare = context == len(frequent)
+                place, before, context, part = _contexts(tokens, starts, frequent, parts)
+                rare = (context == len(frequent)) & (place == len(frequent))
                 found = np.unique(np.stack([part[rare], before[rare].view(np.int64)]), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["part", "word"])
 
@@ -121,31 +127,37 @@ def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False)
             for a, b in slices(batch.column(2), _SLICE):
                 own = batch.slice(a, b - a)
                 tokens, text, starts = _with_ends(own.column(2))
-                before, context, part = _contexts(tokens, starts, frequent, parts)
+                place, before, context, part = _contexts(tokens, starts, frequent, parts)
                 fold = own.column(1).to_numpy().astype(np.int64)
                 docs = np.stack([own.column(0).fill_null(NO_ID).to_numpy(), fold, np.diff(starts)])
                 if by_fold:
                     docs, text = np.array([[TRAIN, DELETED]] * 3), fold[text]
                     kept = text != TEST
-                    tokens, text, before, context, part = tokens[kept], text[kept], before[kept], context[kept], part[kept]
-                order = np.lexsort((text, tokens, part))
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                    tokens, text, place, before, context, part = (x[kept] for x in (tokens, text, place, before, context, part))
+                # A frequent word after a rarer one stands with that one, which is a token of the same part.
+                behind = (context == len(frequent)) & (place < len(frequent))
+                order, after = np.flatnonzero(~behind), np.flatnonzero(behind)
+                order = order[np.lexsort((context[order], text[order], tokens[order], part[order]))]
+                after = after[np.lexsort((place[after], text[after], before[after], part[after]))]
+                cuts, cuts_after = (np.searchsorted(part[x], np.arange(parts + 1)) for x in (order, after))
                 name = int(mix(np.array([np.bitwise_xor.reduce(mix(docs.view(np.uint64).ravel() + np.arange(docs.size, dtype=np.uint64))) ^ tokens.sum()]))[0])
                 for k in range(parts):
-                    some = order[cuts[k]:cuts[k + 1]]
+                    some, behind = order[cuts[k]:cuts[k + 1]], after[cuts_after[k]:cuts_after[k + 1]]
                     words, first = np.unique(tokens[some], return_index=True)
+                    follow = np.diff(np.append(np.searchsorted(before[behind], words), len(behind)))
                     yield pa.RecordBatch.from_pylist([{
                         "batch": np.uint64(name).astype(np.int64).item(), "part": k, "docs": docs.tobytes(), "words": words.tobytes(),
                         "counts": np.diff(np.append(first, len(some))).astype(np.uint32).tobytes(),
-                        "contexts": context[some].astype(_width(len(frequent))).tobytes(),
-                        "rare": before[some][context[some] == len(frequent)].tobytes(),
-                        "texts": text[some].astype(_width(docs.shape[1])).tobytes()}], schema=_DEALT)
+                        "contexts": _packed(context[some], len(frequent)), "rare": before[some][context[some] == len(frequent)].tobytes(),
+                        "texts": _packed(text[some], docs.shape[1]), "follow": follow.astype(np.uint32).tobytes(),
+                        "followers": _packed(place[behind], len(frequent)), "follower_texts": _packed(text[behind], docs.shape[1])}], schema=_DEALT)
 
-    dealt = texts.mapInArrow(deal, "batch long, part int, docs binary, words binary, counts binary, contexts binary, rare binary, texts binary")
+    dealt = texts.mapInArrow(deal, "batch long, part int, " + ", ".join(f"{n} binary" for n in _DEALT.names[2:]))
     return dealt.repartition(parts, "part")
 
 
-_DEALT = pa.schema([("batch", pa.int64()), ("part", pa.int32()), *((n, pa.binary()) for n in ("docs", "words", "counts", "contexts", "rare", "texts"))])
+_DEALT = pa.schema([("batch", pa.int64()), ("part", pa.int32()), *((n, pa.binary()) for n in (
+    "docs", "words", "counts", "contexts", "rare", "texts", "follow", "followers", "follower_texts"))])
 
 
 def _width(most: int) -> type:
@@ -153,40 +165,58 @@ def _width(most: int) -> type:
     return np.uint8 if most < 256 else np.uint16 if most < 65536 else np.uint32
 
 
+def _packed(values: np.ndarray, most: int) -> bytes:
+    """Whole numbers up to ``most``, all their first bytes before all second ones: sorted numbers then compress well."""
+    return np.ascontiguousarray(values.astype(_width(most))[:, None].view(np.uint8).T).tobytes()
+
+
+def _unpacked(data: bytes, most: int) -> np.ndarray:
+    kind = np.dtype(_width(most))
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 class _Part:
     """All occurrences of one part's words, with the counts that the estimates need."""
 
     def __init__(self, rows: pd.DataFrame, rare: pd.DataFrame, contexts: Contexts):
-        docs = [np.frombuffer(d, np.int64).reshape(3, -1) for d in rows["docs"]]
-        words = [np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(c, np.uint32)) for w, c in zip(rows["words"], rows["counts"], strict=True)]
-        self.batch = np.repeat(np.arange(len(rows)), [len(w) for w in words])
-        texts = [np.frombuffer(t, _width(d.shape[1])) for t, d in zip(rows["texts"], docs, strict=True)]
-        self.text = np.concatenate(texts)
-        self.context = np.concatenate([np.frombuffer(c, _width(len(contexts.words))) for c in rows["contexts"]]).astype(np.int64)
-        # Less frequent contexts take the places after the frequent ones and one for words never seen in training.
+        frequent = len(contexts.words)
+        self.docs = [np.frombuffer(d, np.int64).reshape(3, -1) for d in rows["docs"]]
+        starts = np.append(0, np.cumsum([d.shape[1] for d in self.docs]))
+        column = lambda name, read: np.concatenate([read(x) for x in rows[name]])
+        placed = lambda name: np.concatenate([_unpacked(t, d.shape[1]) + s for t, d, s in zip(rows[name], self.docs, starts[:-1], strict=True)])
+        words, counts, follow = column("words", lambda x: np.frombuffer(x, np.uint64)), *(
+            column(n, lambda x: np.frombuffer(x, np.uint32)) for n in ("counts", "follow"))
+        distinct, which = np.unique(words, return_inverse=True)
+        own = np.repeat(which, counts)
+        # All occurrences: each word of this part after its context, then each frequent word behind one of this part.
+        self.starts, self.text = starts, np.concatenate([placed("texts"), placed("follower_texts")])
+        fold = np.concatenate([d[1] for d in self.docs])[self.text]
+        followers = column("followers", lambda x: _unpacked(x, frequent)).astype(np.int64)
+        self.word = np.concatenate([own, followers + len(distinct)])
+        # Places of contexts: the frequent words, one for words never seen in training, the rare ones that were joined,
+        # and the words of this part.
         rare = rare.assign(word=rare["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-        self.counts = np.concatenate([contexts.counts, [0], rare["n"]])
-        self.deleted = np.concatenate([contexts.deleted, [0], rare["deleted"]])
+        context = column("contexts", lambda x: _unpacked(x, frequent)).astype(np.int64)
         if len(rare):
-            own, seen = np.concatenate([np.frombuffer(r, np.uint64) for r in rows["rare"]]), rare["word"].to_numpy()
-            at = np.minimum(np.searchsorted(seen, own), len(seen) - 1)
-            self.context[self.context == len(contexts.words)] += np.where(seen[at] == own, at + 1, 0)
-        self.docs = docs
-        words = np.concatenate(words)
-        self.fold = np.concatenate([d[1][t] for d, t in zip(docs, texts, strict=True)])
-        distinct, word = np.unique(words, return_inverse=True)
-        _, self.pair = np.unique(word * len(self.counts) + self.context, return_inverse=True)
-        self.word, self.contexts = word, contexts
-        at = np.minimum(np.searchsorted(contexts.words, distinct), len(contexts.words) - 1)
-        self.frequent, self.at = contexts.words[at] == distinct, at
+            before, seen = column("rare", lambda x: np.frombuffer(x, np.uint64)), rare["word"].to_numpy()
+            at = np.minimum(np.searchsorted(seen, before), len(seen) - 1)
+            context[context == frequent] += np.where(seen[at] == before, at + 1, 0)
+        self.context = np.concatenate([context, np.repeat(which, follow) + frequent + 1 + len(rare)])
+        tally = lambda folds: np.bincount(own, folds[:len(own)], minlength=len(distinct))
+        self.counts = np.concatenate([contexts.counts, [0], rare["n"], tally(fold != TEST)])
+        self.deleted = np.concatenate([contexts.deleted, [0], rare["deleted"], tally(fold == DELETED)])
+        _, self.pair = np.unique(self.word * len(self.counts) + self.context, return_inverse=True)
+        # The place of each word's own count: among the frequent words if it is one, else among those of this part.
+        place = _places(distinct, contexts.words)
+        self.place = np.append(np.where(place < frequent, place, np.arange(len(distinct)) + frequent + 1 + len(rare)), np.arange(frequent))
+        self.fold = fold
 
     def estimates(self, without_deleted: bool) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence, its word's relative frequency after its context and its count."""
         seen = self.fold == TRAIN if without_deleted else self.fold != TEST
         known = self.counts - self.deleted if without_deleted else self.counts
-        count = np.where(self.frequent, known[self.at], np.bincount(self.word, seen, minlength=len(self.at)))[self.word]
         pairs = np.bincount(self.pair, seen)[self.pair]
-        return pairs / np.maximum(known[self.context], 1), count
+        return pairs / np.maximum(known[self.context], 1), known[self.place[self.word]]
 
     def bucket(self) -> np.ndarray:
         """Bucket of the context's frequency by powers of two; 0 for words never seen in training."""
@@ -245,9 +275,8 @@ def score_texts(docs: DataFrame, fold: Column, broadcast_words: int = BROADCAST_
         w = weights[part.bucket()]
         p = w[:, 0] * after + w[:, 1] * count / max(c.tokens, 1) + w[:, 2] / (c.vocabulary + 1)
         values = np.log10(p), np.log10((count + 1) / (c.tokens + c.vocabulary + 1)), count > 0
-        cuts = np.searchsorted(part.batch, np.arange(len(rows) + 1))
-        sums = [np.stack([np.bincount(part.text[a:b], v[a:b], minlength=d.shape[1]) for v in values]).tobytes()
-                for a, b, d in zip(cuts[:-1], cuts[1:], part.docs, strict=True)]
+        sums = np.stack([np.bincount(part.text, v, minlength=part.starts[-1]) for v in values])
+        sums = [sums[:, a:b].tobytes() for a, b in zip(part.starts[:-1], part.starts[1:], strict=True)]
         return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "docs": rows["docs"].where(rows["part"] == 0), "sums": sums})
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
