@@ -45,6 +45,11 @@ class Contexts:
     vocabulary: int
     tokens_deleted: int
 
+    def __post_init__(self):
+        """Places by frequency, the most frequent first, and back. One place after them stands for all other words."""
+        self.by_frequency = np.append(np.argsort(-self.counts, kind="stable"), len(self.words))
+        self.frequency_rank = np.argsort(self.by_frequency)
+
 
 def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of all texts (words, then one end each), the text of each, and where each text starts."""
@@ -122,7 +127,7 @@ def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False)
     With ``by_fold``, all training texts of a fold count as one text, and others are left out."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = contexts.value.words
+        frequent, rank = contexts.value.words, contexts.value.frequency_rank
         for batch in batches:
             for a, b in slices(batch.column(2), _SLICE):
                 own = batch.slice(a, b - a)
@@ -148,9 +153,10 @@ def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False)
                     yield pa.RecordBatch.from_pylist([{
                         "batch": np.uint64(name).astype(np.int64).item(), "part": k, "docs": docs.tobytes(), "words": words.tobytes(),
                         "counts": np.diff(np.append(first, len(some))).astype(np.uint32).tobytes(),
-                        "contexts": _packed(context[some], len(frequent)), "rare": before[some][context[some] == len(frequent)].tobytes(),
-                        "texts": _packed(text[some], docs.shape[1]), "follow": follow.astype(np.uint32).tobytes(),
-                        "followers": _packed(place[behind], len(frequent)), "follower_texts": _packed(text[behind], docs.shape[1])}], schema=_DEALT)
+                        "contexts": _packed(rank[context[some]], len(frequent)), "rare": before[some][context[some] == len(frequent)].tobytes(),
+                        "texts": _packed_rising(text[some], docs.shape[1]), "follow": follow.astype(np.uint32).tobytes(),
+                        "followers": _packed(rank[place[behind]], len(frequent)),
+                        "follower_texts": _packed_rising(text[behind], docs.shape[1])}], schema=_DEALT)
 
     dealt = texts.mapInArrow(deal, "batch long, part int, " + ", ".join(f"{n} binary" for n in _DEALT.names[2:]))
     return dealt.repartition(parts, "part")
@@ -166,13 +172,24 @@ def _width(most: int) -> type:
 
 
 def _packed(values: np.ndarray, most: int) -> bytes:
-    """Whole numbers up to ``most``, all their first bytes before all second ones: sorted numbers then compress well."""
-    return np.ascontiguousarray(values.astype(_width(most))[:, None].view(np.uint8).T).tobytes()
+    """Whole numbers up to ``most``, all their first bytes before all second ones, compressed; their size comes first."""
+    data = np.ascontiguousarray(values.astype(_width(most))[:, None].view(np.uint8).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, most: int) -> np.ndarray:
-    kind = np.dtype(_width(most))
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+    kind, size = np.dtype(_width(most)), int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
+def _packed_rising(values: np.ndarray, most: int) -> bytes:
+    """The same for numbers that mostly rise, as steps from one to the next; a fall wraps around."""
+    return _packed(np.diff(values.astype(_width(most)), prepend=_width(most)(0)), most)
+
+
+def _unpacked_rising(data: bytes, most: int) -> np.ndarray:
+    return np.cumsum(_unpacked(data, most), dtype=_width(most))
 
 
 class _Part:
@@ -183,7 +200,7 @@ class _Part:
         self.docs = [np.frombuffer(d, np.int64).reshape(3, -1) for d in rows["docs"]]
         starts = np.append(0, np.cumsum([d.shape[1] for d in self.docs]))
         column = lambda name, read: np.concatenate([read(x) for x in rows[name]])
-        placed = lambda name: np.concatenate([_unpacked(t, d.shape[1]) + s for t, d, s in zip(rows[name], self.docs, starts[:-1], strict=True)])
+        placed = lambda name: np.concatenate([_unpacked_rising(t, d.shape[1]) + s for t, d, s in zip(rows[name], self.docs, starts[:-1], strict=True)])
         words, counts, follow = column("words", lambda x: np.frombuffer(x, np.uint64)), *(
             column(n, lambda x: np.frombuffer(x, np.uint32)) for n in ("counts", "follow"))
         distinct, which = np.unique(words, return_inverse=True)
@@ -191,12 +208,12 @@ class _Part:
         # All occurrences: each word of this part after its context, then each frequent word behind one of this part.
         self.starts, self.text = starts, np.concatenate([placed("texts"), placed("follower_texts")])
         fold = np.concatenate([d[1] for d in self.docs])[self.text]
-        followers = column("followers", lambda x: _unpacked(x, frequent)).astype(np.int64)
+        followers = contexts.by_frequency[column("followers", lambda x: _unpacked(x, frequent))]
         self.word = np.concatenate([own, followers + len(distinct)])
         # Places of contexts: the frequent words, one for words never seen in training, the rare ones that were joined,
         # and the words of this part.
         rare = rare.assign(word=rare["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-        context = column("contexts", lambda x: _unpacked(x, frequent)).astype(np.int64)
+        context = contexts.by_frequency[column("contexts", lambda x: _unpacked(x, frequent))]
         if len(rare):
             before, seen = column("rare", lambda x: np.frombuffer(x, np.uint64)), rare["word"].to_numpy()
             at = np.minimum(np.searchsorted(seen, before), len(seen) - 1)
