@@ -263,7 +263,7 @@ def score_texts(docs: DataFrame, fold: Column, broadcast_words: int = BROADCAST_
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), fold.cast("int").alias("fold"), F.col(text_col).alias("text"))
     frequent, counted = count_words(texts, broadcast_words)
     contexts = spark.sparkContext.broadcast(frequent)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), contexts.value.tokens // 3_000_000 + 1)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), contexts.value.tokens // 2_500_000 + 1)
     rare = count_rare_contexts(texts, contexts, counted, parts)
     weights = learn_weights(_occurrences(texts, contexts, parts, by_fold=True), rare, contexts)
 
