@@ -35,35 +35,44 @@ def _memberships(models: Sequence[Model], texts: pa.Array) -> np.ndarray:
 
 
 def _rate(steps: Sequence[Sequence[float]], domains: Sequence[str]) -> Column:
-    """A document's rate after ``steps``: from 1, each moves it by its memberships and cuts it off at 0."""
+    """A document's rate after ``steps``: from 1, each moves it by its memberships and cuts it off at ``least``."""
     rate = F.lit(1.0)
     if not steps:
         return rate
     moves = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
 
     def moved(now: Column, step: Column) -> Column:
-        return F.greatest(F.lit(0.0), now - sum((step[k] * F.col(f"p_{d}") for k, d in enumerate(domains)), F.lit(0.0)))
+        return F.greatest(F.col("least"), now - sum((step[k] * F.col(f"p_{d}") for k, d in enumerate(domains)), F.lit(0.0)))
 
     return F.aggregate(moves, rate, moved)
 
 
 def fit_rates(members: DataFrame, targets: Mapping[str, float], size: float = 1.0) -> list[list[float]]:
-    """Steps that lead to the rates; ``members`` has ``tokens`` and ``p_`` and the name of each domain.
+    """Steps that lead to the rates; ``members`` has ``tokens``, ``p_`` and the name of each domain, and the ``least`` rate.
     The mixture's expected tokens are ``size`` times those of ``members``, divided like ``targets``."""
     domains = list(targets)
-    pairs = [F.sum(F.col("tokens") * F.col(f"p_{a}") * F.col(f"p_{b}")) for a in domains for b in domains]
-    total, *curvature = members.agg(F.sum("tokens"), *pairs).first()
+    total = members.agg(F.sum("tokens")).first()[0]
     if not total:
         return []
     goal = np.array([targets[d] for d in domains]) / sum(targets.values()) * total * size
-    inverse = np.linalg.pinv(np.array(curvature).reshape(len(domains), -1), rcond=1e-9)
     steps: list[list[float]] = []
+    last = np.inf
     for _ in range(STEPS):
-        drawn = members.withColumn("drawn", F.col("tokens") * _rate(steps, domains))
-        miss = np.array(drawn.agg(*[F.sum(F.col("drawn") * F.col(f"p_{d}")) for d in domains]).first()) - goal
+        rated = members.withColumn("rate", _rate(steps, domains))
+        miss = np.array(rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col(f"p_{d}")) for d in domains]).first()) - goal
         if np.abs(miss).max() <= TOLERANCE * goal.sum():
             break
-        steps.append((inverse @ miss).tolist())
+        if np.abs(miss).max() > last:  # the last step went too far
+            steps[-1] = [x / 2 for x in steps[-1]]
+            continue
+        last = np.abs(miss).max()
+        # The gradient is scaled by the curvature over the documents that it can move: not those it presses against their least rate.
+        slope = sum((F.lit(float(m)) * F.col(f"p_{d}") for m, d in zip(miss, domains, strict=True)), F.lit(0.0))
+        pairs = [F.sum(F.col("tokens") * F.col(f"p_{a}") * F.col(f"p_{b}")) for a in domains for b in domains]
+        curvature = rated.where((F.col("rate") > F.col("least")) | (slope < 0)).agg(*pairs).first()
+        if curvature[0] is None:
+            break
+        steps.append((np.linalg.pinv(np.array(curvature).reshape(len(domains), -1), rcond=1e-9) @ miss).tolist())
     return steps
 
 
@@ -76,8 +85,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float
     ``copies`` is the rate rounded up or down by a draw fixed by the id, so the mixture is the same in
     every run. Null texts are empty. Repeated rows get the same rate. If the targets can't be reached,
     the rates come as near as the steps take them. With ``keep``, the name of a domain, the mixture is made
-    large enough to hold all its tokens, and each document that is most likely of that domain has at least
-    one copy, even where its own rate is below 1. An empty table gives no rows; other columns are ignored.
+    large enough to hold all its tokens, and 1 is the least rate of each document that is most likely of that
+    domain, so all of them stay and the others' rates make up for it. An empty table gives no rows; other columns are ignored.
     """
     domains = list(targets)
     sample = labelled_sample(docs, labels, domains, most_labelled, id_col, text_col)
@@ -85,13 +94,14 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     scored = with_scores(texts, lambda texts: _memberships(models, texts), ["tokens", *[f"p_{d}" for d in domains]])
     members = stored(scored.drop("text"), "memberships")
+    kept = F.col(f"p_{keep}") == F.array_max(F.array(*[f"p_{d}" for d in domains])) if keep else F.lit(False)
+    members = members.withColumn("least", kept.cast("double"))
     if keep:
-        total, kept = members.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col(f"p_{keep}"))).first()
-        size = max(size, kept / total * sum(targets.values()) / targets[keep]) if total else size
-    likeliest = F.col(f"p_{keep}") == F.array_max(F.array(*[f"p_{d}" for d in domains])) if keep else F.lit(False)
+        total, own = members.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col(f"p_{keep}"))).first()
+        size = max(size, own / total * sum(targets.values()) / targets[keep]) if total else size
     draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (members.withColumn("rate", _rate(fit_rates(members, targets, size), domains))
-            .withColumn("copies", F.greatest(F.floor(F.col("rate") + draw).cast("int"), likeliest.cast("int"))))
+            .withColumn("copies", F.floor(F.col("rate") + draw).cast("int")).drop("least"))
 
 
 def domain_labels(labels: DataFrame) -> DataFrame:

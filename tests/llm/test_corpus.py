@@ -290,6 +290,18 @@ def test_mixing_keeps_all_prose(spark, scratch, every):
     assert {i for i, _ in rows if i % every} <= {r["doc_id"] for r in kept.collect()}
 
 
+@pytest.mark.parametrize("every", [50, 6])
+def test_targets_hold_with_all_prose_kept(spark, every):
+    """Made-up texts, "zzjunk" stands for junk, and a tenth of the labels is wrong."""
+    rng = random.Random(every)
+    rows = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(30)) + " zzjunk" * (i % every == 0)) for i in range(900)]
+    labels = spark.createDataFrame([(i, int((i % every != 0) != (i % 10 == 3))) for i in range(900)], "doc_id long, prose int").selectExpr("*", "1 - prose as junk")
+    got = mixing.mixing_rates(spark.createDataFrame(rows, "doc_id long, text string"), labels, {"prose": 0.8, "junk": 0.2}, size=1.0, keep="prose").toPandas()
+    tokens = [(got["tokens"] * got["rate"] * got[f"p_{d}"]).sum() for d in ("prose", "junk")]
+    assert abs(tokens[0] / sum(tokens) - 0.8) < 0.01
+    assert (got.loc[got["p_prose"] > got["p_junk"], "copies"] >= 1).all()
+
+
 def test_pipeline_and_empty_tables(spark, docs, labels, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     labels.write.parquet(f"{scratch}/labels.parquet")
