@@ -5,243 +5,200 @@ it, its relative frequency anywhere, and an equal share for every known word and
 weights of the mixture depend on how often the preceding word occurs: each bucket of frequencies has its
 own, learned by expectation-maximisation on counts held out from the estimates.
 
-Every word seen in training is a context. The counts of the most frequent words, a fixed number, go to every
-task. All other counts are made where Spark's shuffle brings together the occurrences of a word, and with them those
-of the frequent words after it. Only where two rarer words follow each other, the first one's count is joined to
-the second one's place. Only sums per text leave it.
+Every word seen in training is a context. Texts are read once, in portions. A portion sends each of its distinct words
+and pairs of neighbouring words once, with its own counts, to where the counts of all portions are added up, and gets
+the sums back. So what is shuffled grows with the texts alone, and frequent words weigh no more than others.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.frequent import most_frequent
 from quarry.llm.words import mix, slices, word_hashes
 from quarry.session import stored
 from quarry.tables import table
 
-BROADCAST_WORDS = 65_000
 END, START = np.uint64(1), np.uint64(2)  # not the hash of any word in practice
 TRAIN, DELETED, TEST = 0, 1, 2
-NO_ID = -2**63  # stands for a null id in packed rows
-_SLICE = 16 << 20
+_PORTION = 2_700_000  # tokens
+_SLICE = 4 << 20
+_LAYOUT = "doc_ids array<long>, folds array<int>, lengths array<long>, tally binary, tokens binary"
 
 
-@dataclass
-class Contexts:
-    """The most frequent words, sorted by hash, and how often each occurs; all tokens and distinct words."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    deleted: np.ndarray
-    tokens: int
-    vocabulary: int
-    tokens_deleted: int
-
-
-def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all texts (words, then one end each), the text of each, and where each text starts."""
+def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of all texts (words, then one end each), and how many each text has."""
     words, cuts = word_hashes(texts)
     starts = cuts + np.arange(len(cuts))
     tokens = np.full(starts[-1], END, np.uint64)
-    text = np.repeat(np.arange(len(texts)), np.diff(starts))
     inner = np.ones(len(tokens), bool)
     inner[starts[1:] - 1] = False
     tokens[inner] = words
-    return tokens, text, starts
-
-
-def count_words(texts: DataFrame, most: int) -> tuple[Contexts, DataFrame]:
-    """Counts over the training texts of ``texts`` (doc_id, fold, text): the most frequent words, and the table of all."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(2), _SLICE):
-                part = batch.slice(a, b - a)
-                fold = part.column(1).to_numpy()
-                tokens, text, _ = _with_ends(part.column(2))
-                tokens, deleted = tokens[fold[text] != TEST], fold[text][fold[text] != TEST] == DELETED
-                found, which = np.unique(tokens, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(which, minlength=len(found))),
-                                                  pa.array(np.bincount(which, deleted, minlength=len(found)).astype(np.int64))], ["word", "n", "deleted"])
-
-    counted = stored(texts.mapInArrow(count, "word long, n long, deleted long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("deleted").alias("deleted")), "word-counts")
-    tokens, deleted, vocabulary = counted.agg(F.sum("n"), F.sum("deleted"), F.count(F.lit(1))).first()
-    top = most_frequent(counted, most)
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    texts_in, texts_deleted = texts.agg(F.count_if(F.col("fold") != TEST), F.count_if(F.col("fold") == DELETED)).first()
-    order = np.argsort(words := np.append(words, START))
-    return Contexts(words[order], np.append(top["n"], texts_in).astype(float)[order], np.append(top["deleted"], texts_deleted).astype(float)[order],
-                    tokens or 0, vocabulary, deleted or 0), counted
-
-
-def _places(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The place of each word among the frequent ones, and their number for any other."""
-    place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[place] == words, place, len(frequent)).astype(np.uint32)
-
-
-def _contexts(tokens: np.ndarray, starts: np.ndarray, frequent: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its place among the frequent words, the word before it and that one's place, and the part that the
-    token is dealt to: by its word, unless that is frequent. Then it goes to its context, and if that is frequent as
-    well, by both, so no word fills a part; counts of frequent words are known to every task anyway."""
-    before = np.append(START, tokens[:-1])
-    before[starts[:-1]] = START
-    place, context = _places(tokens, frequent), _places(before, frequent)
-    by = np.where(place == len(frequent), tokens, np.where(context == len(frequent), before, tokens ^ mix(before)))
-    return place, before, context, (mix(by) % np.uint64(parts)).astype(np.int64)
-
-
-def count_rare_contexts(texts: DataFrame, contexts, counted: DataFrame, parts: int) -> DataFrame:
-    """Counts of the less frequent words, once for each part in which another such word follows them."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = contexts.value.words
-        for batch in batches:
-            for a, b in slices(batch.column(0), _SLICE):
-                tokens, _, starts = _with_ends(batch.column(0).slice(a, b - a))
-                place, before, context, part = _contexts(tokens, starts, frequent, parts)
-                rare = (context == len(frequent)) & (place == len(frequent))
-                found = np.unique(np.stack([part[rare], before[rare].view(np.int64)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["part", "word"])
-
-    wanted = texts.select("text").mapInArrow(find, "part long, word long").distinct()
-    return stored(wanted.join(counted, "word").select(F.col("part").cast("int"), "word", "n", "deleted"), "rare-contexts")
-
-
-def _occurrences(texts: DataFrame, contexts, parts: int, by_fold: bool = False) -> DataFrame:
-    """All tokens with their context and text, dealt by word into ``parts`` parts (see ``_contexts``).
-    With ``by_fold``, all training texts of a fold count as one text, and others are left out."""
+    return tokens, np.diff(starts)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, folds, lengths and tokens of the texts of all batches (doc_id, fold, text), about ``_PORTION`` tokens at a time."""
+    held, size = [], 0
+    joined = lambda: (pa.concat_arrays([x[0] for x in held]), *(np.concatenate([x[k] for x in held]) for k in (1, 2, 3)))
+    for batch in batches:
+        for a, b in slices(batch.column(2), _SLICE):
+            tokens, lengths = _with_ends(batch.column(2).slice(a, b - a))
+            if held and size + len(tokens) > _PORTION:
+                yield joined()
+                held, size = [], 0
+            held.append((batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a).to_numpy().astype(np.int8), lengths, tokens))
+            size += len(tokens)
+    if held:
+        yield joined()
+
+
+def _before(tokens: np.ndarray, starts: np.ndarray, first: int) -> np.ndarray:
+    """What stands before each token; ``first`` at the start of a text."""
+    before = np.roll(tokens, 1)
+    before[starts[:-1]] = first
+    return before
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and the place of each value among them, in less memory than ``np.unique`` takes."""
+    order = np.argsort(values)
+    found = values[order]
+    new = np.append(True, found[1:] != found[:-1])[:len(found)]
+    place = np.empty(len(values), np.uint32)
+    place[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return found[new], place
+
+
+def _pairs(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct pairs of a token and the one before it, ascending, and the place of each token's pair."""
+    return _numbered(mix(mix(_before(tokens, starts, START)) + tokens))
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with all their first bytes before all second ones, as most are small or sorted."""
+    data = np.ascontiguousarray(numbers[:, None].view(np.uint8).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    data = (pa.decompress(x[8:], int.from_bytes(x[:8], "little"), codec="zstd") for x in column.to_pylist())
+    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for x in data]
+
+
+def _bucket(counts: np.ndarray) -> np.ndarray:
+    """Bucket of a context's frequency by powers of two; 0 for words never seen in training."""
+    return np.where(counts > 0, np.log2(counts + 1).astype(int) + 1, 0)
+
+
+def _level(estimates: np.ndarray) -> np.ndarray:
+    """Estimates to an eighth of a power of two; those that are equal then are learned from together."""
+    return np.where(estimates > 0, np.round(8 * np.log2(np.maximum(estimates, 1e-300))), -9999).astype(np.int32)
+
+
+def count_in_training(texts: DataFrame) -> DataFrame:
+    """The texts (doc_id, fold, text) by portions: ids, folds and lengths, and packed in binary columns the training count
+    of each token (``word_counts``) and of each token after the one before it (``pair_counts``). With them come the
+    totals of the training texts, and how often each level of estimates, as the other training texts give them,
+    occurs in the DELETED texts of the portion (``levels``)."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    pair_parts = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (32 << 20) + 1)
+    word_parts = pair_parts // 8 + 1
+    parts = word_parts + pair_parts
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = contexts.value.words
-        for batch in batches:
-            for a, b in slices(batch.column(2), _SLICE):
-                own = batch.slice(a, b - a)
-                tokens, text, starts = _with_ends(own.column(2))
-                place, before, context, part = _contexts(tokens, starts, frequent, parts)
-                fold = own.column(1).to_numpy().astype(np.int64)
-                docs = np.stack([own.column(0).fill_null(NO_ID).to_numpy(), fold, np.diff(starts)])
-                if by_fold:
-                    docs, text = np.array([[TRAIN, DELETED]] * 3), fold[text]
-                    kept = text != TEST
-                    tokens, text, place, before, context, part = (x[kept] for x in (tokens, text, place, before, context, part))
-                # A frequent word after a rarer one stands with that one, which is a token of the same part.
-                behind = (context == len(frequent)) & (place < len(frequent))
-                order, after = np.flatnonzero(~behind), np.flatnonzero(behind)
-                order = order[np.lexsort((context[order], text[order], tokens[order], part[order]))]
-                after = after[np.lexsort((place[after], text[after], before[after], part[after]))]
-                cuts, cuts_after = (np.searchsorted(part[x], np.arange(parts + 1)) for x in (order, after))
-                name = int(mix(np.array([np.bitwise_xor.reduce(mix(docs.view(np.uint64).ravel() + np.arange(docs.size, dtype=np.uint64))) ^ tokens.sum()]))[0])
-                for k in range(parts):
-                    some, behind = order[cuts[k]:cuts[k + 1]], after[cuts_after[k]:cuts_after[k + 1]]
-                    words, first = np.unique(tokens[some], return_index=True)
-                    follow = np.diff(np.append(np.searchsorted(before[behind], words), len(behind)))
-                    yield pa.RecordBatch.from_pylist([{
-                        "batch": np.uint64(name).astype(np.int64).item(), "part": k, "docs": docs.tobytes(), "words": words.tobytes(),
-                        "counts": np.diff(np.append(first, len(some))).astype(np.uint32).tobytes(),
-                        "contexts": _packed(context[some], len(frequent)), "rare": before[some][context[some] == len(frequent)].tobytes(),
-                        "texts": _packed(text[some], docs.shape[1]), "follow": follow.astype(np.uint32).tobytes(),
-                        "followers": _packed(place[behind], len(frequent)), "follower_texts": _packed(text[behind], docs.shape[1])}], schema=_DEALT)
-
-    dealt = texts.mapInArrow(deal, "batch long, part int, " + ", ".join(f"{n} binary" for n in _DEALT.names[2:]))
-    return dealt.repartition(parts, "part")
-
-
-_DEALT = pa.schema([("batch", pa.int64()), ("part", pa.int32()), *((n, pa.binary()) for n in (
-    "docs", "words", "counts", "contexts", "rare", "texts", "follow", "followers", "follower_texts"))])
-
-
-def _width(most: int) -> type:
-    """The narrowest type for numbers from 0 to ``most``."""
-    return np.uint8 if most < 256 else np.uint16 if most < 65536 else np.uint32
-
-
-def _packed(values: np.ndarray, most: int) -> bytes:
-    """Whole numbers up to ``most``, all their first bytes before all second ones: sorted numbers then compress well."""
-    return np.ascontiguousarray(values.astype(_width(most))[:, None].view(np.uint8).T).tobytes()
-
-
-def _unpacked(data: bytes, most: int) -> np.ndarray:
-    kind = np.dtype(_width(most))
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
-
-
-class _Part:
-    """All occurrences of one part's words, with the counts that the estimates need."""
-
-    def __init__(self, rows: pd.DataFrame, rare: pd.DataFrame, contexts: Contexts):
-        frequent = len(contexts.words)
-        self.docs = [np.frombuffer(d, np.int64).reshape(3, -1) for d in rows["docs"]]
-        starts = np.append(0, np.cumsum([d.shape[1] for d in self.docs]))
-        column = lambda name, read: np.concatenate([read(x) for x in rows[name]])
-        placed = lambda name: np.concatenate([_unpacked(t, d.shape[1]) + s for t, d, s in zip(rows[name], self.docs, starts[:-1], strict=True)])
-        words, counts, follow = column("words", lambda x: np.frombuffer(x, np.uint64)), *(
-            column(n, lambda x: np.frombuffer(x, np.uint32)) for n in ("counts", "follow"))
-        distinct, which = np.unique(words, return_inverse=True)
-        own = np.repeat(which, counts)
-        # All occurrences: each word of this part after its context, then each frequent word behind one of this part.
-        self.starts, self.text = starts, np.concatenate([placed("texts"), placed("follower_texts")])
-        fold = np.concatenate([d[1] for d in self.docs])[self.text]
-        followers = column("followers", lambda x: _unpacked(x, frequent)).astype(np.int64)
-        self.word = np.concatenate([own, followers + len(distinct)])
-        # Places of contexts: the frequent words, one for words never seen in training, the rare ones that were joined,
-        # and the words of this part.
-        rare = rare.assign(word=rare["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
-        context = column("contexts", lambda x: _unpacked(x, frequent)).astype(np.int64)
-        if len(rare):
-            before, seen = column("rare", lambda x: np.frombuffer(x, np.uint64)), rare["word"].to_numpy()
-            at = np.minimum(np.searchsorted(seen, before), len(seen) - 1)
-            context[context == frequent] += np.where(seen[at] == before, at + 1, 0)
-        self.context = np.concatenate([context, np.repeat(which, follow) + frequent + 1 + len(rare)])
-        tally = lambda folds: np.bincount(own, folds[:len(own)], minlength=len(distinct))
-        self.counts = np.concatenate([contexts.counts, [0], rare["n"], tally(fold != TEST)])
-        self.deleted = np.concatenate([contexts.deleted, [0], rare["deleted"], tally(fold == DELETED)])
-        _, self.pair = np.unique(self.word * len(self.counts) + self.context, return_inverse=True)
-        # The place of each word's own count: among the frequent words if it is one, else among those of this part.
-        place = _places(distinct, contexts.words)
-        self.place = np.append(np.where(place < frequent, place, np.arange(len(distinct)) + frequent + 1 + len(rare)), np.arange(frequent))
-        self.fold = fold
-
-    def estimates(self, without_deleted: bool) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence, its word's relative frequency after its context and its count."""
-        seen = self.fold == TRAIN if without_deleted else self.fold != TEST
-        known = self.counts - self.deleted if without_deleted else self.counts
-        pairs = np.bincount(self.pair, seen)[self.pair]
-        return pairs / np.maximum(known[self.context], 1), known[self.place[self.word]]
-
-    def bucket(self) -> np.ndarray:
-        """Bucket of the context's frequency by powers of two; 0 for words never seen in training."""
-        return np.where(self.counts > 0, np.log2(self.counts + 1).astype(int) + 1, 0)[self.context]
-
-
-def learn_weights(dealt: DataFrame, rare: DataFrame, contexts) -> np.ndarray:
+        task = TaskContext.get().partitionId()
+        for number, (ids, fold, lengths, tokens) in enumerate(_portions(batches)):
+            starts, folds = np.append(0, np.cumsum(lengths)), np.repeat(fold, lengths)
+            # A start counts once for each text.
+            words, word = _numbered(np.append(tokens, np.full(len(fold), START)))
+            pairs, pair = _pairs(tokens, starts)
+            # The most frequent words of the portion get the smallest numbers, which compress best.
+            tally = np.bincount(word).astype(np.uint32)
+            order = np.argsort(-tally.astype(np.int64), kind="stable")
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order), dtype=np.uint32)
+            layout = {"doc_ids": ids.to_pylist(), "folds": fold, "lengths": lengths, "tally": _packed(tally), "tokens": _packed(rank[word[:len(tokens)]])}
+            name = f"{task}-{number}-{zlib.crc32(words, zlib.crc32(layout['tokens'])):08x}"
+            rows, keeper = [], word_parts + zlib.crc32(name.encode()) % pair_parts
+            for first, many, keys, which, of in ((0, word_parts, words, word, np.append(folds, fold)), (word_parts, pair_parts, pairs, pair, folds)):
+                n, deleted = (np.bincount(which[x], minlength=len(keys)).astype(np.uint32) for x in (of != TEST, of == DELETED))
+                cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(many) >> np.uint64(32), np.arange(many + 1))
+                rows += [{"portion": name, "part": first + k, "keys": _packed(keys[a:b]), "n": _packed(n[a:b]), "deleted": _packed(deleted[a:b]),
+                          **(layout if first + k == keeper else {})} for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+            yield pa.RecordBatch.from_pylist(rows, schema=_DEALT)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys = _unpacked(rows["keys"], np.uint64)
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        found, which = _numbered(np.concatenate(keys))
+        n, deleted = (np.bincount(which, np.concatenate(_unpacked(rows[name], np.uint32)), minlength=len(found)).astype(np.int64) for name in ("n", "deleted"))
+        of_words = rows["part"][0].as_py() < word_parts
+        own = (found != START) & of_words
+        totals = [int(n[own].sum()), int(deleted[own].sum()), int((n[own] > 0).sum())]
+        for name, values in (("n", n), ("deleted", deleted)):
+            rows = rows.set_column(rows.column_names.index(name), name, pa.array([_packed(x) for x in np.split(values[which], cuts)], pa.binary()))
+        if not of_words:
+            rows = rows.set_column(rows.column_names.index("keys"), "keys", pa.nulls(len(rows), pa.binary()))
+        return rows.append_column("totals", pa.array([totals] * len(rows), _LONGS))
+
+    def look_up(rows: pa.Table) -> pa.Table:
+        if rows["part"].to_pylist() != list(range(parts)):
+            rows = rows.take(np.argsort(rows["part"].to_numpy()))
+            if rows["part"].to_pylist() != list(range(parts)):
+                raise ValueError("a portion of texts changed between attempts of a task; store the input first")
+        total, total_deleted, vocabulary = np.sum(rows["totals"].to_pylist(), axis=0).tolist()
+        counts = lambda part: (np.concatenate(_unpacked(part[name], np.int64)) for name in ("n", "deleted"))
+        (of_word, of_word_deleted), (of_pair, of_pair_deleted) = counts(rows[:word_parts]), counts(rows[word_parts:])
+        words = np.concatenate(_unpacked(rows["keys"][:word_parts], np.uint64))
+        layout = rows.filter(rows["tokens"].is_valid())
+        fold, lengths = (layout[name].combine_chunks().flatten().to_numpy() for name in ("folds", "lengths"))
+        token = np.argsort(-_unpacked(layout["tally"], np.uint32)[0].astype(np.int64), kind="stable")[_unpacked(layout["tokens"], np.uint32)[0]]
+        starts = np.append(0, np.cumsum(lengths))
+        _, pair = _pairs(words[token], starts)
+        start = int(np.searchsorted(words, START))
+        word, after = of_word[token], of_pair[pair]
+
+        own = np.repeat(fold == DELETED, lengths)
+        token, pair = token[own], pair[own]
+        context = _before(token, np.append(0, np.cumsum(lengths[fold == DELETED])), start)
+        of_word_kept, of_pair_kept = of_word - of_word_deleted, of_pair - of_pair_deleted
+        levels = pd.DataFrame({"bucket": _bucket(of_word[context]), "after": _level(of_pair_kept[pair] / np.maximum(of_word_kept[context], 1)),
+                               "word": _level(of_word_kept[token] / max(total - total_deleted, 1))}).value_counts().reset_index(name="n")
+        return pa.Table.from_pylist([{
+            **layout.select(["doc_ids", "folds", "lengths"]).to_pylist()[0], "word_counts": _packed(word), "pair_counts": _packed(after), "train_tokens": total,
+            "vocabulary": vocabulary, "train_texts": int(of_word[start]), "levels": levels.to_dict("records")}], schema=_COUNTED)
+
+    dealt = texts.mapInArrow(deal, f"portion string, part int, keys binary, n binary, deleted binary, {_LAYOUT}")
+    added = dealt.repartition(parts, "part").groupBy("part").applyInArrow(add_up, f"portion string, part int, keys binary, n binary, deleted binary, {_LAYOUT}, totals array<long>")
+    return stored(added.repartition(pair_parts, "portion").groupBy("portion").applyInArrow(look_up, (
+        "doc_ids array<long>, folds array<int>, lengths array<long>, word_counts binary, pair_counts binary, train_tokens long, vocabulary long, "
+        "train_texts long, levels array<struct<bucket: int, after: int, word: int, n: long>>")), "training-counts")
+
+
+_LONGS = pa.list_(pa.int64())
+_DEALT = pa.schema([("portion", pa.string()), ("part", pa.int32()), ("keys", pa.binary()), ("n", pa.binary()), ("deleted", pa.binary()),
+                    ("doc_ids", _LONGS), ("folds", pa.list_(pa.int32())), ("lengths", _LONGS), ("tally", pa.binary()), ("tokens", pa.binary())])
+_COUNTED = pa.schema([("doc_ids", _LONGS), ("folds", pa.list_(pa.int32())), ("lengths", _LONGS), ("word_counts", pa.binary()), ("pair_counts", pa.binary()),
+                      ("train_tokens", pa.int64()), ("vocabulary", pa.int64()), ("train_texts", pa.int64()),
+                      ("levels", pa.list_(pa.struct([("bucket", pa.int32()), ("after", pa.int32()), ("word", pa.int32()), ("n", pa.int64())])))])
+
+
+def learn_weights(counted: DataFrame) -> np.ndarray:
     """Weights of the three estimates for each bucket, by expectation-maximisation on the deleted texts."""
-
-    def tally(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows):
-            return pd.DataFrame(columns=["bucket", "after", "word", "n"])
-        part, c = _Part(rows, rare, contexts.value), contexts.value
-        after, count = part.estimates(without_deleted=True)
-        own = part.fold == DELETED
-        # Equal estimates, to an eighth of a power of two, are counted together.
-        level = [np.where(p > 0, np.round(8 * np.log2(np.maximum(p, 1e-300))), -9999).astype(int) for p in (after[own], count[own] / max(c.tokens - c.tokens_deleted, 1))]
-        return pd.DataFrame({"bucket": part.bucket()[own], "after": level[0], "word": level[1]}).value_counts().reset_index(name="n")
-
-    seen = dealt.groupBy("part").cogroup(rare.groupBy("part")).applyInPandas(tally, "bucket int, after int, word int, n long").groupBy("bucket", "after", "word").agg(
+    seen = counted.select("vocabulary", F.inline("levels")).groupBy("vocabulary", "bucket", "after", "word").agg(
         F.sum("n").alias("n")).toPandas().sort_values(["bucket", "after", "word"])
     weights = np.tile([0.3, 0.6, 0.1], (66, 1))
     weights[0] = [0, 0.9, 0.1]
     for bucket, rows in seen.groupby("bucket"):
-        p = np.stack([*(np.where(rows[k] > -9999, 2.0 ** (rows[k] / 8), 0) for k in ("after", "word")), np.full(len(rows), 1 / (contexts.value.vocabulary + 1))], axis=1)
+        p = np.stack([*(np.where(rows[k] > -9999, 2.0 ** (rows[k] / 8), 0) for k in ("after", "word")), 1 / (rows["vocabulary"] + 1)], axis=1)
         for _ in range(100):
             share = p * weights[bucket]
             share *= (rows["n"] / share.sum(axis=1)).to_numpy()[:, None]
@@ -250,49 +207,34 @@ def learn_weights(dealt: DataFrame, rare: DataFrame, contexts) -> np.ndarray:
     return weights
 
 
-def score_texts(docs: DataFrame, fold: Column, broadcast_words: int = BROADCAST_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, fold: Column, broadcast_words: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fold``, ``n_tokens`` (words and one end), ``n_known`` (those
     seen in training), ``train_tokens``, ``base_score`` (with add-one word frequencies alone) and
     ``score``, both log10 probabilities of the text.
 
     ``fold`` is TRAIN, DELETED (training texts that also fit the weights) or TEST. Null texts are empty
-    and consist of their end. ``broadcast_words`` bounds what every task holds; it doesn't change the scores. Repeated rows count as often as they occur and get equal scores. Without
+    and consist of their end. Repeated rows count as often as they occur and get equal scores. Without
     training texts every word is unknown. An empty table gives no rows; other columns are ignored.
+    ``broadcast_words`` has no effect any more, as no words are broadcast; it is kept for callers that set it.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), fold.cast("int").alias("fold"), F.col(text_col).alias("text"))
-    frequent, counted = count_words(texts, broadcast_words)
-    contexts = spark.sparkContext.broadcast(frequent)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), contexts.value.tokens // 2_500_000 + 1)
-    rare = count_rare_contexts(texts, contexts, counted, parts)
-    weights = learn_weights(_occurrences(texts, contexts, parts, by_fold=True), rare, contexts)
-
-    def score(rows: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows):
-            return pd.DataFrame(columns=["batch", "part", "docs", "sums"])
-        part, c = _Part(rows, rare, contexts.value), contexts.value
-        after, count = part.estimates(without_deleted=False)
-        w = weights[part.bucket()]
-        p = w[:, 0] * after + w[:, 1] * count / max(c.tokens, 1) + w[:, 2] / (c.vocabulary + 1)
-        values = np.log10(p), np.log10((count + 1) / (c.tokens + c.vocabulary + 1)), count > 0
-        sums = np.stack([np.bincount(part.text, v, minlength=part.starts[-1]) for v in values])
-        sums = [sums[:, a:b].tobytes() for a, b in zip(part.starts[:-1], part.starts[1:], strict=True)]
-        return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "docs": rows["docs"].where(rows["part"] == 0), "sums": sums})
-
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("part")
-        if len(rows) % parts:
-            raise ValueError("a batch of texts changed between attempts of a task; store the input first")
-        docs = np.frombuffer(rows["docs"].iloc[0], np.int64).reshape(3, -1)
-        sums = sum(np.frombuffer(s, float).reshape(3, -1) for s in rows["sums"]) / (len(rows) // parts)
-        ids = pd.array(docs[0], "Int64")
-        ids[docs[0] == NO_ID] = pd.NA
-        found = pd.DataFrame({"doc_id": ids, "fold": docs[1].astype(np.int32), "n_tokens": docs[2], "n_known": sums[2].round().astype(np.int64),
-                              "train_tokens": contexts.value.tokens, "base_score": sums[1], "score": sums[0]})
-        return pd.concat([found] * (len(rows) // parts))
-
-    scored = _occurrences(texts, contexts, parts).groupBy("part").cogroup(rare.groupBy("part")).applyInPandas(score, "batch long, part int, docs binary, sums binary")
-    return scored.groupBy("batch").applyInPandas(total, "doc_id long, fold int, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    counted = count_in_training(docs.select(F.col(id_col).cast("long").alias("doc_id"), fold.cast("int").alias("fold"), F.col(text_col).alias("text")))
+    weights = learn_weights(counted)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in (batch.slice(k, 1) for batch in batches for k in range(len(batch))):
+            word, after = (_unpacked(portion[name], np.int64)[0] for name in ("word_counts", "pair_counts"))
+            total, vocabulary, texts = (portion[name][0].as_py() for name in ("train_tokens", "vocabulary", "train_texts"))
+            lengths = portion["lengths"].flatten()
+            starts = np.append(0, np.cumsum(lengths))
+            context = _before(word, starts, texts)
+            bucket = _bucket(context)
+            p = weights[bucket, 0] * after / np.maximum(context, 1) + weights[bucket, 1] * word / max(total, 1) + weights[bucket, 2] / (vocabulary + 1)
+            of_text = lambda values: pa.array(np.add.reduceat(values, starts[:-1]))
+            yield pa.RecordBatch.from_arrays([
+                portion["doc_ids"].flatten(), portion["folds"].flatten(), lengths, of_text((word > 0).astype(np.int64)), pa.array(np.full(len(lengths), total, np.int64)),
+                of_text(np.log10((word + 1) / (total + vocabulary + 1))), of_text(np.log10(p))], ["doc_id", "fold", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return counted.drop("levels").mapInArrow(score, "doc_id long, fold int, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
